@@ -249,3 +249,114 @@ def population_growth(population: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(F.col("prev_population") != 0, change / F.col("prev_population")).alias("growth_rate"),
     )
+
+
+# Statements stating the dimension jobs' results (DuckDB dialect).
+_SCANNED_GAZETTEER = """
+  select line_no,
+    case when tambon_e in ('', 'NA', 'N/A', 'null', 'NaN', 'nan') then null else tambon_e end as tambon_e,
+    case when amphoe_e in ('', 'NA', 'N/A', 'null', 'NaN', 'nan') then null else amphoe_e end as amphoe_e,
+    case when changwat_e in ('', 'NA', 'N/A', 'null', 'NaN', 'nan') then null else changwat_e end as changwat_e,
+    try_cast(case when lat in ('', 'NA', 'N/A', 'null', 'NaN', 'nan') then null else lat end as double) as lat,
+    try_cast(case when long in ('', 'NA', 'N/A', 'null', 'NaN', 'nan') then null else long end as double) as long
+  from gazetteer"""
+
+GAZETTEER_SCAN_SQL = _SCANNED_GAZETTEER
+
+_NAMED_LINES = f"""
+  select *, regexp_replace(changwat_e, '^\\s+|\\s+$', '', 'g') as province_name
+  from ({_SCANNED_GAZETTEER}) g
+  where coalesce(tambon_e, amphoe_e, changwat_e, cast(lat as varchar), cast(long as varchar)) is not null"""
+
+PROVINCE_DIMENSION_SQL = f"""
+with n as (select * from ({_NAMED_LINES}) x where province_name is not null and province_name <> ''),
+f as (select *, row_number() over (partition by province_name order by line_no) as rn from n)
+select cast(row_number() over (order by line_no) as bigint) as province_id, province_name, lat, long
+from f where rn = 1
+"""
+
+PROVINCE_CENTROIDS_SQL = f"""
+select province_name,
+       avg(case when lat is not null and long is not null then lat end) as lat,
+       avg(case when lat is not null and long is not null then long end) as long,
+       count(case when lat is not null and long is not null then 1 end) as n_points
+from ({_NAMED_LINES}) x
+where province_name is not null and province_name <> ''
+group by province_name
+"""
+
+_CENSUS_LONG = """
+  select row_no, region, province, age_group,
+         cast(regexp_replace(y, '\\D', '', 'g') as int) as year, cast(v as double) as num_population
+  from (from census_sheet unpivot include nulls (v for y in (columns('\\d')))) u"""
+
+_CENSUS_NON_BLANK = f"""
+  select l.* from ({_CENSUS_LONG}) l
+  where l.row_no in (
+    select row_no from ({_CENSUS_LONG}) b
+    group by row_no, region, province, age_group
+    having region is not null or province is not null or age_group is not null or count(num_population) > 0)"""
+
+UNPIVOT_CENSUS_YEARS_SQL = _CENSUS_NON_BLANK
+
+DISTINCT_REGION_LABELS_SQL = "select distinct region from census_sheet"
+
+_CENSUS_KEPT = f"""
+  select c.*, regexp_replace(replace(c.province, ' Province', ''), '^\\s+|\\s+$', '', 'g') as clean_name
+  from ({_CENSUS_NON_BLANK}) c
+  where c.province is not null
+    and not exists (select 1 from census_sheet r where r.region is not null and r.region = c.province)"""
+
+POPULATION_TABLE_SQL = f"""
+select p.province_id, k.year, k.num_population
+from ({_CENSUS_KEPT}) k left join province p on p.province_name = k.clean_name
+where k.age_group = 'Total'
+"""
+
+POPULATION_BY_AGE_GROUP_SQL = f"""
+select p.province_id, regexp_replace(k.age_group, '^\\s+|\\s+$', '', 'g') as age_group, k.year, k.num_population
+from ({_CENSUS_KEPT}) k left join province p on p.province_name = k.clean_name
+"""
+
+UNMATCHED_CENSUS_NAMES_SQL = f"""
+select clean_name as province_name, count(distinct row_no) as census_rows
+from ({_CENSUS_KEPT}) k
+where age_group = 'Total' and not exists (select 1 from province p where p.province_name = k.clean_name)
+group by clean_name
+"""
+
+PROVINCE_DIMENSION_DIFF_SQL = f"""
+with fresh as ({PROVINCE_DIMENSION_SQL})
+select coalesce(s.province_name, f.province_name) as province_name,
+       case when s.province_id is null then 'new' when f.province_name is null then 'missing' else 'moved' end as change,
+       s.province_id as stored_id, s.lat as stored_lat, s.long as stored_long, f.lat as fresh_lat, f.long as fresh_long
+from province s full outer join fresh f on s.province_name = f.province_name
+where s.province_id is null or f.province_name is null
+   or s.lat is distinct from f.lat or s.long is distinct from f.long
+"""
+
+PROVINCE_KEY_INTEGRITY_SQL = """
+with p as (
+  select *, count(*) over (partition by province_id) as n_id, count(*) over (partition by lat, long) as n_pt,
+         count(*) over (partition by province_name) as n_name
+  from province
+)
+select province_id, province_name, lat, long, 'duplicate_id' as issue from p where n_id > 1
+union all select province_id, province_name, lat, long, 'duplicate_point' from p where n_pt > 1
+union all select province_id, province_name, lat, long, 'duplicate_name' from p where province_name is not null and n_name > 1
+union all select province_id, province_name, lat, long, 'null_name' from p where province_name is null
+"""
+
+POPULATION_CHECKS_SQL = """
+select province_id, year, num_population, 'null_count' as issue from population where num_population is null
+union all select province_id, year, num_population, 'negative_count' from population where num_population < 0
+union all select province_id, year, num_population, 'unknown_province' from population
+  where province_id not in (select province_id from province)
+"""
+
+POPULATION_GROWTH_SQL = """
+select c.province_id, c.year, c.num_population, p.num_population as prev_population,
+       c.num_population - p.num_population as change,
+       case when p.num_population <> 0 then (c.num_population - p.num_population) / p.num_population end as growth_rate
+from population c left join population p on p.province_id = c.province_id and p.year = c.year - 1
+"""

@@ -96,3 +96,22 @@ def run_outcomes(run_logs: DataFrame) -> DataFrame:
         F.col("last.timestamp").alias("finished_at"),
         F.coalesce(F.col("last.status"), F.lit("unfinished")).alias("outcome"),
     )
+
+
+# Statements stating the ledger views (DuckDB dialect).
+NEXT_RUN_ID_SQL = """
+select pipeline_name, max(run_id) + 1 as next_run_id from run_logs group by pipeline_name
+"""
+
+RUN_OUTCOMES_SQL = """
+with k as (select distinct pipeline_name, run_id from run_logs),
+s as (select pipeline_name, run_id, min(timestamp) as started_at from run_logs where status = 'start' group by 1, 2),
+e as (
+  select pipeline_name, run_id, timestamp, status,
+         row_number() over (partition by pipeline_name, run_id order by timestamp desc, status desc) as rn
+  from run_logs where status <> 'start'
+)
+select k.pipeline_name, k.run_id, s.started_at, e.timestamp as finished_at, coalesce(e.status, 'unfinished') as outcome
+from k left join s using (pipeline_name, run_id)
+left join e on e.pipeline_name = k.pipeline_name and e.run_id = k.run_id and e.rn = 1
+"""

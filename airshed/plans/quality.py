@@ -221,3 +221,116 @@ def reading_gaps(air_pollution: DataFrame, min_hours: int = 24) -> DataFrame:
         F.timestamp_add("HOUR", F.lit(-1), F.col("date_time")).alias("gap_end"),
         missing.cast("bigint").alias("missing_hours"),
     )
+
+
+# Statements stating the results of the monitoring jobs (DuckDB dialect).
+TABLE_COUNTS_SQL = """
+select 'air_pollution' as table_name, count(*) as row_count from air_pollution
+union all select 'province', count(*) from province
+union all select 'population', count(*) from population
+union all select 'run_logs', count(*) from run_logs
+"""
+
+INGEST_FRESHNESS_SQL = """
+with r as (
+  select province_id, max(date_time) as last_date_time, max(created_at) as last_created_at, count(*) as readings
+  from air_pollution group by province_id
+)
+select coalesce(r.province_id, p.province_id) as province_id, p.province_name,
+       r.last_date_time, r.last_created_at, coalesce(r.readings, 0) as readings
+from r full outer join province p on p.province_id = r.province_id
+"""
+
+UNKNOWN_PROVINCE_READINGS_SQL = """
+select province_id, count(*) as readings, min(date_time) as first_date_time, max(date_time) as last_date_time
+from air_pollution
+where province_id not in (select province_id from province)
+group by province_id
+"""
+
+DAILY_AVG_BY_PROVINCE_SQL = """
+select province_id, cast(date_time as date) as day, count(*) as readings,
+       avg(air_quality_index) as avg_air_quality_index,
+       avg(case when isnan(co) then null else co end) as avg_co,
+       avg(case when isnan(no) then null else no end) as avg_no,
+       avg(case when isnan(no2) then null else no2 end) as avg_no2,
+       avg(case when isnan(o3) then null else o3 end) as avg_o3,
+       avg(case when isnan(so2) then null else so2 end) as avg_so2,
+       avg(case when isnan(pm2_5) then null else pm2_5 end) as avg_pm2_5,
+       avg(case when isnan(nh3) then null else nh3 end) as avg_nh3,
+       avg(case when isnan(pm10) then null else pm10 end) as avg_pm10
+from air_pollution group by 1, 2
+"""
+
+AQI_LEVEL_HOURS_SQL = """
+select province_id, cast(extract(year from date_time) as int) as year,
+       cast(extract(month from date_time) as int) as month, air_quality_index, count(*) as hours
+from air_pollution where air_quality_index is not null
+group by 1, 2, 3, 4
+"""
+
+PM25_EXCEEDANCE_HOURS_SQL = """
+with r as (
+  select province_id, cast(extract(year from date_time) as int) as year,
+         cast(extract(month from date_time) as int) as month,
+         case when isnan(pm2_5) then null else pm2_5 end as pm
+  from air_pollution
+)
+select province_id, year, month, count(pm) as measured_hours,
+       count(case when pm > 37.5 then 1 end) as exceed_hours,
+       case when count(pm) > 0 then count(case when pm > 37.5 then 1 end) / count(pm) end as exceed_share
+from r group by 1, 2, 3
+"""
+
+ROLLING_24H_PM25_SQL = """
+with r as (
+  select province_id, date_time, case when isnan(pm2_5) then null else pm2_5 end as pm from air_pollution
+)
+select a.province_id, a.date_time, count(b.pm) as readings_24h, avg(b.pm) as pm2_5_24h
+from r a left join r b
+  on b.province_id = a.province_id and b.date_time <= a.date_time
+ and b.date_time > a.date_time - interval 24 hours
+group by a.province_id, a.date_time
+"""
+
+SPIKE_READINGS_SQL = """
+with r as (
+  select province_id, date_time, case when isnan(pm2_5) then null else pm2_5 end as pm2_5,
+         extract(year from date_time) * 100 + extract(month from date_time) as ym
+  from air_pollution
+), s as (
+  select province_id, ym, avg(pm2_5) as month_mean, stddev_pop(pm2_5) as month_std from r group by 1, 2
+)
+select r.province_id, r.date_time, r.pm2_5, s.month_mean, s.month_std
+from r join s using (province_id, ym)
+where s.month_std > 0 and r.pm2_5 > s.month_mean + 4 * s.month_std
+"""
+
+HOURLY_COVERAGE_SQL = """
+with m as (
+  select unnest(generate_series(timestamp '2023-01-01', timestamp '2024-06-01', interval 1 month)) as m
+), g as (
+  select p.province_id, m.m, greatest(m.m, timestamp '2023-01-01') as lo,
+         least(m.m + interval 1 month, timestamp '2024-06-03') as hi
+  from (select distinct province_id from air_pollution) p, m
+), o as (
+  select province_id, date_trunc('month', date_time) as m, count(distinct date_time) as observed_hours
+  from air_pollution where date_time >= timestamp '2023-01-01' and date_time < timestamp '2024-06-03'
+  group by 1, 2
+)
+select g.province_id, cast(extract(year from g.m) as int) as year, cast(extract(month from g.m) as int) as month,
+       coalesce(o.observed_hours, 0) as observed_hours,
+       cast(date_diff('hour', g.lo, g.hi) as bigint) as expected_hours,
+       coalesce(o.observed_hours, 0) / date_diff('hour', g.lo, g.hi) as coverage
+from g left join o on o.province_id = g.province_id and o.m = g.m
+"""
+
+READING_GAPS_SQL = """
+with d as (select distinct province_id, date_time from air_pollution),
+l as (
+  select province_id, date_time, lag(date_time) over (partition by province_id order by date_time) as prev from d
+)
+select province_id, prev + interval 1 hour as gap_start, date_time - interval 1 hour as gap_end,
+       cast(date_diff('hour', prev, date_time) - 1 as bigint) as missing_hours
+from l where prev is not null and date_diff('hour', prev, date_time) - 1 >= 24
+"""

@@ -406,3 +406,126 @@ REPORT_VIEWS = {
     "exposure_pollutants_by_population": EXPOSURE_POLLUTANTS_BY_POPULATION_SQL,
     "air_quality_trend_next_month": AIR_QUALITY_TREND_NEXT_MONTH_SQL,
 }
+
+
+# Statements of the other monthly jobs, stating their results over the stored
+# tables (DuckDB dialect).
+MONTHLY_PROVINCE_ROLLUP_SQL = f"""
+select province_id, year, month, count(*) as readings,
+       avg(air_quality_index) as avg_air_quality_index,
+       max(air_quality_index) as highest_air_quality_index,
+       min(air_quality_index) as lowest_air_quality_index,
+       sum(co) as total_co, avg(co) as avg_co, sum(no) as total_no, avg(no) as avg_no,
+       sum(no2) as total_no2, avg(no2) as avg_no2, sum(o3) as total_o3, avg(o3) as avg_o3,
+       sum(so2) as total_so2, avg(so2) as avg_so2, sum(pm2_5) as total_pm2_5, avg(pm2_5) as avg_pm2_5,
+       sum(nh3) as total_nh3, avg(nh3) as avg_nh3, sum(pm10) as total_pm10, avg(pm10) as avg_pm10
+from ({_CLEAN_READINGS}) r
+group by province_id, year, month
+"""
+
+BEST_WORST_MONTH_BY_PROVINCE_SQL = """
+with m as (
+  select province_id, cast(extract(month from date_time) as int) as month, avg(air_quality_index) as m
+  from air_pollution group by 1, 2 having avg(air_quality_index) is not null
+), b as (
+  select *, row_number() over (partition by province_id order by m asc, month asc) as rb,
+            row_number() over (partition by province_id order by m desc, month asc) as rw
+  from m
+)
+select b1.province_id, p.province_name, b1.month as best_month, b1.m as best_avg_air_quality_index,
+       b2.month as worst_month, b2.m as worst_avg_air_quality_index
+from b b1 join b b2 on b1.province_id = b2.province_id and b1.rb = 1 and b2.rw = 1
+left join province p on p.province_id = b1.province_id
+"""
+
+REGULATION_PRIORITY_SQL = f"""
+with m as (
+  select province_id, year, month, avg(air_quality_index) as a
+  from ({_CLEAN_READINGS}) r group by 1, 2, 3 having avg(air_quality_index) is not null
+), r as (
+  select *, cast(dense_rank() over (partition by year, month order by a desc) as int) as priority from m
+)
+select r.year, r.month, r.province_id, p.province_name, r.a as avg_air_quality_index, r.priority
+from r left join province p on p.province_id = r.province_id
+where r.priority <= 5
+"""
+
+EXPOSURE_ASOF_CENSUS_SQL = f"""
+with m as (
+  select province_id, year, month,
+         avg(co) as co, avg(no) as no, avg(no2) as no2, avg(o3) as o3,
+         avg(so2) as so2, avg(pm2_5) as pm2_5, avg(nh3) as nh3, avg(pm10) as pm10
+  from ({_CLEAN_READINGS}) r group by 1, 2, 3
+), c as (
+  select m.province_id, m.year, max(p.year) as census_year
+  from (select distinct province_id, year from m) m
+  join population p on p.province_id = m.province_id and p.year <= m.year and p.num_population is not null
+  group by 1, 2
+), cp as (
+  select c.*, max(p.num_population) as total_population
+  from c join population p on p.province_id = c.province_id and p.year = c.census_year
+  where p.num_population is not null group by all
+)
+select m.province_id, cast(cp.census_year as int) as census_year, cp.total_population, m.year, m.month,
+       m.co / nullif(cp.total_population, 0) as avg_co, m.no / nullif(cp.total_population, 0) as avg_no,
+       m.no2 / nullif(cp.total_population, 0) as avg_no2, m.o3 / nullif(cp.total_population, 0) as avg_o3,
+       m.so2 / nullif(cp.total_population, 0) as avg_so2, m.pm2_5 / nullif(cp.total_population, 0) as avg_pm2_5,
+       m.nh3 / nullif(cp.total_population, 0) as avg_nh3, m.pm10 / nullif(cp.total_population, 0) as avg_pm10
+from m join cp on cp.province_id = m.province_id and cp.year = m.year
+"""
+
+POPULATION_WEIGHTED_EXPOSURE_SQL = f"""
+with m as (
+  select province_id, year, month,
+         avg(co) as co, avg(no) as no, avg(no2) as no2, avg(o3) as o3,
+         avg(so2) as so2, avg(pm2_5) as pm2_5, avg(nh3) as nh3, avg(pm10) as pm10
+  from ({_CLEAN_READINGS}) r group by 1, 2, 3
+), w as (
+  select province_id, num_population as w from population
+  where year = (select max(year) from population) and num_population > 0
+)
+select year, month, count(*) as provinces,
+  sum(w * co) / sum(case when co is not null then w end) as weighted_co,
+  sum(w * no) / sum(case when no is not null then w end) as weighted_no,
+  sum(w * no2) / sum(case when no2 is not null then w end) as weighted_no2,
+  sum(w * o3) / sum(case when o3 is not null then w end) as weighted_o3,
+  sum(w * so2) / sum(case when so2 is not null then w end) as weighted_so2,
+  sum(w * pm2_5) / sum(case when pm2_5 is not null then w end) as weighted_pm2_5,
+  sum(w * nh3) / sum(case when nh3 is not null then w end) as weighted_nh3,
+  sum(w * pm10) / sum(case when pm10 is not null then w end) as weighted_pm10
+from m join w using (province_id)
+group by year, month
+"""
+
+NATIONAL_MONTHLY_SUMMARY_SQL = """
+with r as (
+  select province_id, cast(extract(year from date_time) as int) as year,
+         cast(extract(month from date_time) as int) as month, air_quality_index
+  from air_pollution
+), m as (
+  select year, month, province_id, avg(air_quality_index) as a from r group by 1, 2, 3
+), w as (
+  select year, month, province_id, a,
+         row_number() over (partition by year, month order by a desc, province_id asc) as rn
+  from m where a is not null
+), t as (
+  select year, month, count(distinct province_id) as provinces, count(*) as readings,
+         avg(air_quality_index) as avg_air_quality_index
+  from r group by 1, 2
+)
+select t.year, t.month, t.provinces, t.readings, t.avg_air_quality_index,
+       w.province_id as worst_province_id, p.province_name as worst_province_name,
+       w.a as worst_avg_air_quality_index
+from t left join w on w.year = t.year and w.month = t.month and w.rn = 1
+left join province p on p.province_id = w.province_id
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+with m as (
+  select province_id, year, month, avg(air_quality_index) as a, avg(pm2_5) as pm
+  from ({_CLEAN_READINGS}) r group by 1, 2, 3
+)
+select c.province_id, c.year, c.month, c.a as avg_air_quality_index, c.pm as avg_pm2_5,
+       p.a as prev_year_avg_air_quality_index, p.pm as prev_year_avg_pm2_5
+from m c left join m p on p.province_id = c.province_id and p.year = c.year - 1 and p.month = c.month
+"""

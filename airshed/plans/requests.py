@@ -92,3 +92,27 @@ def refetch_plan(
         "province_id", "lat", "long", start_epoch.alias("start_epoch"),
         (start_epoch + 86400).alias("end_epoch"), "stored_hours",
     )
+
+
+# Statements stating the default request plans (DuckDB dialect).
+REQUEST_WINDOWS_SQL = """
+select province_id, lat, long, 'history' as endpoint,
+       cast(1672531200 as bigint) as start_epoch, cast(1717372800 as bigint) as end_epoch
+from province where province_id in (1, 2, 3, 4, 5)
+"""
+
+REFETCH_PLAN_SQL = """
+with d as (
+  select p.province_id, p.lat, p.long, unnest(generate_series(timestamp '2023-01-01', timestamp '2024-06-02', interval 1 day)) as day
+  from province p where p.province_id in (1, 2, 3, 4, 5)
+), s as (
+  select province_id, date_trunc('day', date_time) as day, count(distinct date_trunc('hour', date_time)) as n
+  from air_pollution
+  where province_id in (1, 2, 3, 4, 5) and date_time >= timestamp '2023-01-01' and date_time < timestamp '2024-06-03'
+  group by 1, 2
+)
+select d.province_id, d.lat, d.long, cast(epoch(d.day) as bigint) as start_epoch,
+       cast(epoch(d.day) as bigint) + 86400 as end_epoch, coalesce(s.n, 0) as stored_hours
+from d left join s on s.province_id = d.province_id and s.day = d.day
+where coalesce(s.n, 0) < 20
+"""
