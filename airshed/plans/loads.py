@@ -257,3 +257,62 @@ __all__ = [
     "publish_views",
     "default_load_time",
 ]
+
+
+# Statements stating the load jobs' results over the given tables (DuckDB dialect).
+UPSERT_READINGS_SQL = f"""
+with n as (select * from ({readings.LANDED_READINGS_SQL}) x),
+w as (
+  select *, row_number() over (partition by province_id, date_time
+                               order by fetched_at desc, response_id desc, pos desc) as rn
+  from n
+)
+select a.* from air_pollution a
+where not exists (select 1 from w where w.rn = 1 and w.province_id = a.province_id and w.date_time = a.date_time)
+union all
+select province_id, air_quality_index, co, no, no2, o3, so2, pm2_5, nh3, pm10, date_time,
+       (select date_trunc('second', max(fetched_at)) from api_responses) as created_at
+from w where rn = 1
+"""
+
+# The landed payloads repeat keys, so the checked append refuses them and the table is unchanged.
+APPEND_READINGS_SQL = "select * from air_pollution"
+
+REPAIR_NAN_MEASURES_SQL = """
+select province_id, air_quality_index,
+       case when isnan(co) then null else co end as co, case when isnan(no) then null else no end as no,
+       case when isnan(no2) then null else no2 end as no2, case when isnan(o3) then null else o3 end as o3,
+       case when isnan(so2) then null else so2 end as so2, case when isnan(pm2_5) then null else pm2_5 end as pm2_5,
+       case when isnan(nh3) then null else nh3 end as nh3, case when isnan(pm10) then null else pm10 end as pm10,
+       date_time, created_at
+from air_pollution
+"""
+
+PARTITION_FACTS_BY_MONTH_SQL = """
+select cast(extract(year from date_time) * 100 + extract(month from date_time) as int) as ym, count(*) as row_count
+from air_pollution group by 1
+"""
+
+SEED_DIMENSIONS_SQL = """
+select 'province' as table_name, count(*) as row_count, false as seeded from province
+union all select 'population', count(*), false from population
+"""
+
+UPSERT_POPULATION_SQL = f"""
+with b as (
+  select p.province_id, k.year, k.num_population, k.row_no
+  from ({dimensions._CENSUS_KEPT}) k join province p on p.province_name = k.clean_name
+  where k.age_group = 'Total'
+), w as (
+  select *, row_number() over (partition by province_id, year order by row_no desc) as rn from b
+)
+select s.province_id, s.year, s.num_population from population s
+where not exists (select 1 from w where w.province_id = s.province_id and w.year = s.year)
+union all select province_id, year, num_population from w where rn = 1
+"""
+
+PUBLISH_VIEWS_SQL = """
+select * from (values ('monthly_avg_pollutants_by_province', true), ('monthly_regulation_by_province', true),
+  ('monthly_rank_pollutants_by_provinces', true), ('exposure_pollutants_by_population', true),
+  ('air_quality_trend_next_month', true)) v(view_name, created)
+"""

@@ -221,3 +221,110 @@ __all__ = [
     "repair_nan",
     "first_by",
 ]
+
+
+# Statements stating the payload jobs' results (DuckDB dialect, JSON functions).
+# A payload is checked element by element: ``dt`` and ``main.aqi`` must be
+# JSON integers (or null), ``main`` and ``components`` objects (or null), and
+# each pollutant a JSON number or null.
+_ELEMENT_BAD = """
+  json_type(e) <> 'OBJECT'
+  or coalesce(json_type(e, '$.dt') not in ('BIGINT', 'UBIGINT', 'NULL'), false)
+  or coalesce(json_type(e, '$.main') not in ('OBJECT', 'NULL'), false)
+  or coalesce(json_type(e, '$.main.aqi') not in ('BIGINT', 'UBIGINT', 'NULL'), false)
+  or coalesce(json_type(e, '$.components') not in ('OBJECT', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.co') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.no') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.no2') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.o3') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.so2') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.pm2_5') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.nh3') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)
+  or coalesce(json_type(e, '$.components.pm10') not in ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), false)"""
+
+_CHECKED_PAYLOADS = f"""
+  select r.*,
+    case when http_status <> 200 then 'http_error'
+         when body is null or not json_valid(body) or json_type(body) <> 'OBJECT' then 'not_json'
+         when json_type(body, '$.list') is distinct from 'ARRAY' then 'no_list'
+         when list_bool_or(list_transform(json_extract(body, '$.list[*]'), lambda e: {_ELEMENT_BAD})) then 'bad_value'
+    end as reason
+  from (select distinct * from api_responses) r"""
+
+VALIDATE_PAYLOADS_SQL = f"""
+select response_id, province_id, fetched_at, http_status, reason
+from ({_CHECKED_PAYLOADS}) c where reason is not null
+"""
+
+DEDUPE_LANDED_PAYLOADS_SQL = "select distinct * from api_responses"
+
+# Readings of loadable payloads with their landing order (fetched_at, response_id, pos).
+LANDED_READINGS_SQL = f"""
+  select province_id, fetched_at, response_id, pos,
+         cast(json_extract(e, '$.main.aqi') as int) as air_quality_index,
+         cast(json_extract(e, '$.components.co') as double) as co,
+         cast(json_extract(e, '$.components.no') as double) as no,
+         cast(json_extract(e, '$.components.no2') as double) as no2,
+         cast(json_extract(e, '$.components.o3') as double) as o3,
+         cast(json_extract(e, '$.components.so2') as double) as so2,
+         cast(json_extract(e, '$.components.pm2_5') as double) as pm2_5,
+         cast(json_extract(e, '$.components.nh3') as double) as nh3,
+         cast(json_extract(e, '$.components.pm10') as double) as pm10,
+         timestamp '1970-01-01 00:00:00' + to_seconds(cast(json_extract(e, '$.dt') as bigint)) as date_time
+  from (
+    select province_id, fetched_at, response_id,
+           unnest(json_extract(body, '$.list[*]')) as e,
+           unnest(range(cast(json_array_length(body, '$.list') as bigint))) as pos
+    from ({_CHECKED_PAYLOADS}) c where reason is null
+  ) u
+  where coalesce(json_type(e, '$.dt'), 'NULL') <> 'NULL'"""
+
+_LOAD_TIME = "(select date_trunc('second', max(fetched_at)) from api_responses)"
+
+NORMALIZE_READINGS_SQL = f"""
+select province_id, air_quality_index, co, no, no2, o3, so2, pm2_5, nh3, pm10, date_time,
+       {_LOAD_TIME} as created_at
+from ({LANDED_READINGS_SQL}) n
+"""
+
+KEY_VIOLATIONS_SQL = f"""
+with b as (select province_id, date_time, count(*) as batch_count from ({LANDED_READINGS_SQL}) n group by 1, 2),
+t as (select distinct province_id, date_time from air_pollution)
+select b.province_id, b.date_time, b.batch_count, t.province_id is not null as in_target
+from b left join t on t.province_id = b.province_id and t.date_time = b.date_time
+where b.batch_count > 1 or t.province_id is not null
+"""
+
+LATE_ARRIVALS_SQL = f"""
+select province_id, cast(extract(year from date_time) as int) as year, cast(extract(month from date_time) as int) as month,
+       count(*) as readings,
+       count(case when epoch_us(fetched_at) - epoch_us(date_time) > 24 * 3600000000 then 1 end) as late_readings,
+       max((epoch_us(fetched_at) - epoch_us(date_time)) / 3600000000.0) as max_lateness_hours
+from ({LANDED_READINGS_SQL}) n group by 1, 2, 3
+"""
+
+READING_CORRECTIONS_SQL = f"""
+with n as (select * from ({LANDED_READINGS_SQL}) x),
+o as (
+  select *, row_number() over (partition by province_id, date_time order by fetched_at, response_id, pos) as a,
+            row_number() over (partition by province_id, date_time order by fetched_at desc, response_id desc, pos desc) as z
+  from n
+), g as (
+  select province_id, date_time, count(*) as readings,
+         count(distinct (air_quality_index, co, no, no2, o3, so2, pm2_5, nh3, pm10)) as versions
+  from n group by 1, 2
+)
+select g.province_id, g.date_time, g.readings, g.versions, f.pm2_5 as first_pm2_5, l.pm2_5 as last_pm2_5
+from g join o f on f.province_id = g.province_id and f.date_time = g.date_time and f.a = 1
+join o l on l.province_id = g.province_id and l.date_time = g.date_time and l.z = 1
+where g.versions > 1
+"""
+
+LATEST_READING_PER_PROVINCE_SQL = f"""
+with o as (
+  select *, row_number() over (partition by province_id
+                               order by date_time desc, fetched_at desc, response_id desc, pos desc) as rn
+  from ({LANDED_READINGS_SQL}) n
+)
+select province_id, date_time, air_quality_index, pm2_5, pm10, fetched_at from o where rn = 1
+"""
