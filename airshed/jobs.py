@@ -299,3 +299,48 @@ def next_run_id(spark, data_dir, extra_names=()):
 
 def run_outcomes(spark, data_dir):
     return ledger.run_outcomes(_t(spark, data_dir, "run_logs"))
+
+
+# Streams ---------------------------------------------------------------------
+
+def _landing(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/api_responses*.parquet"
+
+
+def incremental_ingest(spark, data_dir, max_files_per_trigger: int | None = None):
+    """Readings after streaming every landed payload file into a copy of the stored readings."""
+    from airshed.streaming import ingest
+
+    wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
+    q = ingest.incremental_ingest(wh, _landing(data_dir), f"{wh.root}/_checkpoints/ingest",
+                                  max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return wh.read("air_pollution")
+
+
+def streaming_monthly_rollup(spark, data_dir, max_files_per_trigger: int | None = None):
+    """Monthly per-province means kept current by a stream over the landed payloads."""
+    from airshed.streaming import ingest
+
+    wh = Warehouse(spark, new_run_dir(spark, "stream-rollup"))
+    q = ingest.streaming_monthly_rollup(wh, _landing(data_dir), f"{wh.root}/_checkpoints/rollup",
+                                        max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return ingest.read_monthly_rollup(wh)
+
+
+# Scheduled run -----------------------------------------------------------------
+
+def full_elt_run(spark, data_dir, pipeline_name: str = "air_quality_elt", load_time: _dt.datetime | None = None):
+    """One scheduled run over a warehouse copy of the stored tables; returns its ledger rows."""
+    from airshed.plans import pipeline
+
+    wh = new_warehouse(spark, data_dir)
+    return pipeline.full_elt_run(
+        wh,
+        _t(spark, data_dir, "gazetteer"),
+        _t(spark, data_dir, "census_sheet"),
+        _responses(spark, data_dir),
+        pipeline_name=pipeline_name,
+        load_time=load_time,
+    )

@@ -26,19 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.columns import ym_of
-from airshed.schemas import AIR_POLLUTION, AIR_POLLUTION_KEY
+from airshed.schemas import AIR_POLLUTION, AIR_POLLUTION_KEY, FACT_LANDING_COLUMNS, FACT_STORAGE
 from airshed.sources.tables import conform
 
-LANDING_COLUMNS = ("landed_at", "landed_response_id", "landed_pos")
-FACT_STORAGE = T.StructType(
-    AIR_POLLUTION.fields
-    + [
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("landed_response_id", T.LongType()),
-        T.StructField("landed_pos", T.IntegerType()),
-        T.StructField("ym", T.IntegerType()),
-    ]
-)
+LANDING_COLUMNS = FACT_LANDING_COLUMNS
 
 
 class KeyViolation(ValueError):
@@ -94,7 +85,7 @@ def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwri
 
 
 def _overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str) -> None:
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(FACT_STORAGE).parquet(staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -118,7 +109,7 @@ def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     months = sorted(r.ym for r in batch.select("ym").distinct().collect())
     if not months:
         return []
-    target = spark.read.parquet(target_path).filter(F.col("ym").isin(months))
+    target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(F.col("ym").isin(months))
     order = F.struct(
         *[F.col(c) for c in LANDING_COLUMNS], F.col("_stored")
     )
@@ -147,7 +138,7 @@ def append_facts(spark: SparkSession, target_path: str, batch: DataFrame) -> Non
     check_no_null_keys(batch, AIR_POLLUTION_KEY, "readings append")
     if not repeated_keys(batch, AIR_POLLUTION_KEY).isEmpty():
         raise KeyViolation("readings append: a key repeats within the batch; nothing was written")
-    stored = spark.read.parquet(target_path).select(*AIR_POLLUTION_KEY, "ym")
+    stored = spark.read.schema(FACT_STORAGE).parquet(target_path).select(*AIR_POLLUTION_KEY, "ym")
     clash = batch.select(*AIR_POLLUTION_KEY, "ym").join(stored, [*AIR_POLLUTION_KEY, "ym"], "left_semi")
     if not clash.isEmpty():
         raise KeyViolation("readings append: a key is already stored; nothing was written")

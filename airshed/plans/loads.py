@@ -137,7 +137,7 @@ def repair_nan_measures(wh: Warehouse) -> list[int]:
     path = _staging(wh, "repair")
     conform(fixed, FACT_STORAGE).write.mode("overwrite").partitionBy("ym").parquet(path)
     (
-        spark.read.parquet(path)
+        spark.read.schema(FACT_STORAGE).parquet(path)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ym")

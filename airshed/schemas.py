@@ -26,6 +26,19 @@ AIR_POLLUTION = T.StructType(
 )
 AIR_POLLUTION_KEY = ("province_id", "date_time")
 
+# Storage layout of the readings in the warehouse: the fact columns, the
+# landing order of the stored value (null when unknown) and the month partition.
+FACT_LANDING_COLUMNS = ("landed_at", "landed_response_id", "landed_pos")
+FACT_STORAGE = T.StructType(
+    AIR_POLLUTION.fields
+    + [
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("landed_response_id", T.LongType()),
+        T.StructField("landed_pos", T.IntegerType()),
+        T.StructField("ym", T.IntegerType()),
+    ]
+)
+
 PROVINCE = T.StructType(
     [
         T.StructField("province_id", T.LongType()),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.schemas import API_RESPONSES, DECLARED, GAZETTEER
+from airshed.schemas import API_RESPONSES, DECLARED, FACT_STORAGE, GAZETTEER
 
 _RAW = {"api_responses": API_RESPONSES, "gazetteer": GAZETTEER}
 
@@ -76,19 +76,29 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists (an existing table may hold no rows)."""
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except Exception as err:  # a missing path is the only expected failure
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        except Exception as err:  # only a missing or empty folder is expected
+            text = str(err)
+            if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
                 return False
+            if "UNABLE_TO_INFER_SCHEMA" in text:
+                return True
             raise
 
+    def _reader(self, name: str):
+        reader = self.spark.read
+        if name in self.PARTITIONED:
+            reader = reader.schema(FACT_STORAGE)
+        return reader
+
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self._reader(name).parquet(self.path(name))
         schema = schema_of(name)
         return conform(df, schema) if schema is not None else df
 
     def read_partitioned(self, name: str) -> DataFrame:
         """The stored rows with the partition column kept, for partition-pruned reads."""
-        return self.spark.read.parquet(self.path(name))
+        return self._reader(name).parquet(self.path(name))
