@@ -344,3 +344,10 @@ def full_elt_run(spark, data_dir, pipeline_name: str = "air_quality_elt", load_t
         pipeline_name=pipeline_name,
         load_time=load_time,
     )
+
+
+def next_month_aqi_forecast(spark, data_dir):
+    """Forecast of each province's mean index for the month after its last observed month."""
+    from airshed.plans import forecast
+
+    return forecast.next_month_aqi_forecast(_rollup(spark, data_dir))
