@@ -1,0 +1,22 @@
+"""Spreading CPU-heavy work over the cluster's task slots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that has fewer splits than task slots.
+
+    A landed table of a few large files (or one row group) is read by a few
+    tasks, which would then parse every payload alone.  Below
+    ``min_partitions`` (default: the cluster's default parallelism) the rows
+    are dealt round-robin over that many partitions; larger inputs keep their
+    scan splits and pay no shuffle.  The round-robin exchange sorts before
+    dealing, so a retried task gets the same rows.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -13,16 +13,31 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import nan_to_null, ntz_literal
+from airshed.functions.columns import epoch_to_ntz, nan_to_null, ntz_literal
 from airshed.functions.payloads import parse_body, rejection_reason
 from airshed.operators.ordering import first_by, last_by
-from airshed.schemas import AIR_POLLUTION, AQI, POLLUTANTS
+from airshed.operators.partitioning import spread_small_scan
+from airshed.schemas import AIR_POLLUTION, AQI, PAYLOAD_READING, POLLUTANTS
 
 LANDING_ORDER = ("fetched_at", "response_id", "pos")
 READING_KEY = ("province_id", "date_time")
 FACT_COLUMNS = [f.name for f in AIR_POLLUTION.fields]
 
 
+def _checked(responses: DataFrame) -> DataFrame:
+    """Payload rows with the typed parse (``parsed``) and the rejection ``reason``."""
+    return spread_small_scan(
+        responses.select("response_id", "province_id", "fetched_at", "http_status", "body")
+    ).select(
+        "response_id",
+        "province_id",
+        "fetched_at",
+        "http_status",
+        "body",
+        parse_body("body").alias("parsed"),
+    ).withColumn("reason", rejection_reason("parsed"))
+
+
 def stage_payloads(responses: DataFrame) -> DataFrame:
     """Parse every payload once: one row per reading of a loadable body, one row per rejected payload.
 
@@ -30,36 +45,39 @@ def stage_payloads(responses: DataFrame) -> DataFrame:
     pos``, the reading's index and pollutants and ``date_time``.  Rejected
     payloads have a ``reason`` and null reading columns; loadable ones have a
     null ``reason``.  Elements without ``dt`` and empty lists give no row.
-    The plan is narrow (no shuffle), so it runs as one pass over the landed
-    files.
+
+    Rows leave a generator that carries the reason with each item, so later
+    filters on ``reason`` stay above the parse: the optimizer cannot push them
+    down and re-evaluate the JSON parse inside the filter.
     """
-    checked = responses.select(
-        "response_id",
-        "province_id",
-        "fetched_at",
-        "http_status",
-        "body",
-        parse_body("body").alias("parsed"),
-    ).withColumn("reason", rejection_reason("parsed"))
+    checked = _checked(responses)
+
+    def item(reason, r):
+        return F.struct(reason.alias("reason"), r.alias("r"))
+
+    no_reading = F.lit(None).cast(PAYLOAD_READING)
+    items = F.when(
+        F.col("reason").isNull(),
+        F.transform("parsed.list", lambda e: item(F.lit(None).cast("string"), e)),
+    ).otherwise(F.array(item(F.col("reason"), no_reading)))
     exploded = checked.select(
         "response_id",
         "province_id",
         "fetched_at",
         "http_status",
-        "reason",
-        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("parsed.list"))).alias("pos", "r"),
+        F.posexplode(items).alias("pos", "it"),
     )
-    kept = exploded.filter(F.col("reason").isNotNull() | F.col("r.dt").isNotNull())
+    kept = exploded.filter(F.col("it.reason").isNotNull() | F.col("it.r.dt").isNotNull())
     return kept.select(
         "response_id",
         F.col("province_id").cast("bigint").alias("province_id"),
         "fetched_at",
         "http_status",
-        "reason",
-        "pos",
-        F.col("r.main.aqi").cast("int").alias(AQI),
-        *[F.col(f"r.components.{p}").cast("double").alias(p) for p in POLLUTANTS],
-        F.timestamp_add("SECOND", F.col("r.dt"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("date_time"),
+        F.col("it.reason").alias("reason"),
+        F.when(F.col("it.reason").isNull(), F.col("pos")).alias("pos"),
+        F.col("it.r.main.aqi").cast("int").alias(AQI),
+        *[F.col(f"it.r.components.{p}").cast("double").alias(p) for p in POLLUTANTS],
+        epoch_to_ntz(F.col("it.r.dt")).alias("date_time"),
     )
 
 
@@ -76,15 +94,17 @@ def validate_payloads(responses: DataFrame) -> DataFrame:
     Reasons, first match wins: ``http_error`` (status not 200), ``not_json``
     (null or not one JSON object), ``no_list`` (no ``list`` array),
     ``bad_value`` (an element is not an object, or ``dt``/``aqi`` is not an
-    integer, or a component is neither a number nor null).  Only rejected rows
-    are shuffled to drop landed copies.
+    integer, or a component is neither a number nor null).  Loadable payloads
+    are dropped by the generator itself, and only rejected rows are shuffled
+    to drop landed copies.
     """
-    checked = responses.select(
-        "response_id", "province_id", "fetched_at", "http_status", "body", parse_body("body").alias("parsed")
+    bad = _checked(responses).select(
+        "response_id",
+        "province_id",
+        "fetched_at",
+        "http_status",
+        F.explode(F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))).alias("reason"),
     )
-    bad = checked.select(
-        "response_id", "province_id", "fetched_at", "http_status", rejection_reason("parsed").alias("reason")
-    ).filter(F.col("reason").isNotNull())
     return bad.dropDuplicates(["response_id"])
 
 
