@@ -36,12 +36,16 @@ class KeyViolation(ValueError):
     """A write would store a null or repeated key; nothing was written."""
 
 
-def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_key_condition(keys: Sequence[str]):
     cond = None
     for k in keys:
         c = F.col(k).isNull()
         cond = c if cond is None else cond | c
-    return df.filter(cond)
+    return cond
+
+
+def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.filter(null_key_condition(keys))
 
 
 def check_no_null_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
@@ -72,18 +76,22 @@ def to_fact_storage(readings: DataFrame) -> DataFrame:
     return conform(out, FACT_STORAGE)
 
 
-def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write readings partitioned by month; rows are clustered by month before the write."""
-    stored = to_fact_storage(readings)
-    (
-        stored.repartition("ym")
-        .sortWithinPartitions("province_id", "date_time")
-        .write.mode(mode)
-        .partitionBy("ym")
-        .parquet(path)
+def _clustered(stored: DataFrame) -> DataFrame:
+    """Rows range-partitioned by (month, province, hour) before a month-partitioned write.
+
+    Each task then writes one contiguous key range, so a month gets few files
+    and no month is written by one task alone, however large it is.
+    """
+    return stored.repartitionByRange("ym", "province_id", "date_time").sortWithinPartitions(
+        "ym", "province_id", "date_time"
     )
 
 
+def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write readings partitioned by month, clustered by month, province and hour."""
+    _clustered(to_fact_storage(readings)).write.mode(mode).partitionBy("ym").parquet(path)
+
+
 def _overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str) -> None:
     staged = spark.read.schema(FACT_STORAGE).parquet(staged_path)
     (
@@ -94,25 +102,33 @@ def _overwrite_partitions(spark: SparkSession, staged_path: str, target_path: st
     )
 
 
+def batch_months(batch: DataFrame) -> list[int]:
+    """Months a batch touches; refuses the batch (raises) when any key is null.
+
+    One pass over the batch answers both questions.
+    """
+    per = batch.groupBy("ym").agg(F.count(F.when(null_key_condition(AIR_POLLUTION_KEY), 1)).alias("nulls")).collect()
+    if any(r.nulls for r in per) or any(r.ym is None for r in per):
+        raise KeyViolation("readings upsert: null key in (province_id, date_time); nothing was written")
+    return sorted(r.ym for r in per)
+
+
 def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str) -> list[int]:
-    """Merge a batch of readings into the month-partitioned readings table.
+    """Merge readings into the month-partitioned readings table.
 
     ``batch`` holds fact columns and, when known, the landing order
-    (``fetched_at``, ``response_id``, ``pos``).  A null key refuses the whole
-    batch before anything is written.  Returns the months rewritten.
+    (``fetched_at``, ``response_id``, ``pos``); it may repeat keys.  The batch
+    and the stored rows of the touched months meet in one aggregation keyed
+    by (province, hour): the last landed value wins, a stored row wins an
+    exact tie.  A null key refuses the whole batch before anything is
+    written.  Returns the months rewritten.
     """
     batch = to_fact_storage(batch)
-    batch_path = f"{staging_path}/batch"
-    batch.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    check_no_null_keys(batch, AIR_POLLUTION_KEY, "readings upsert")
-    months = sorted(r.ym for r in batch.select("ym").distinct().collect())
+    months = batch_months(batch)
     if not months:
         return []
     target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(F.col("ym").isin(months))
-    order = F.struct(
-        *[F.col(c) for c in LANDING_COLUMNS], F.col("_stored")
-    )
+    order = F.struct(*[F.col(c) for c in LANDING_COLUMNS], F.col("_stored"))
     both = target.withColumn("_stored", F.lit(1)).unionByName(batch.withColumn("_stored", F.lit(0)))
     values = [c for c in FACT_STORAGE.fieldNames() if c not in AIR_POLLUTION_KEY]
     merged = both.groupBy(*AIR_POLLUTION_KEY).agg(
@@ -120,14 +136,7 @@ def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     )
     merged = merged.select(*AIR_POLLUTION_KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
     merged_path = f"{staging_path}/merged"
-    (
-        conform(merged, FACT_STORAGE)
-        .repartition("ym")
-        .sortWithinPartitions("province_id", "date_time")
-        .write.mode("overwrite")
-        .partitionBy("ym")
-        .parquet(merged_path)
-    )
+    _clustered(conform(merged, FACT_STORAGE)).write.mode("overwrite").partitionBy("ym").parquet(merged_path)
     _overwrite_partitions(spark, merged_path, target_path)
     return months
 

@@ -107,9 +107,9 @@ def upsert_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime
     column (nulls included) and ``created_at`` = the load time.  Only months
     the batch touches are rewritten.  Returns those months.
     """
-    load_time = load_time or default_load_time(responses)
     staged = stage_landed_payloads(wh, responses)
-    batch = readings.latest_batch(staged.filter(F.col("reason").isNull()), load_time)
+    load_time = load_time or default_load_time(responses)
+    batch = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(load_time))
     return upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"))
 
 

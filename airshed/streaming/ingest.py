@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.functions.columns import ntz_literal
 from airshed.operators.ordering import last_by
 from airshed.operators.upsert import upsert_facts
 from airshed.plans import loads, readings
@@ -47,10 +48,10 @@ def apply_payload_batch(wh: Warehouse, batch: DataFrame, load_time: _dt.datetime
     """Upsert one micro-batch of landed payloads into the readings; returns the months touched."""
     if batch.isEmpty():
         return []
-    lt = _batch_load_time(batch, load_time)
     staged = loads.stage_landed_payloads(wh, batch)
-    latest = readings.latest_batch(staged.filter(F.col("reason").isNull()), lt)
-    return upsert_facts(wh.spark, wh.path(loads.FACTS), latest, loads._staging(wh, "stream"))
+    lt = _batch_load_time(batch, load_time)
+    readings_ = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(lt))
+    return upsert_facts(wh.spark, wh.path(loads.FACTS), readings_, loads._staging(wh, "stream"))
 
 
 def _start(stream: DataFrame, handler: Callable, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:
