@@ -137,7 +137,7 @@ def key_violations(spark, data_dir):
 
 def upsert_readings(spark, data_dir, load_time: _dt.datetime | None = None):
     """Stored readings after merging all landed payloads (latest landed value per hour)."""
-    wh = new_warehouse(spark, data_dir, tables=("air_pollution", "province"))
+    wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
     loads.upsert_readings(wh, _responses(spark, data_dir), load_time)
     return wh.read("air_pollution")
 
@@ -351,3 +351,41 @@ def next_month_aqi_forecast(spark, data_dir):
     from airshed.plans import forecast
 
     return forecast.next_month_aqi_forecast(_rollup(spark, data_dir))
+
+
+# External database ---------------------------------------------------------------
+
+# JDBC driver of the embedded database used when no URL is given.
+EMBEDDED_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def load_to_database(spark, data_dir, url: str | None = None, properties: dict | None = None):
+    """Stored readings inserted into a database table, then the latest landed readings upserted.
+
+    Without ``url`` the target is an in-memory embedded database inside the
+    Spark JVM, visible to this process only.  NaN measures are loaded as null.
+    """
+    import uuid
+
+    from airshed.sources import jdbc
+
+    run = new_run_dir(spark, "jdbc")
+    url = url or f"jdbc:derby:memory:airshed_{uuid.uuid4().hex[:12]};create=true"
+    props = dict(properties or EMBEDDED_DRIVER)
+    table = "AIR_POLLUTION"
+    stored = readings.repair_nan(_t(spark, data_dir, "air_pollution"))
+    jdbc.load_to_database(stored, url, table, jdbc.INSERT, batch_size=1500, properties=props)
+    staged = readings.staged_readings(readings.stage_payloads(_responses(spark, data_dir)))
+    batch = staged.withColumn("created_at", F.lit(loads.default_load_time(_responses(spark, data_dir))).cast("timestamp_ntz"))
+    batch = readings.repair_nan(batch)
+    cols = [c for c in stored.columns]
+    jdbc.load_to_database(
+        batch.select(*cols, "fetched_at", "response_id", "pos"), url, table, jdbc.UPSERT,
+        keys=("province_id", "date_time"), order=("fetched_at", "response_id", "pos"),
+        batch_size=1500, properties=props, staging_path=f"{run}/merged",
+    )
+    back = jdbc.read_table(spark, url, table, {**props, "preferTimestampNTZ": "true"})
+    from airshed.schemas import AIR_POLLUTION
+    from airshed.sources.tables import conform
+
+    return conform(back, AIR_POLLUTION)

@@ -25,7 +25,10 @@ def spark():
         app_name="airshed-tests",
         shuffle_partitions=8,
         checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"),
-        **{"spark.driver.memory": "4g"},
+        **{
+            "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
