@@ -106,10 +106,21 @@ def rolling_24h_pm25(air_pollution: DataFrame) -> DataFrame:
     r = air_pollution.select(
         "province_id", "date_time", nan_to_null("pm2_5").alias("pm"), _micros("date_time").alias("t")
     ).withColumn("day", F.floor(F.col("t") / F.lit(_DAY_US)))
-    own = r.withColumn("context", F.lit(False))
-    nxt = r.withColumn("day", F.col("day") + 1).withColumn("context", F.lit(True))
+    # one scan: each reading becomes its own row and a context row for the next day
+    placed = r.select(
+        "province_id",
+        "date_time",
+        "pm",
+        "t",
+        F.explode(
+            F.array(
+                F.struct(F.col("day").alias("day"), F.lit(False).alias("context")),
+                F.struct((F.col("day") + 1).alias("day"), F.lit(True).alias("context")),
+            )
+        ).alias("slot"),
+    ).select("province_id", "date_time", "pm", "t", "slot.day", "slot.context")
     w = Window.partitionBy("province_id", "day").orderBy("t").rangeBetween(-(_DAY_US - 1), 0)
-    both = own.unionByName(nxt).select(
+    both = placed.select(
         "province_id",
         "date_time",
         "context",
