@@ -46,18 +46,26 @@ def _named_lines(gazetteer: DataFrame) -> DataFrame:
     return named.filter(F.col("province_name").isNotNull() & (F.col("province_name") != ""))
 
 
-def province_dimension(gazetteer: DataFrame) -> DataFrame:
-    """One row per province name: id by order of first appearance, and the first line's point.
-
-    The first line per name is found with a partially aggregated ``min_by``,
-    so a province with very many lines costs one record per task.  Ids are
-    then numbered over the per-province rows (one row per province).
+def province_dimension(gazetteer: DataFrame, location: str = "first") -> DataFrame:
+    """One row per province name: id by order of first appearance, and a point.
+
+    ``location="first"`` keeps the point of the name's first line (null when
+    that line lacks it); ``location="centroid"`` uses the mean point of the
+    name's lines that have both coordinates.  The first line per name is found
+    with a partially aggregated ``min_by``, so a province with very many lines
+    costs one record per task.  Ids are then numbered over the per-province
+    rows, which hold one row per province.
     """
+    if location not in ("first", "centroid"):
+        raise ValueError(f"location must be 'first' or 'centroid', not {location!r}")
     firsts = first_by(
         _named_lines(gazetteer).select("province_name", "line_no", "lat", "long"),
         ["province_name"],
         ["line_no"],
     )
+    if location == "centroid":
+        centre = province_centroids(gazetteer).select("province_name", "lat", "long")
+        firsts = firsts.drop("lat", "long").join(centre, "province_name", "inner")
     numbered = firsts.withColumn("province_id", F.row_number().over(Window.orderBy("line_no")).cast("bigint"))
     return numbered.select("province_id", "province_name", "lat", "long")
 
@@ -73,8 +81,9 @@ def province_centroids(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def year_columns(census: DataFrame) -> list[str]:
-    return [c for c in census.columns if c not in CENSUS_ID_COLUMNS and YEAR_COLUMN.search(c)]
+def year_columns(census: DataFrame, pattern: re.Pattern = YEAR_COLUMN) -> list[str]:
+    """Census columns taken as years: every column whose name matches ``pattern``."""
+    return [c for c in census.columns if c not in CENSUS_ID_COLUMNS and pattern.search(c)]
 
 
 def _non_blank_census(census: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import epoch_to_ntz, nan_to_null, ntz_literal
+from airshed.functions.columns import epoch_to_local, nan_to_null, ntz_literal
 from airshed.functions.payloads import parse_body, rejection_reason
 from airshed.operators.ordering import first_by, last_by
 from airshed.operators.partitioning import spread_small_scan
@@ -38,7 +38,7 @@ def _checked(responses: DataFrame) -> DataFrame:
     ).withColumn("reason", rejection_reason("parsed"))
 
 
-def stage_payloads(responses: DataFrame) -> DataFrame:
+def stage_payloads(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     """Parse every payload once: one row per reading of a loadable body, one row per rejected payload.
 
     Columns: ``response_id, province_id, fetched_at, http_status, reason,
@@ -46,6 +46,9 @@ def stage_payloads(responses: DataFrame) -> DataFrame:
     payloads have a ``reason`` and null reading columns; loadable ones have a
     null ``reason``.  Elements without ``dt`` and empty lists give no row.
 
+    ``date_time`` is ``dt`` as wall-clock time in ``zone`` (default UTC),
+    never in the session's zone.
+
     Rows leave a generator that carries the reason with each item, so later
     filters on ``reason`` stay above the parse: the optimizer cannot push them
     down and re-evaluate the JSON parse inside the filter.
@@ -77,7 +80,7 @@ def stage_payloads(responses: DataFrame) -> DataFrame:
         F.when(F.col("it.reason").isNull(), F.col("pos")).alias("pos"),
         F.col("it.r.main.aqi").cast("int").alias(AQI),
         *[F.col(f"it.r.components.{p}").cast("double").alias(p) for p in POLLUTANTS],
-        epoch_to_ntz(F.col("it.r.dt")).alias("date_time"),
+        epoch_to_local(F.col("it.r.dt"), zone).alias("date_time"),
     )
 
 
@@ -116,14 +119,14 @@ def quarantine_from_staged(staged: DataFrame) -> DataFrame:
     )
 
 
-def normalize_readings(responses: DataFrame, created_at: _dt.datetime) -> DataFrame:
+def normalize_readings(responses: DataFrame, created_at: _dt.datetime, zone: str = "UTC") -> DataFrame:
     """Hourly reading rows with the stored fact columns, one per list element with a ``dt``.
 
     ``date_time`` is ``dt`` as UTC wall-clock time (independent of the
     session zone); ``created_at`` is the run's load time.  Repeated readings
     within or across payloads are kept; copies of one landed payload are not.
     """
-    readings = staged_readings(stage_payloads(responses))
+    readings = staged_readings(stage_payloads(responses, zone))
     return readings.withColumn("created_at", ntz_literal(created_at)).select(*FACT_COLUMNS)
 
 

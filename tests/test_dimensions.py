@@ -114,3 +114,9 @@ def test_reference_invariants_on_sample(spark, sample_dir):
     pop = jobs.population_table(spark, sample_dir)
     assert pop.count() > 0
     assert pop.filter("num_population < 0").count() == 0
+
+
+def test_centroid_location_option(gazetteer):
+    got = {r.province_name: (r.province_id, r.lat, r.long)
+           for r in dimensions.province_dimension(gazetteer, location="centroid").collect()}
+    assert got["Beta"] == (1, 13.0, 101.0)

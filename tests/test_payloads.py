@@ -128,3 +128,9 @@ def test_reasons_match_brute_force_on_odd_data(spark, odd_dir):
         if reason is not None:
             expected[r.response_id] = reason
     assert got == expected
+
+
+def test_reading_zone_moves_the_month(spark):
+    df = _responses(spark, [BODIES[0][:4]])
+    (row,) = readings.normalize_readings(df, dt.datetime(2024, 1, 1), zone="Asia/Bangkok").collect()
+    assert row.date_time == dt.datetime(2023, 2, 1, 2, 0, 0)
