@@ -3,10 +3,12 @@
 Parquet has no primary keys and no ``MERGE``, so the sinks enforce keys
 themselves:
 
-* The readings table is partitioned by month (``ym``).  An upsert reads only
-  the months its batch touches, merges them with the batch, stages the result
+* The readings table is partitioned by month (``ym``), or by month and day
+  of month (``ym``, ``d``) for large tables.  An upsert reads only the
+  partitions its batch touches, merges them with the batch, stages the result
   in the run folder and then overwrites exactly those partitions (dynamic
-  partition overwrite).  Staging first means a task retry never re-reads a
+  partition overwrite); with daily partitions a late reading costs one day's
+  rewrite, not a month's.  Staging first means a task retry never re-reads a
   partition that is being replaced.
 * Every stored reading carries its landing order (``landed_at``,
   ``landed_response_id``, ``landed_pos``; hidden from readers).  The merge
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.columns import ym_of
-from airshed.schemas import AIR_POLLUTION, AIR_POLLUTION_KEY, FACT_LANDING_COLUMNS, FACT_STORAGE
+from airshed.schemas import AIR_POLLUTION, AIR_POLLUTION_KEY, DAILY, FACT_LANDING_COLUMNS, FACT_STORAGE, MONTHLY
 from airshed.sources.tables import conform
 
 LANDING_COLUMNS = FACT_LANDING_COLUMNS
@@ -72,48 +74,68 @@ def to_fact_storage(readings: DataFrame) -> DataFrame:
         *[F.col(f.name) for f in AIR_POLLUTION.fields],
         *[landing[n].alias(n) for n in LANDING_COLUMNS],
         ym_of("date_time").alias("ym"),
+        F.dayofmonth("date_time").cast("int").alias("d"),
     )
     return conform(out, FACT_STORAGE)
 
 
+def partition_key(partitions=MONTHLY):
+    """One integer per partition: ``ym`` for monthly, ``yyyymmdd`` for daily layouts."""
+    if tuple(partitions) == DAILY:
+        return F.col("ym") * 100 + F.col("d")
+    if tuple(partitions) == MONTHLY:
+        return F.col("ym")
+    raise ValueError(f"unknown partition layout {partitions!r}")
+
+
 def _clustered(stored: DataFrame) -> DataFrame:
     """Rows range-partitioned by (month, province, hour) before a month-partitioned write.
 
     Each task then writes one contiguous key range, so a month gets few files
     and no month is written by one task alone, however large it is.
     """
-    return stored.repartitionByRange("ym", "province_id", "date_time").sortWithinPartitions(
-        "ym", "province_id", "date_time"
+    return stored.repartitionByRange("ym", "d", "province_id", "date_time").sortWithinPartitions(
+        "ym", "d", "province_id", "date_time"
     )
 
 
-def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write readings partitioned by month, clustered by month, province and hour."""
-    _clustered(to_fact_storage(readings)).write.mode(mode).partitionBy("ym").parquet(path)
+def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwrite", partitions=MONTHLY) -> None:
+    """Write readings partitioned by ``partitions``, clustered by month, day, province and hour."""
+    _clustered(to_fact_storage(readings)).write.mode(mode).partitionBy(*partitions).parquet(path)
 
 
-def _overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str) -> None:
+def overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str, partitions=MONTHLY) -> None:
+    """Replace the target's partitions that the staged rows hold, and only those."""
     staged = spark.read.schema(FACT_STORAGE).parquet(staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ym")
+        .partitionBy(*partitions)
         .parquet(target_path)
     )
 
 
-def batch_months(batch: DataFrame) -> list[int]:
-    """Months a batch touches; refuses the batch (raises) when any key is null.
+def touched_partitions(batch: DataFrame, partitions=MONTHLY) -> list[int]:
+    """Partition keys a batch touches; refuses the batch (raises) when any reading key is null.
 
-    One pass over the batch answers both questions.
+    One pass over the batch answers both questions; the result has one entry
+    per month or day, however large the batch.
     """
-    per = batch.groupBy("ym").agg(F.count(F.when(null_key_condition(AIR_POLLUTION_KEY), 1)).alias("nulls")).collect()
-    if any(r.nulls for r in per) or any(r.ym is None for r in per):
+    per = batch.groupBy(partition_key(partitions).alias("part")).agg(
+        F.count(F.when(null_key_condition(AIR_POLLUTION_KEY), 1)).alias("nulls")
+    ).collect()
+    if any(r.nulls for r in per) or any(r.part is None for r in per):
         raise KeyViolation("readings upsert: null key in (province_id, date_time); nothing was written")
-    return sorted(r.ym for r in per)
+    return sorted(r.part for r in per)
+
+
+def _months(parts: list[int], partitions) -> list[int]:
+    return sorted({p // 100 for p in parts}) if tuple(partitions) == DAILY else list(parts)
 
 
-def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str) -> list[int]:
+def upsert_facts(
+    spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str, partitions=MONTHLY
+) -> list[int]:
     """Merge readings into the month-partitioned readings table.
 
     ``batch`` holds fact columns and, when known, the landing order
@@ -121,13 +143,13 @@ def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     and the stored rows of the touched months meet in one aggregation keyed
     by (province, hour): the last landed value wins, a stored row wins an
     exact tie.  A null key refuses the whole batch before anything is
-    written.  Returns the months rewritten.
+    written.  Returns the months touched.
     """
     batch = to_fact_storage(batch)
-    months = batch_months(batch)
-    if not months:
+    parts = touched_partitions(batch, partitions)
+    if not parts:
         return []
-    target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(F.col("ym").isin(months))
+    target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(partition_key(partitions).isin(parts))
     order = F.struct(*[F.col(c) for c in LANDING_COLUMNS], F.col("_stored"))
     both = target.withColumn("_stored", F.lit(1)).unionByName(batch.withColumn("_stored", F.lit(0)))
     values = [c for c in FACT_STORAGE.fieldNames() if c not in AIR_POLLUTION_KEY]
@@ -136,22 +158,22 @@ def upsert_facts(spark: SparkSession, target_path: str, batch: DataFrame, stagin
     )
     merged = merged.select(*AIR_POLLUTION_KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
     merged_path = f"{staging_path}/merged"
-    _clustered(conform(merged, FACT_STORAGE)).write.mode("overwrite").partitionBy("ym").parquet(merged_path)
-    _overwrite_partitions(spark, merged_path, target_path)
-    return months
+    _clustered(conform(merged, FACT_STORAGE)).write.mode("overwrite").partitionBy(*partitions).parquet(merged_path)
+    overwrite_partitions(spark, merged_path, target_path, partitions)
+    return _months(parts, partitions)
 
 
-def append_facts(spark: SparkSession, target_path: str, batch: DataFrame) -> None:
+def append_facts(spark: SparkSession, target_path: str, batch: DataFrame, partitions=MONTHLY) -> None:
     """Append readings only when no key is null, repeated in the batch or already stored."""
     batch = to_fact_storage(batch)
     check_no_null_keys(batch, AIR_POLLUTION_KEY, "readings append")
     if not repeated_keys(batch, AIR_POLLUTION_KEY).isEmpty():
         raise KeyViolation("readings append: a key repeats within the batch; nothing was written")
-    stored = spark.read.schema(FACT_STORAGE).parquet(target_path).select(*AIR_POLLUTION_KEY, "ym")
-    clash = batch.select(*AIR_POLLUTION_KEY, "ym").join(stored, [*AIR_POLLUTION_KEY, "ym"], "left_semi")
+    stored = spark.read.schema(FACT_STORAGE).parquet(target_path).select(*AIR_POLLUTION_KEY, *partitions)
+    clash = batch.select(*AIR_POLLUTION_KEY, *partitions).join(stored, [*AIR_POLLUTION_KEY, *partitions], "left_semi")
     if not clash.isEmpty():
         raise KeyViolation("readings append: a key is already stored; nothing was written")
-    batch.write.mode("append").partitionBy("ym").parquet(target_path)
+    batch.write.mode("append").partitionBy(*partitions).parquet(target_path)
 
 
 def upsert_dimension(

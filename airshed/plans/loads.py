@@ -22,12 +22,14 @@ from airshed.operators.upsert import (
     check_no_null_keys,
     replace_table,
     upsert_dimension,
+    overwrite_partitions,
+    partition_key,
     upsert_facts,
     write_partitioned_facts,
 )
 from airshed.plans import dimensions, readings
 from airshed.plans.reports import REPORT_VIEWS
-from airshed.schemas import DECLARED, POLLUTANTS, POPULATION, POPULATION_KEY, PROVINCE
+from airshed.schemas import DAILY, DECLARED, POLLUTANTS, POPULATION, POPULATION_KEY, PROVINCE
 from airshed.sources.tables import Warehouse, conform
 
 FACTS = "air_pollution"
@@ -56,7 +58,7 @@ def create_missing_tables(wh: Warehouse) -> list[str]:
             continue
         empty = wh.spark.createDataFrame([], schema)
         if name == FACTS:
-            write_partitioned_facts(empty, wh.path(name))
+            write_partitioned_facts(empty, wh.path(name), partitions=wh.fact_partitions)
         else:
             empty.write.mode("overwrite").parquet(wh.path(name))
         created.append(name)
@@ -67,15 +69,15 @@ def import_tables(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Store given tables in the warehouse layout (readings partitioned by month)."""
     for name, df in tables.items():
         if name == FACTS:
-            write_partitioned_facts(df, wh.path(name))
+            write_partitioned_facts(df, wh.path(name), partitions=wh.fact_partitions)
         else:
             schema = DECLARED[name][0]
             conform(df, schema).write.mode("overwrite").parquet(wh.path(name))
 
 
 def partition_facts_by_month(wh: Warehouse, air_pollution: DataFrame) -> DataFrame:
-    """Write the readings partitioned by month ``ym``; returns the row count per partition."""
-    write_partitioned_facts(air_pollution, wh.path(FACTS))
+    """Write the readings partitioned by month ``ym`` (and day, in a daily layout); returns rows per month."""
+    write_partitioned_facts(air_pollution, wh.path(FACTS), partitions=wh.fact_partitions)
     return wh.read_partitioned(FACTS).groupBy("ym").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -110,7 +112,7 @@ def upsert_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime
     staged = stage_landed_payloads(wh, responses)
     load_time = load_time or default_load_time(responses)
     batch = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(load_time))
-    return upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"))
+    return upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"), wh.fact_partitions)
 
 
 def append_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime | None = None) -> None:
@@ -118,32 +120,30 @@ def append_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime
     load_time = load_time or default_load_time(responses)
     staged = stage_landed_payloads(wh, responses)
     batch = readings.staged_readings(staged).withColumn("created_at", ntz_literal(load_time))
-    append_facts(wh.spark, wh.path(FACTS), batch)
+    append_facts(wh.spark, wh.path(FACTS), batch, wh.fact_partitions)
 
 
 def repair_nan_measures(wh: Warehouse) -> list[int]:
-    """Rewrite stored readings with NaN pollutants as null; only months holding a NaN are rewritten."""
+    """Rewrite stored readings with NaN pollutants as null; only partitions holding a NaN are rewritten.
+
+    Returns the months touched.
+    """
     spark = wh.spark
     stored = wh.read_partitioned(FACTS)
     any_nan = None
     for p in POLLUTANTS:
         c = F.isnan(F.col(p))
         any_nan = c if any_nan is None else any_nan | c
-    months = sorted(r.ym for r in stored.filter(any_nan).select("ym").distinct().collect())
-    if not months:
+    key = partition_key(wh.fact_partitions)
+    parts = sorted(r.part for r in stored.filter(any_nan).select(key.alias("part")).distinct().collect())
+    if not parts:
         return []
-    touched = stored.filter(F.col("ym").isin(months))
+    touched = stored.filter(key.isin(parts))
     fixed = touched.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in POLLUTANTS else F.col(c) for c in touched.columns])
     path = _staging(wh, "repair")
-    conform(fixed, FACT_STORAGE).write.mode("overwrite").partitionBy("ym").parquet(path)
-    (
-        spark.read.schema(FACT_STORAGE).parquet(path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ym")
-        .parquet(wh.path(FACTS))
-    )
-    return months
+    conform(fixed, FACT_STORAGE).write.mode("overwrite").partitionBy(*wh.fact_partitions).parquet(path)
+    overwrite_partitions(spark, path, wh.path(FACTS), wh.fact_partitions)
+    return sorted({p // 100 for p in parts}) if wh.fact_partitions == DAILY else parts
 
 
 def population_batch(census: DataFrame, province: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import month_of, nan_to_null, ntz_literal, ym_of, year_of
+from airshed.operators.combine import union_batches
 from airshed.schemas import AQI, POLLUTANTS
 
 # Configured reporting span of the pipeline: hours from SPAN_START up to, not including, SPAN_END.
@@ -31,10 +32,7 @@ def _micros(c: str) -> F.Column:
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the named tables, repeated rows counted."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)
 
 
 def ingest_freshness(air_pollution: DataFrame, province: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ AIR_POLLUTION = T.StructType(
 AIR_POLLUTION_KEY = ("province_id", "date_time")
 
 # Storage layout of the readings in the warehouse: the fact columns, the
-# landing order of the stored value (null when unknown) and the month partition.
+# landing order of the stored value (null when unknown), the month ``ym``
+# (year * 100 + month) and the day of month ``d``.
 FACT_LANDING_COLUMNS = ("landed_at", "landed_response_id", "landed_pos")
 FACT_STORAGE = T.StructType(
     AIR_POLLUTION.fields
@@ -36,8 +37,13 @@ FACT_STORAGE = T.StructType(
         T.StructField("landed_response_id", T.LongType()),
         T.StructField("landed_pos", T.IntegerType()),
         T.StructField("ym", T.IntegerType()),
+        T.StructField("d", T.IntegerType()),
     ]
 )
+# Partition layouts of the readings: by month, or by month and day for large
+# tables, so that an upsert rewrites a day rather than a month.
+MONTHLY = ("ym",)
+DAILY = ("ym", "d")
 
 PROVINCE = T.StructType(
     [

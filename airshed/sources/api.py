@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.combine import union_batches
 from airshed.schemas import API_RESPONSES
 
 RETRY_STATUSES = (502, 503, 504)
@@ -154,6 +155,23 @@ def history_day_requests(province: DataFrame, start: _dt.date, end: _dt.date, pr
     )
 
 
+def run_requests(province: DataFrame, start: _dt.date, end: _dt.date, today: _dt.date | None = None,
+                 province_ids=None) -> DataFrame:
+    """Requests of one run: day windows of history for the range, plus current readings when it ends today.
+
+    A range ending after today or starting after its end is refused.
+    """
+    today = today or _dt.date.today()
+    if end > today:
+        raise ValueError(f"end date {end} is after today ({today})")
+    if start > end:
+        raise ValueError(f"start date {start} is after end date {end}")
+    history = history_day_requests(province, start, end, province_ids)
+    if end != today:
+        return history
+    return union_batches(history, current_requests(province, province_ids))
+
+
 def current_requests(province: DataFrame, province_ids=None) -> DataFrame:
     """One current-reading request per province."""
     p = province if province_ids is None else province.filter(F.col("province_id").isin(list(province_ids)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.schemas import API_RESPONSES, DECLARED, FACT_STORAGE, GAZETTEER
+from airshed.schemas import API_RESPONSES, DECLARED, FACT_STORAGE, GAZETTEER, MONTHLY
 
 _RAW = {"api_responses": API_RESPONSES, "gazetteer": GAZETTEER}
 
@@ -64,13 +64,19 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
 
 
 class Warehouse:
-    """Tables maintained by the jobs, one Parquet folder per table under ``root``."""
+    """Tables maintained by the jobs, one Parquet folder per table under ``root``.
 
-    PARTITIONED = {"air_pollution": "ym"}
+    ``fact_partitions`` is the readings' layout: ``MONTHLY`` (``ym``) or
+    ``DAILY`` (``ym``, ``d``); daily suits large tables, where an upsert then
+    rewrites single days.
+    """
+
+    PARTITIONED = {"air_pollution"}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_partitions=MONTHLY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fact_partitions = tuple(fact_partitions)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

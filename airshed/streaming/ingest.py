@@ -51,7 +51,7 @@ def apply_payload_batch(wh: Warehouse, batch: DataFrame, load_time: _dt.datetime
     staged = loads.stage_landed_payloads(wh, batch)
     lt = _batch_load_time(batch, load_time)
     readings_ = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(lt))
-    return upsert_facts(wh.spark, wh.path(loads.FACTS), readings_, loads._staging(wh, "stream"))
+    return upsert_facts(wh.spark, wh.path(loads.FACTS), readings_, loads._staging(wh, "stream"), wh.fact_partitions)
 
 
 def _start(stream: DataFrame, handler: Callable, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:

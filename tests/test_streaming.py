@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airshed.plans import loads
+from airshed.schemas import DAILY, MONTHLY
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 from airshed.streaming import ingest
 from compare import normalized
@@ -26,9 +27,10 @@ def _facts(wh):
     return wh.read("air_pollution").select(cols)
 
 
-def test_micro_batches_equal_one_batch(spark, odd_dir, landing):
+@pytest.mark.parametrize("layout", [MONTHLY, DAILY], ids=["monthly", "daily"])
+def test_micro_batches_equal_one_batch(spark, odd_dir, landing, layout):
     path, responses = landing
-    streamed = Warehouse(spark, new_run_dir(spark, "s"))
+    streamed = Warehouse(spark, new_run_dir(spark, "s"), fact_partitions=layout)
     loads.import_tables(streamed, {"air_pollution": read_table(spark, odd_dir, "air_pollution")})
     q = ingest.incremental_ingest(streamed, path, f"{streamed.root}/_cp", max_files_per_trigger=1)
     q.awaitTermination()

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import types as T
 
 from airshed.operators.upsert import KeyViolation, append_facts, upsert_dimension, upsert_facts, write_partitioned_facts
-from airshed.schemas import AIR_POLLUTION, POPULATION
+from airshed.schemas import AIR_POLLUTION, DAILY, MONTHLY, POPULATION
+from airshed.sources.tables import Warehouse, new_run_dir
 
 T0 = dt.datetime(2023, 1, 5, 0)
 T1 = dt.datetime(2023, 1, 6, 0)
@@ -44,28 +45,31 @@ def _state(wh):
     return sorted((r.province_id, r.date_time, r.co) for r in wh.read("air_pollution").collect())
 
 
-@pytest.fixture()
-def stored(spark, warehouse):
+@pytest.fixture(params=[MONTHLY, DAILY], ids=["monthly", "daily"])
+def stored(request, spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test"), fact_partitions=request.param)
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    write_partitioned_facts(_facts(spark, [(1, T0, 1.0), (1, T1, 2.0), (1, T2, 3.0)]), warehouse.path("air_pollution"))
-    yield warehouse
+    write_partitioned_facts(_facts(spark, [(1, T0, 1.0), (1, T1, 2.0), (1, T2, 3.0)]), wh.path("air_pollution"),
+                            partitions=wh.fact_partitions)
+    yield wh
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
 
 
 def _files(wh, ym):
-    return sorted(glob.glob(os.path.join(wh.path("air_pollution"), f"ym={ym}", "*.parquet")))
+    return sorted(glob.glob(os.path.join(wh.path("air_pollution").removeprefix("file:"), f"ym={ym}", "**", "*.parquet"), recursive=True))
 
 
 def test_last_landed_value_wins_and_february_untouched(spark, stored):
     wh = stored
     feb_before = [(f, os.path.getmtime(f)) for f in _files(wh, 202302)]
+    assert feb_before
     batch = _batch(spark, [(1, T1, 20.0), (1, T1, 21.0), (1, T0, None), (2, T0, 5.0)])
-    months = upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/a")
-    assert months == [202301]
+    touched = upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/a", wh.fact_partitions)
+    assert touched == [202301]
     assert _state(wh) == [(1, T0, None), (1, T1, 21.0), (1, T2, 3.0), (2, T0, 5.0)]
     assert [(f, os.path.getmtime(f)) for f in _files(wh, 202302)] == feb_before
-    upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/b")
+    upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/b", wh.fact_partitions)
     assert _state(wh) == [(1, T0, None), (1, T1, 21.0), (1, T2, 3.0), (2, T0, 5.0)]
 
 
@@ -75,8 +79,8 @@ def test_split_batches_give_the_same_table(spark, stored):
     whole = _batch(spark, rows)
     late_first = whole.filter("response_id >= 102")
     early = whole.filter("response_id < 102")
-    upsert_facts(spark, wh.path("air_pollution"), late_first, f"{wh.root}/_staging/c")
-    upsert_facts(spark, wh.path("air_pollution"), early, f"{wh.root}/_staging/d")
+    upsert_facts(spark, wh.path("air_pollution"), late_first, f"{wh.root}/_staging/c", wh.fact_partitions)
+    upsert_facts(spark, wh.path("air_pollution"), early, f"{wh.root}/_staging/d", wh.fact_partitions)
     assert _state(wh) == [(1, T0, None), (1, T1, 21.0), (1, T2, 3.0), (2, T0, 5.0)]
 
 
@@ -85,7 +89,7 @@ def test_null_key_refuses_the_batch(spark, stored):
     before = _state(wh)
     batch = _batch(spark, [(None, T0, 9.0)])
     with pytest.raises(KeyViolation):
-        upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/e")
+        upsert_facts(spark, wh.path("air_pollution"), batch, f"{wh.root}/_staging/e", wh.fact_partitions)
     assert _state(wh) == before
 
 
@@ -93,11 +97,11 @@ def test_append_refuses_repeated_or_stored_keys(spark, stored):
     wh = stored
     before = _state(wh)
     with pytest.raises(KeyViolation):
-        append_facts(spark, wh.path("air_pollution"), _facts(spark, [(5, T0, 1.0), (5, T0, 2.0)]))
+        append_facts(spark, wh.path("air_pollution"), _facts(spark, [(5, T0, 1.0), (5, T0, 2.0)]), wh.fact_partitions)
     with pytest.raises(KeyViolation):
-        append_facts(spark, wh.path("air_pollution"), _facts(spark, [(1, T0, 1.0)]))
+        append_facts(spark, wh.path("air_pollution"), _facts(spark, [(1, T0, 1.0)]), wh.fact_partitions)
     assert _state(wh) == before
-    append_facts(spark, wh.path("air_pollution"), _facts(spark, [(7, T0, 1.0)]))
+    append_facts(spark, wh.path("air_pollution"), _facts(spark, [(7, T0, 1.0)]), wh.fact_partitions)
     assert (7, T0, 1.0) in _state(wh)
 
 
