@@ -206,15 +206,22 @@ def key_violations(air_pollution: DataFrame, responses: DataFrame) -> DataFrame:
     """Reading keys that would break the readings table's key on a plain append.
 
     A key violates when it repeats among the normalized readings or is
-    already stored.  Both sides are reduced to one row per key before they
-    meet, and the join is an equi-join on the key.
+    already stored.  Batch keys are counted with a partial aggregate; the
+    stored table is only semi-joined to those keys (no distinct over all
+    stored keys), so Spark can broadcast the batch keys and stream the stored
+    table without shuffling it.
     """
     batch = (
         staged_readings(stage_payloads(responses))
         .groupBy(*READING_KEY)
         .agg(F.count(F.lit(1)).alias("batch_count"))
     )
-    stored = air_pollution.select(*READING_KEY).distinct().withColumn("in_target", F.lit(True))
+    stored = (
+        air_pollution.select(*READING_KEY)
+        .join(batch.select(*READING_KEY), list(READING_KEY), "left_semi")
+        .distinct()
+        .withColumn("in_target", F.lit(True))
+    )
     j = batch.join(stored, list(READING_KEY), "left").withColumn(
         "in_target", F.coalesce(F.col("in_target"), F.lit(False))
     )
