@@ -389,3 +389,13 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
     from airshed.sources.tables import conform
 
     return conform(back, AIR_POLLUTION)
+
+
+def quarantine_summary(spark, data_dir):
+    """Rejected payloads per endpoint, landing month and reason."""
+    return readings.quarantine_summary(_responses(spark, data_dir))
+
+
+def landing_reconciliation(spark, data_dir):
+    """Hours stored against hours landed, per province and month."""
+    return readings.landing_reconciliation(_t(spark, data_dir, "air_pollution"), _responses(spark, data_dir))

@@ -24,17 +24,11 @@ READING_KEY = ("province_id", "date_time")
 FACT_COLUMNS = [f.name for f in AIR_POLLUTION.fields]
 
 
-def _checked(responses: DataFrame) -> DataFrame:
+def _checked(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Payload rows with the typed parse (``parsed``) and the rejection ``reason``."""
-    return spread_small_scan(
-        responses.select("response_id", "province_id", "fetched_at", "http_status", "body")
-    ).select(
-        "response_id",
-        "province_id",
-        "fetched_at",
-        "http_status",
-        "body",
-        parse_body("body").alias("parsed"),
+    cols = ["response_id", "province_id", "fetched_at", "http_status", *extra]
+    return spread_small_scan(responses.select(*cols, "body")).select(
+        *cols, "body", parse_body("body").alias("parsed")
     ).withColumn("reason", rejection_reason("parsed"))
 
 
@@ -101,14 +95,19 @@ def validate_payloads(responses: DataFrame) -> DataFrame:
     are dropped by the generator itself, and only rejected rows are shuffled
     to drop landed copies.
     """
-    bad = _checked(responses).select(
+    return _rejects(responses).dropDuplicates(["response_id"])
+
+
+def _rejects(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected payload rows with their reason; loadable rows are dropped by the generator."""
+    return _checked(responses, extra).select(
         "response_id",
         "province_id",
         "fetched_at",
         "http_status",
+        *extra,
         F.explode(F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))).alias("reason"),
     )
-    return bad.dropDuplicates(["response_id"])
 
 
 def quarantine_from_staged(staged: DataFrame) -> DataFrame:
@@ -358,3 +357,60 @@ with o as (
 )
 select province_id, date_time, air_quality_index, pm2_5, pm10, fetched_at from o where rn = 1
 """
+
+
+def quarantine_summary(responses: DataFrame) -> DataFrame:
+    """Rejected payloads per endpoint, landing month and reason, for monitoring the ingest."""
+    bad = _rejects(responses, ("endpoint",)).dropDuplicates(["response_id"])
+    return bad.groupBy(
+        "endpoint",
+        F.year("fetched_at").cast("int").alias("year"),
+        F.month("fetched_at").cast("int").alias("month"),
+        "reason",
+    ).agg(F.count(F.lit(1)).alias("payloads"))
+
+
+def landing_reconciliation(air_pollution: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per province and reading month: hours stored, hours landed, and hours only on one side.
+
+    Hours are distinct (province, hour) keys.  Both sides are reduced to
+    distinct keys with a month tag, outer-joined on the key, then counted.
+    """
+    landed = (
+        staged_readings(stage_payloads(responses)).select(*READING_KEY).distinct().withColumn("landed", F.lit(True))
+    )
+    stored = air_pollution.select(*READING_KEY).distinct().withColumn("stored", F.lit(True))
+    both = landed.join(stored, list(READING_KEY), "full_outer")
+    return both.groupBy(
+        "province_id",
+        F.year("date_time").cast("int").alias("year"),
+        F.month("date_time").cast("int").alias("month"),
+    ).agg(
+        F.count(F.when(F.col("stored"), 1)).alias("stored_hours"),
+        F.count(F.when(F.col("landed"), 1)).alias("landed_hours"),
+        F.count(F.when(F.col("landed") & F.col("stored").isNull(), 1)).alias("landed_not_stored"),
+        F.count(F.when(F.col("stored") & F.col("landed").isNull(), 1)).alias("stored_not_landed"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+select endpoint, cast(extract(year from fetched_at) as int) as year, cast(extract(month from fetched_at) as int) as month,
+       reason, count(*) as payloads
+from ({_CHECKED_PAYLOADS}) c where reason is not null
+group by 1, 2, 3, 4
+"""
+
+LANDING_RECONCILIATION_SQL = f"""
+with l as (select distinct province_id, date_time from ({LANDED_READINGS_SQL}) x),
+s as (select distinct province_id, date_time from air_pollution),
+b as (
+  select coalesce(l.province_id, s.province_id) as province_id, coalesce(l.date_time, s.date_time) as date_time,
+         l.province_id is not null as landed, s.province_id is not null as stored
+  from l full outer join s on l.province_id = s.province_id and l.date_time = s.date_time
+)
+select province_id, cast(extract(year from date_time) as int) as year, cast(extract(month from date_time) as int) as month,
+       count(case when stored then 1 end) as stored_hours, count(case when landed then 1 end) as landed_hours,
+       count(case when landed and not stored then 1 end) as landed_not_stored,
+       count(case when stored and not landed then 1 end) as stored_not_landed
+from b group by 1, 2, 3
+"""

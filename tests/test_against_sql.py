@@ -72,6 +72,8 @@ CASES = {
     "incremental_ingest": loads.UPSERT_READINGS_SQL,
     "streaming_monthly_rollup": ingest.STREAMING_MONTHLY_ROLLUP_SQL,
     "full_elt_run": pipeline.FULL_ELT_RUN_SQL,
+    "quarantine_summary": readings.QUARANTINE_SUMMARY_SQL,
+    "landing_reconciliation": readings.LANDING_RECONCILIATION_SQL,
 }
 
 
