@@ -23,3 +23,23 @@ def test_regulation_report_reads_only_needed_columns(spark, sample_dir):
     scan = [line for line in text.splitlines() if "air_pollution" in line and "ReadSchema" in line]
     assert scan, text
     assert "co:" not in scan[0] and "pm10" not in scan[0]
+
+
+def test_dimension_join_is_broadcast_by_size(spark, sample_dir):
+    plan = _plan(jobs.monthly_avg_pollutants_by_province(spark, sample_dir))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_results_do_not_depend_on_session_zone(spark, sample_dir):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = sorted(map(repr, jobs.monthly_regulation_by_province(spark, sample_dir).collect()))
+        b = sorted(map(repr, jobs.normalize_readings(spark, sample_dir).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        c = sorted(map(repr, jobs.monthly_regulation_by_province(spark, sample_dir).collect()))
+        d = sorted(map(repr, jobs.normalize_readings(spark, sample_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert a == c
+    assert b == d
