@@ -80,5 +80,9 @@ def load_time(value: _dt.datetime | None = None) -> _dt.datetime:
 
 
 def ntz_literal(value: _dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal of the wall-clock value, whatever the session zone.
+
+    Built from ISO text: a Python ``datetime`` literal would be read as a
+    zoned timestamp in the session zone and shift on the cast.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import ntz_literal
 from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
@@ -376,7 +377,7 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
     stored = readings.repair_nan(_t(spark, data_dir, "air_pollution"))
     jdbc.load_to_database(stored, url, table, jdbc.INSERT, batch_size=1500, properties=props)
     staged = readings.staged_readings(readings.stage_payloads(_responses(spark, data_dir)))
-    batch = staged.withColumn("created_at", F.lit(loads.default_load_time(_responses(spark, data_dir))).cast("timestamp_ntz"))
+    batch = staged.withColumn("created_at", ntz_literal(loads.default_load_time(_responses(spark, data_dir))))
     batch = readings.repair_nan(batch)
     cols = [c for c in stored.columns]
     jdbc.load_to_database(

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.columns import ntz_literal
 from airshed.operators.combine import union_batches
 from airshed.schemas import API_RESPONSES
 
@@ -142,8 +143,8 @@ def landed(responses_path: str, spark) -> DataFrame:
 def history_day_requests(province: DataFrame, start: _dt.date, end: _dt.date, province_ids=None) -> DataFrame:
     """One history request per province and UTC day of ``[start, end)``."""
     p = province if province_ids is None else province.filter(F.col("province_id").isin(list(province_ids)))
-    s = F.lit(_dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")
-    e = F.lit(_dt.datetime(end.year, end.month, end.day)).cast("timestamp_ntz")
+    s = ntz_literal(_dt.datetime(start.year, start.month, start.day))
+    e = ntz_literal(_dt.datetime(end.year, end.month, end.day))
     days = p.select(
         "province_id", "lat", "long",
         F.explode(F.sequence(s, F.timestamp_add("DAY", F.lit(-1), e), F.expr("INTERVAL 1 DAY"))).alias("day"),

@@ -43,3 +43,19 @@ def test_results_do_not_depend_on_session_zone(spark, sample_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert a == c
     assert b == d
+
+
+def test_requests_and_coverage_do_not_depend_on_session_zone(spark, sample_dir):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    out = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out.append((
+                sorted(map(repr, jobs.refetch_plan(spark, sample_dir).collect())),
+                sorted(map(repr, jobs.hourly_coverage(spark, sample_dir).collect())),
+                sorted(map(repr, jobs.request_windows(spark, sample_dir).collect())),
+            ))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert out[0] == out[1]
