@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.functions.columns import ntz_literal
 from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests

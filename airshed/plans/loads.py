@@ -19,7 +19,6 @@ from airshed.operators.upsert import (
     FACT_STORAGE,
     KeyViolation,
     append_facts,
-    check_no_null_keys,
     replace_table,
     upsert_dimension,
     overwrite_partitions,
@@ -238,10 +237,6 @@ def publish_views(spark: SparkSession, database: str, replace: bool = False) ->
     return spark.createDataFrame(made, "view_name string, created boolean")
 
 
-def check_population_keys(df: DataFrame) -> None:
-    check_no_null_keys(df, POPULATION_KEY, "population")
-
-
 __all__ = [
     "KeyViolation",
     "create_missing_tables",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.columns import epoch_to_local, nan_to_null, ntz_literal
 from airshed.functions.payloads import parse_body, rejection_reason
-from airshed.operators.ordering import first_by, last_by
+from airshed.operators.ordering import last_by
 from airshed.operators.partitioning import spread_small_scan
 from airshed.schemas import AIR_POLLUTION, AQI, PAYLOAD_READING, POLLUTANTS
 
@@ -248,7 +248,8 @@ __all__ = [
     "late_arrivals",
     "key_violations",
     "repair_nan",
-    "first_by",
+    "quarantine_summary",
+    "landing_reconciliation",
 ]
 
 
