@@ -121,8 +121,9 @@ def reading_corrections(spark, data_dir):
 
 
 def latest_reading_per_province(spark, data_dir):
-    staged = readings.staged_readings(readings.stage_payloads(_responses(spark, data_dir)))
-    return readings.latest_reading_per_province(staged)
+    """Each province's latest reading hour; landed copies collapse in the last-by, so no de-duplication pass."""
+    staged = readings.stage_payloads(_responses(spark, data_dir))
+    return readings.latest_reading_per_province(staged.filter("reason is null"))
 
 
 def late_arrivals(spark, data_dir):
