@@ -103,9 +103,20 @@ def _responses(spark, data_dir):
 
 
 def normalize_readings(spark, data_dir, load_time: _dt.datetime | None = None):
-    """Landed payloads flattened to reading rows (created_at = the run's load time)."""
+    """Landed payloads flattened to reading rows (created_at = the run's load time).
+
+    The payloads are parsed once into a staging folder, which also fills the
+    quarantine with every payload that cannot be loaded and its reason.
+    """
     responses = _responses(spark, data_dir)
-    return readings.normalize_readings(responses, load_time or loads.default_load_time(responses))
+    wh = Warehouse(spark, new_run_dir(spark, "normalize"))
+    staged = loads.stage_landed_payloads(wh, responses)
+    load_time = load_time or loads.default_load_time(responses)
+    return (
+        readings.staged_readings(staged)
+        .withColumn("created_at", ntz_literal(load_time))
+        .select(*readings.FACT_COLUMNS)
+    )
 
 
 def validate_payloads(spark, data_dir):
@@ -121,9 +132,12 @@ def reading_corrections(spark, data_dir):
 
 
 def latest_reading_per_province(spark, data_dir):
-    """Each province's latest reading hour; landed copies collapse in the last-by, so no de-duplication pass."""
-    staged = readings.stage_payloads(_responses(spark, data_dir))
-    return readings.latest_reading_per_province(staged.filter("reason is null"))
+    """Each province's latest reading, kept by a checkpointed stream over the landed payloads."""
+    from airshed.streaming import ingest
+
+    wh = Warehouse(spark, new_run_dir(spark, "latest"))
+    ingest.latest_reading_stream(wh, _landing(data_dir), f"{wh.root}/_checkpoints/latest").awaitTermination()
+    return ingest.read_latest_readings(wh)
 
 
 def late_arrivals(spark, data_dir):
@@ -203,7 +217,11 @@ def province_centroids(spark, data_dir):
 
 
 def population_table(spark, data_dir):
-    return dimensions.population_table(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
+    """Yearly census totals by province id; rows whose name finds no id are also written to a report table."""
+    built = dimensions.population_table(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
+    report = Warehouse(spark, new_run_dir(spark, "population")).path(loads.UNMATCHED_POPULATION)
+    built.filter("province_id is null").write.mode("overwrite").parquet(report)
+    return built
 
 
 def unpivot_census_years(spark, data_dir):

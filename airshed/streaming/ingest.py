@@ -141,9 +141,10 @@ def merge_latest_readings(wh: Warehouse, batch: DataFrame) -> None:
     """Fold one micro-batch into the one-row-per-province table of latest readings.
 
     The table holds one row per province, so the merge reads and rewrites a
-    small table; ties on the hour go to the last landed reading.
+    small table; ties on the hour go to the last landed reading.  Landed
+    copies collapse in the last-by, so no de-duplication pass is needed.
     """
-    staged = readings.staged_readings(readings.stage_payloads(batch))
+    staged = readings.stage_payloads(batch).filter(F.col("reason").isNull())
     cols = ["province_id", "date_time", AQI, "pm2_5", "pm10", "fetched_at", "response_id", "pos"]
     candidates = staged.select(*cols)
     path = wh.path(LATEST_READING)
