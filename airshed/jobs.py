@@ -105,18 +105,13 @@ def _responses(spark, data_dir):
 def normalize_readings(spark, data_dir, load_time: _dt.datetime | None = None):
     """Landed payloads flattened to reading rows (created_at = the run's load time).
 
-    The payloads are parsed once into a staging folder, which also fills the
-    quarantine with every payload that cannot be loaded and its reason.
+    Every payload that cannot be loaded goes to the quarantine with its
+    reason first; that pass keeps only rejected rows, so it writes little.
     """
     responses = _responses(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "normalize"))
-    staged = loads.stage_landed_payloads(wh, responses)
-    load_time = load_time or loads.default_load_time(responses)
-    return (
-        readings.staged_readings(staged)
-        .withColumn("created_at", ntz_literal(load_time))
-        .select(*readings.FACT_COLUMNS)
-    )
+    loads.write_quarantine(wh, readings.validate_payloads(responses))
+    return readings.normalize_readings(responses, load_time or loads.default_load_time(responses))
 
 
 def validate_payloads(spark, data_dir):

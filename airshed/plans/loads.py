@@ -89,16 +89,24 @@ def stage_landed_payloads(wh: Warehouse, responses: DataFrame) -> DataFrame:
     path = _staging(wh, "payloads")
     readings.stage_payloads(responses).write.mode("overwrite").parquet(path)
     staged = wh.spark.read.parquet(path)
-    load_id = path.rsplit("-", 1)[-1]
+    write_quarantine(wh, readings.quarantine_from_staged(staged), path.rsplit("-", 1)[-1])
+    return staged
+
+
+def write_quarantine(wh: Warehouse, rejects: DataFrame, load_id: str | None = None) -> None:
+    """Store one load's rejected payloads (``response_id``, ..., ``reason``) in the quarantine.
+
+    The quarantine is partitioned by ``load_id`` and a load replaces only its
+    own partition, so rerunning a load does not add copies.
+    """
+    load_id = load_id or uuid.uuid4().hex[:12]
     (
-        readings.quarantine_from_staged(staged)
-        .withColumn("load_id", F.lit(load_id))
+        rejects.withColumn("load_id", F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_id")
         .parquet(wh.path(QUARANTINE))
     )
-    return staged
 
 
 def upsert_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime | None = None) -> list[int]:
