@@ -212,7 +212,7 @@ def overwrite_dimension(wh: Warehouse, gazetteer: DataFrame) -> DataFrame:
 def register_tables(wh: Warehouse, database: str) -> None:
     """Register the stored tables as catalog tables in ``database``."""
     spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog/{database}.db'")
     for name in DECLARED:
         if not wh.exists(name):
             continue
