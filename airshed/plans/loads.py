@@ -9,6 +9,7 @@ long lineage, and a lost executor only costs the tasks of the current step.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,25 +224,25 @@ def register_tables(wh: Warehouse, database: str) -> None:
             spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
 
 
+def qualify_tables(sql: str, database: str, tables=("air_pollution", "province", "population")) -> str:
+    """The statement with its stored tables named in ``database``, so session views cannot shadow them."""
+    pattern = r"\b(" + "|".join(tables) + r")\b"
+    return re.sub(pattern, lambda m: f"`{database}`.`{m.group(1)}`", sql)
+
+
 def publish_views(spark: SparkSession, database: str, replace: bool = False) -> DataFrame:
     """Create the five report views in ``database``, leaving existing views alone.
 
     Returns one row per view with ``created`` true when this call made it.
     """
-    existing = {r.tableName for r in spark.sql(f"SHOW VIEWS IN `{database}`").collect()}
     made = []
-    current = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        for name, sql in REPORT_VIEWS.items():
-            if name in existing and not replace:
-                made.append((name, False))
-                continue
-            verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-            spark.sql(f"{verb} `{database}`.`{name}` AS {sql}")
-            made.append((name, True))
-    finally:
-        spark.catalog.setCurrentDatabase(current)
+    for name, sql in REPORT_VIEWS.items():
+        if not replace and spark.catalog.tableExists(name, database):
+            made.append((name, False))
+            continue
+        verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+        spark.sql(f"{verb} `{database}`.`{name}` AS {qualify_tables(sql, database)}")
+        made.append((name, True))
     return spark.createDataFrame(made, "view_name string, created boolean")
 
 

@@ -110,3 +110,22 @@ def test_view_sql_equals_dataframe_in_spark(spark, tables):
         by_sql = spark.sql(sql)
         assert by_sql.columns == frames[name].columns, name
         assert sorted(map(repr, by_sql.collect())) == sorted(map(repr, frames[name].collect())), name
+
+
+def test_published_views_read_the_stored_tables(spark, tables, warehouse):
+    from airshed.plans import loads
+
+    readings, province, population = tables
+    loads.import_tables(warehouse, {"air_pollution": readings, "province": province, "population": population})
+    db = "views_" + warehouse.root.rsplit("-", 1)[-1]
+    loads.register_tables(warehouse, db)
+    # session views with the same names must not be picked up by the stored views
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("province")
+    first = loads.publish_views(spark, db).collect()
+    assert all(r.created for r in first) and len(first) == 5
+    again = loads.publish_views(spark, db).collect()
+    assert not any(r.created for r in again)
+    got = spark.table(f"{db}.monthly_avg_pollutants_by_province").collect()
+    want = reports.monthly_avg_pollutants_by_province(reports.monthly_province_rollup(readings), province).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+    spark.catalog.dropTempView("province")
