@@ -120,3 +120,32 @@ def test_centroid_location_option(gazetteer):
     got = {r.province_name: (r.province_id, r.lat, r.long)
            for r in dimensions.province_dimension(gazetteer, location="centroid").collect()}
     assert got["Beta"] == (1, 13.0, 101.0)
+
+
+def test_seventy_seven_provinces(spark):
+    # a made-up gazetteer: 77 provinces, several sub-districts each, some padded names and blank lines
+    lines = []
+    n = 0
+    for p in range(77):
+        for t in range(1 + p % 4):
+            n += 1
+            name = f"Province {p:02d}" + (" " if t == 1 else "")
+            lines.append((n, f"T{n}", f"D{p}", name, str(5 + p / 10), str(97 + t / 10), None))
+        n += 1
+        lines.append((n, None, None, None, None, None, None))
+    gaz = spark.createDataFrame(lines, "line_no bigint, tambon_e string, amphoe_e string, changwat_e string, "
+                                       "lat string, long string, geo_code string")
+    prov = dimensions.province_dimension(gaz)
+    assert prov.columns == ["province_id", "province_name", "lat", "long"]
+    assert prov.count() == 77
+    years = ", ".join(f"y{y} double" for y in range(2012, 2023))
+    census = spark.createDataFrame(
+        [(i, "Central", f"Province {i:02d} Province", "Total", *[float(1000 + i + y) for y in range(11)]) for i in range(77)],
+        f"row_no bigint, region string, province string, age_group string, {years}",
+    )
+    pop = dimensions.population_table(census, prov)
+    assert set(pop.columns) == {"province_id", "num_population", "year"}
+    assert pop.count() == 77 * 11
+    assert pop.filter("num_population < 0 or num_population is null").count() == 0
+    known = {r.province_id for r in prov.collect()}
+    assert {r.province_id for r in pop.collect()} <= known
