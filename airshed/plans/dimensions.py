@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import MISSING_TOKENS, null_tokens, strip_ws
+from airshed.operators.numbering import number_by
 from airshed.operators.ordering import first_by
 
 GAZETTEER_TEXT = ("tambon_e", "amphoe_e", "changwat_e", "lat", "long")
@@ -54,7 +55,7 @@ def province_dimension(gazetteer: DataFrame, location: str = "first") -> DataFra
     name's lines that have both coordinates.  The first line per name is found
     with a partially aggregated ``min_by``, so a province with very many lines
     costs one record per task.  Ids are then numbered over the per-province
-    rows, which hold one row per province.
+    rows in line-number ranges, never in a single partition.
     """
     if location not in ("first", "centroid"):
         raise ValueError(f"location must be 'first' or 'centroid', not {location!r}")
@@ -66,7 +67,7 @@ def province_dimension(gazetteer: DataFrame, location: str = "first") -> DataFra
     if location == "centroid":
         centre = province_centroids(gazetteer).select("province_name", "lat", "long")
         firsts = firsts.drop("lat", "long").join(centre, "province_name", "inner")
-    numbered = firsts.withColumn("province_id", F.row_number().over(Window.orderBy("line_no")).cast("bigint"))
+    numbered = number_by(firsts, "line_no", "province_id")
     return numbered.select("province_id", "province_name", "lat", "long")
 
 

@@ -149,3 +149,11 @@ def test_seventy_seven_provinces(spark):
     assert pop.filter("num_population < 0 or num_population is null").count() == 0
     known = {r.province_id for r in prov.collect()}
     assert {r.province_id for r in pop.collect()} <= known
+
+
+def test_numbering_matches_a_plain_rank(spark):
+    from airshed.operators.numbering import number_by
+
+    df = spark.createDataFrame([(k * k % 1009, f"r{k}") for k in range(1, 400)], "o long, v string").dropDuplicates(["o"])
+    got = sorted((r.o, r.n) for r in number_by(df, "o", "n", buckets=7).collect())
+    assert [n for _, n in got] == list(range(1, len(got) + 1))
