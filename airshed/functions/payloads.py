@@ -11,12 +11,11 @@ a number or null.  Unknown fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.columns import epoch_to_ntz, ntz_literal
-from airshed.schemas import AQI, PAYLOAD_READING, POLLUTANTS
+from airshed.schemas import PAYLOAD_READING
 
 _CORRUPT = "_corrupt_body"
 
@@ -72,33 +71,3 @@ def rejection_reason(parsed: str | Column = "parsed", body: str = "body", status
         .when(lst.isNull(), F.lit(NO_LIST))
         .when(F.exists(lst, lambda e: e.isNull()), F.lit(BAD_VALUE))
     )
-
-
-def with_payload_checks(responses: DataFrame) -> DataFrame:
-    """Adds ``parsed`` (typed body) and ``reason`` (null when loadable)."""
-    return responses.withColumn("parsed", parse_body("body")).withColumn(
-        "reason", rejection_reason("parsed")
-    )
-
-
-def explode_readings(checked: DataFrame, created_at, keep=("response_id", "fetched_at")) -> DataFrame:
-    """One row per list element with a non-null ``dt`` of each loadable payload.
-
-    ``checked`` comes from :func:`with_payload_checks`.  The result has the
-    stored fact columns plus ``keep`` and ``pos`` (position in the list), which
-    together give the landing order of a reading.
-    """
-    ok = checked.filter(F.col("reason").isNull())
-    elems = ok.select(
-        "province_id", *keep, F.posexplode("parsed.list").alias("pos", "r")
-    ).filter(F.col("r.dt").isNotNull())
-    created = ntz_literal(created_at) if created_at is not None else F.lit(None).cast("timestamp_ntz")
-    return elems.select(
-        F.col("province_id").cast("bigint").alias("province_id"),
-        F.col("r.main.aqi").cast("int").alias(AQI),
-        *[F.col(f"r.components.{p}").cast("double").alias(p) for p in POLLUTANTS],
-        epoch_to_ntz(F.col("r.dt")).alias("date_time"),
-        created.alias("created_at"),
-        *keep,
-        "pos",
-    )

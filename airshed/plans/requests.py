@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.columns import ntz_literal
+from airshed.functions.columns import ntz_literal, ntz_to_epoch
 
 # Provinces fetched by default and the default date range of a run.
 DEFAULT_PROVINCE_IDS = (1, 2, 3, 4, 5)
@@ -18,9 +18,8 @@ HISTORY, CURRENT = "history", "current"
 
 
 def _midnight_epoch(d: _dt.date, zone: str) -> F.Column:
-    local = ntz_literal(_dt.datetime(d.year, d.month, d.day))
-    utc = local if zone == "UTC" else F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), utc)
+    """Epoch seconds of local midnight of ``d`` in ``zone``."""
+    return ntz_to_epoch(ntz_literal(_dt.datetime(d.year, d.month, d.day)), zone)
 
 
 def request_windows(
