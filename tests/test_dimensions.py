@@ -104,7 +104,7 @@ def test_subtotal_label_equal_to_region_is_dropped(spark, province):
     assert got == [(1, 2022, 2.0)]
 
 
-def test_reference_invariants_on_sample(spark, sample_dir):
+def test_dimension_invariants_on_sample(spark, sample_dir):
     from airshed import jobs
 
     prov = jobs.province_dimension(spark, sample_dir)

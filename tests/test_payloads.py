@@ -21,6 +21,7 @@ def _responses(spark, rows):
     return spark.createDataFrame(full, API_RESPONSES)
 
 
+# Made-up payload bodies for the test, one per rejection rule plus loadable ones.
 BODIES = [
     (1, 1, 200, '{"list":[{"dt":1675191600,"main":{"aqi":2},"components":{"co":3}}]}', None),
     (2, 1, 200, '{"list":[{"main":{"aqi":2}}]}', None),
