@@ -237,7 +237,7 @@ def publish_views(spark: SparkSession, database: str, replace: bool = False) ->
     """
     made = []
     for name, sql in REPORT_VIEWS.items():
-        if not replace and spark.catalog.tableExists(name, database):
+        if not replace and spark.catalog.tableExists(f"`{database}`.`{name}`"):
             made.append((name, False))
             continue
         verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
