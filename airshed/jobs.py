@@ -71,28 +71,34 @@ def monthly_province_rollup(spark, data_dir):
 
 
 def best_worst_month_by_province(spark, data_dir):
+    """Calendar month (all years pooled) with the lowest and the highest mean index, per province."""
     return reports.best_worst_month_by_province(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"))
 
 
 def regulation_priority(spark, data_dir):
+    """Each month's provinces with the worst mean index, dense-ranked, top five ranks with ties."""
     return reports.regulation_priority(_rollup(spark, data_dir), _t(spark, data_dir, "province"))
 
 
 def exposure_asof_census(spark, data_dir):
+    """Monthly mean pollutants per head of the latest census count not after the reading year."""
     return reports.exposure_asof_census(_rollup(spark, data_dir), _t(spark, data_dir, "population"))
 
 
 def population_weighted_exposure(spark, data_dir):
+    """National monthly pollutant means, province means weighted by latest census population."""
     stats = reports.monthly_stats(_t(spark, data_dir, "air_pollution"))
     return reports.population_weighted_exposure(stats, _t(spark, data_dir, "population"))
 
 
 def national_monthly_summary(spark, data_dir):
+    """Per month: provinces reporting, readings, overall mean index and the worst province."""
     stats = reports.monthly_stats(_t(spark, data_dir, "air_pollution"))
     return reports.national_monthly_summary(stats, _t(spark, data_dir, "province"))
 
 
 def year_over_year_monthly(spark, data_dir):
+    """Monthly mean index and pm2_5 beside the same month a year earlier."""
     return reports.year_over_year_monthly(_rollup(spark, data_dir))
 
 
@@ -115,14 +121,17 @@ def normalize_readings(spark, data_dir, load_time: _dt.datetime | None = None):
 
 
 def validate_payloads(spark, data_dir):
+    """The quarantine: each landed payload that cannot be loaded, with the reason."""
     return readings.validate_payloads(_responses(spark, data_dir))
 
 
 def dedupe_landed_payloads(spark, data_dir):
+    """Landed payloads with copies of one response removed."""
     return readings.dedupe_landed_payloads(_responses(spark, data_dir))
 
 
 def reading_corrections(spark, data_dir):
+    """Hours whose landed readings disagree, with the first and last landed pm2_5."""
     return readings.reading_corrections(_responses(spark, data_dir))
 
 
@@ -136,10 +145,12 @@ def latest_reading_per_province(spark, data_dir):
 
 
 def late_arrivals(spark, data_dir):
+    """How late readings land after their hour, per province and month."""
     return readings.late_arrivals(_responses(spark, data_dir))
 
 
 def key_violations(spark, data_dir):
+    """Reading keys that would repeat on a plain append of the landed readings."""
     return readings.key_violations(_t(spark, data_dir, "air_pollution"), _responses(spark, data_dir))
 
 
@@ -163,28 +174,33 @@ def append_readings(spark, data_dir, load_time: _dt.datetime | None = None):
 
 
 def partition_facts_by_month(spark, data_dir):
+    """The stored readings rewritten partitioned by month; rows per month."""
     wh = Warehouse(spark, new_run_dir(spark, "facts"))
     return loads.partition_facts_by_month(wh, _t(spark, data_dir, "air_pollution"))
 
 
 def repair_nan_measures(spark, data_dir):
+    """Stored readings with NaN pollutants turned into nulls, rewriting only affected months."""
     wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
     loads.repair_nan_measures(wh)
     return wh.read("air_pollution")
 
 
 def upsert_population(spark, data_dir):
+    """Stored population after upserting the census totals."""
     wh = new_warehouse(spark, data_dir, tables=("province", "population"))
     loads.upsert_population(wh, _t(spark, data_dir, "census_sheet"))
     return wh.read("population")
 
 
 def seed_dimensions(spark, data_dir):
+    """Seeds province and population from raw files when their tables are empty; what was seeded."""
     wh = new_warehouse(spark, data_dir, tables=("province", "population"))
     return loads.seed_dimensions(wh, _t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "census_sheet"))
 
 
 def overwrite_dimension(spark, data_dir):
+    """The province table dropped and rebuilt from the gazetteer."""
     wh = new_warehouse(spark, data_dir, tables=("province",))
     return loads.overwrite_dimension(wh, _t(spark, data_dir, "gazetteer"))
 
@@ -200,14 +216,17 @@ def publish_views(spark, data_dir):
 # Dimensions ----------------------------------------------------------------
 
 def province_dimension(spark, data_dir):
+    """One row per province name with an id in order of first appearance and the first line's point."""
     return dimensions.province_dimension(_t(spark, data_dir, "gazetteer"))
 
 
 def gazetteer_scan(spark, data_dir):
+    """Gazetteer lines with missing-value tokens as null and coordinates as numbers."""
     return dimensions.gazetteer_scan(_t(spark, data_dir, "gazetteer"))
 
 
 def province_centroids(spark, data_dir):
+    """Mean point of each province's sub-district coordinates."""
     return dimensions.province_centroids(_t(spark, data_dir, "gazetteer"))
 
 
@@ -220,98 +239,121 @@ def population_table(spark, data_dir):
 
 
 def unpivot_census_years(spark, data_dir):
+    """Every census row reshaped to one row per year column, null cells kept."""
     return dimensions.unpivot_census_years(_t(spark, data_dir, "census_sheet"))
 
 
 def distinct_region_labels(spark, data_dir):
+    """Distinct region labels of the census sheet, null included."""
     return dimensions.distinct_region_labels(_t(spark, data_dir, "census_sheet"))
 
 
 def unmatched_census_names(spark, data_dir):
+    """Cleaned census province names that match no province."""
     return dimensions.unmatched_census_names(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
 
 
 def population_by_age_group(spark, data_dir):
+    """Census population per province, age group and year, subtotals removed."""
     return dimensions.population_by_age_group(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
 
 
 def province_dimension_diff(spark, data_dir):
+    """Stored provinces against a fresh gazetteer build: new, missing and moved."""
     return dimensions.province_dimension_diff(_t(spark, data_dir, "gazetteer"), _t(spark, data_dir, "province"))
 
 
 def province_key_integrity(spark, data_dir):
+    """Stored province rows with repeated ids, points or names, or no name."""
     return dimensions.province_key_integrity(_t(spark, data_dir, "province"))
 
 
 def population_checks(spark, data_dir):
+    """Stored population rows with a null or negative count or an unknown province."""
     return dimensions.population_checks(_t(spark, data_dir, "population"), _t(spark, data_dir, "province"))
 
 
 def population_growth(spark, data_dir):
+    """Year-over-year change of each province's stored population."""
     return dimensions.population_growth(_t(spark, data_dir, "population"))
 
 
 # Monitoring ----------------------------------------------------------------
 
 def table_counts(spark, data_dir):
+    """Row counts of the stored tables."""
     return quality.table_counts({name: _t(spark, data_dir, name) for name in STORED})
 
 
 def ingest_freshness(spark, data_dir):
+    """Latest reading hour and load time per province, provinces without readings included."""
     return quality.ingest_freshness(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"))
 
 
 def unknown_province_readings(spark, data_dir):
+    """Stored readings whose province has no province row, per province id."""
     return quality.unknown_province_readings(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"))
 
 
 def daily_avg_by_province(spark, data_dir):
+    """Daily mean index and pollutants per province."""
     return quality.daily_avg_by_province(_t(spark, data_dir, "air_pollution"))
 
 
 def aqi_level_hours(spark, data_dir):
+    """Hours at each index level per province and month."""
     return quality.aqi_level_hours(_t(spark, data_dir, "air_pollution"))
 
 
 def pm25_exceedance_hours(spark, data_dir):
+    """Hours per province and month with pm2_5 above 37.5."""
     return quality.pm25_exceedance_hours(_t(spark, data_dir, "air_pollution"))
 
 
 def rolling_24h_pm25(spark, data_dir):
+    """Trailing 24-hour mean pm2_5 at every stored reading."""
     return quality.rolling_24h_pm25(_t(spark, data_dir, "air_pollution"))
 
 
 def spike_readings(spark, data_dir):
+    """Readings whose pm2_5 lies more than four standard deviations above their province-month mean."""
     return quality.spike_readings(_t(spark, data_dir, "air_pollution"))
 
 
 def pm25_percentiles_monthly(spark, data_dir):
+    """Approximate median, 95th and 99th percentile of pm2_5 per province and month."""
     return quality.pm25_percentiles_monthly(_t(spark, data_dir, "air_pollution"))
 
 
 def hourly_coverage(spark, data_dir):
+    """Share of hours with a stored reading per province and month of the configured span."""
     return quality.hourly_coverage(_t(spark, data_dir, "air_pollution"))
 
 
 def reading_gaps(spark, data_dir):
+    """Runs of 24 or more missing hours between a province's readings."""
     return quality.reading_gaps(_t(spark, data_dir, "air_pollution"))
 
 
 def request_windows(spark, data_dir, today: _dt.date | None = None):
+    """API requests (point and epoch bounds) for the configured provinces and date range."""
     return requests.request_windows(_t(spark, data_dir, "province"), today=today)
 
 
 def refetch_plan(spark, data_dir):
+    """Day windows of configured provinces with too few stored hours, as history requests."""
     return requests.refetch_plan(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"))
 
 
 # Run ledger ----------------------------------------------------------------
 
 def next_run_id(spark, data_dir, extra_names=()):
+    """Next run number of every pipeline in the run ledger."""
     return ledger.next_run_id(_t(spark, data_dir, "run_logs"), extra_names)
 
 
 def run_outcomes(spark, data_dir):
+    """Outcome of every recorded run: success, fail or unfinished."""
     return ledger.run_outcomes(_t(spark, data_dir, "run_logs"))
 
 
