@@ -27,7 +27,7 @@ from airshed.operators.upsert import (
     upsert_facts,
     write_partitioned_facts,
 )
-from airshed.plans import dimensions, readings
+from airshed.plans import dimensions, readings, reports
 from airshed.plans.reports import REPORT_VIEWS
 from airshed.schemas import DAILY, DECLARED, POLLUTANTS, POPULATION, POPULATION_KEY, PROVINCE
 from airshed.sources.tables import Warehouse, conform
@@ -210,6 +210,35 @@ def overwrite_dimension(wh: Warehouse, gazetteer: DataFrame) -> DataFrame:
     return wh.read("province")
 
 
+ROLLUP = "monthly_province_rollup"
+
+
+def refresh_rollup(wh: Warehouse, months: list[int] | None = None) -> None:
+    """Recompute the shared monthly rollup for ``months`` (all when None) from the stored readings.
+
+    The rollup is partitioned by month and only the given months are
+    replaced, so a refresh after a load costs the months the load touched.
+    """
+    facts = wh.read_partitioned(FACTS)
+    if months is not None:
+        if not months:
+            return
+        facts = facts.filter(F.col("ym").isin(list(months)))
+    rollup = reports.monthly_province_rollup(conform(facts, DECLARED[FACTS][0])).withColumn(
+        "ym", (F.col("year") * 100 + F.col("month")).cast("int")
+    )
+    (
+        rollup.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ym")
+        .parquet(wh.path(ROLLUP))
+    )
+
+
+def read_rollup(wh: Warehouse) -> DataFrame:
+    return wh.spark.read.parquet(wh.path(ROLLUP)).drop("ym")
+
+
 def register_tables(wh: Warehouse, database: str) -> None:
     """Register the stored tables as catalog tables in ``database``."""
     spark = wh.spark

@@ -1,7 +1,8 @@
 """One scheduled warehouse run, recorded in the run ledger.
 
 A run opens a ledger entry, creates missing tables, seeds empty dimensions,
-loads landed payloads into the readings, publishes the report views and
+loads landed payloads into the readings, refreshes the shared monthly rollup
+for the months it touched, publishes the report views and
 closes the entry with ``success``, or with ``fail`` and the error text, in
 which case the error is raised again.
 """
@@ -98,6 +99,7 @@ def full_elt_run(
             requests.request_windows(wh.read("province"), province_ids, start_date, end_date)
             landed = landed.filter(F.col("province_id").isin(list(province_ids)))
         months = loads.upsert_readings(wh, landed, load_time)
+        loads.refresh_rollup(wh, None if not wh.exists(loads.ROLLUP) else months)
         database = database or f"airshed_{uuid.uuid4().hex[:12]}"
         loads.register_tables(wh, database)
         loads.publish_views(spark, database)

@@ -129,3 +129,16 @@ def test_published_views_read_the_stored_tables(spark, tables, warehouse):
     want = reports.monthly_avg_pollutants_by_province(reports.monthly_province_rollup(readings), province).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, want))
     spark.catalog.dropTempView("province")
+
+
+def test_rollup_refresh_replaces_only_touched_months(spark, tables, warehouse):
+    from airshed.plans import loads
+
+    readings, _, _ = tables
+    loads.import_tables(warehouse, {"air_pollution": readings})
+    loads.refresh_rollup(warehouse)
+    full = sorted(map(repr, loads.read_rollup(warehouse).select(*reports.monthly_province_rollup(readings).columns).collect()))
+    assert full == sorted(map(repr, reports.monthly_province_rollup(readings).collect()))
+    loads.refresh_rollup(warehouse, [202301])
+    again = sorted(map(repr, loads.read_rollup(warehouse).select(*reports.monthly_province_rollup(readings).columns).collect()))
+    assert again == full
