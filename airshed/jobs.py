@@ -455,3 +455,8 @@ def quarantine_summary(spark, data_dir):
 def landing_reconciliation(spark, data_dir):
     """Hours stored against hours landed, per province and month."""
     return readings.landing_reconciliation(_t(spark, data_dir, "air_pollution"), _responses(spark, data_dir))
+
+
+def payload_body_sizes(spark, data_dir):
+    """Body sizes and readings per payload by endpoint and landing month."""
+    return readings.payload_body_sizes(_responses(spark, data_dir))

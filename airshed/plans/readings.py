@@ -415,3 +415,38 @@ select province_id, cast(extract(year from date_time) as int) as year, cast(extr
        count(case when stored and not landed then 1 end) as stored_not_landed
 from b group by 1, 2, 3
 """
+
+
+def payload_body_sizes(responses: DataFrame) -> DataFrame:
+    """Per endpoint and landing month: payloads, body sizes and readings per loadable body.
+
+    Sizes are measured before the copy de-duplication, which then shuffles
+    only a few numbers per payload, never the bodies.
+    """
+    checked = _checked(responses, ("endpoint",)).select(
+        "response_id",
+        "endpoint",
+        "fetched_at",
+        F.length("body").alias("chars"),
+        F.when(F.col("reason").isNull(), F.size("parsed.list")).alias("list_size"),
+    )
+    one = checked.dropDuplicates(["response_id"])
+    return one.groupBy(
+        "endpoint", F.year("fetched_at").cast("int").alias("year"), F.month("fetched_at").cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.avg("chars").alias("avg_body_chars"),
+        F.max("chars").cast("bigint").alias("max_body_chars"),
+        F.avg("list_size").alias("avg_list_size"),
+        F.max("list_size").cast("bigint").alias("max_list_size"),
+    )
+
+
+PAYLOAD_BODY_SIZES_SQL = f"""
+select endpoint, cast(extract(year from fetched_at) as int) as year, cast(extract(month from fetched_at) as int) as month,
+       count(*) as payloads, avg(length(body)) as avg_body_chars, cast(max(length(body)) as bigint) as max_body_chars,
+       avg(case when reason is null then json_array_length(body, '$.list') end) as avg_list_size,
+       cast(max(case when reason is null then json_array_length(body, '$.list') end) as bigint) as max_list_size
+from ({_CHECKED_PAYLOADS}) c
+group by 1, 2, 3
+"""

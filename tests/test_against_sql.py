@@ -74,6 +74,7 @@ CASES = {
     "full_elt_run": pipeline.FULL_ELT_RUN_SQL,
     "quarantine_summary": readings.QUARANTINE_SUMMARY_SQL,
     "landing_reconciliation": readings.LANDING_RECONCILIATION_SQL,
+    "payload_body_sizes": readings.PAYLOAD_BODY_SIZES_SQL,
 }
 
 
