@@ -59,3 +59,14 @@ def test_requests_and_coverage_do_not_depend_on_session_zone(spark, sample_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert out[0] == out[1]
+
+
+def test_trailing_window_scans_the_readings_once(spark, sample_dir):
+    plan = _plan(jobs.rolling_24h_pm25(spark, sample_dir))
+    assert plan.count("FileScan parquet") == 1, plan
+
+
+def test_payload_filters_stay_above_the_parse(spark, sample_dir):
+    plan = _plan(jobs.validate_payloads(spark, sample_dir))
+    filters = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter")]
+    assert not any("from_json" in line for line in filters), filters
