@@ -67,6 +67,7 @@ def test_trailing_window_scans_the_readings_once(spark, sample_dir):
 
 
 def test_payload_filters_stay_above_the_parse(spark, sample_dir):
-    plan = _plan(jobs.validate_payloads(spark, sample_dir))
-    filters = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter")]
-    assert not any("from_json" in line for line in filters), filters
+    for name in ("validate_payloads", "normalize_readings", "reading_corrections", "late_arrivals", "key_violations"):
+        plan = _plan(getattr(jobs, name)(spark, sample_dir))
+        filters = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter")]
+        assert not any("from_json" in line for line in filters), (name, filters)
