@@ -460,3 +460,8 @@ def landing_reconciliation(spark, data_dir):
 def payload_body_sizes(spark, data_dir):
     """Body sizes and readings per payload by endpoint and landing month."""
     return readings.payload_body_sizes(_responses(spark, data_dir))
+
+
+def daily_exposure_by_population(spark, data_dir):
+    """Daily mean pollutants per head of the latest census population."""
+    return reports.daily_exposure_by_population(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "population"))

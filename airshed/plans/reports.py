@@ -529,3 +529,44 @@ select c.province_id, c.year, c.month, c.a as avg_air_quality_index, c.pm as avg
        p.a as prev_year_avg_air_quality_index, p.pm as prev_year_avg_pm2_5
 from m c left join m p on p.province_id = c.province_id and p.year = c.year - 1 and p.month = c.month
 """
+
+
+def daily_exposure_by_population(air_pollution: DataFrame, population: DataFrame) -> DataFrame:
+    """Daily mean of each pollutant per head of the latest census population, per province.
+
+    Like the monthly exposure report at daily grain: provinces without a row
+    in the table-wide latest census year are left out; a null or zero
+    population gives null ratios.
+    """
+    latest = latest_census(population).select("province_id", F.col("num_population").alias("total_population"))
+    daily = air_pollution.groupBy("province_id", F.to_date("date_time").alias("day")).agg(
+        *[F.avg(nan_to_null(p)).alias(f"m_{p}") for p in POLLUTANTS]
+    )
+    return daily.join(latest, "province_id", "inner").select(
+        "province_id",
+        "total_population",
+        "day",
+        *[F.try_divide(F.col(f"m_{p}"), F.col("total_population")).alias(f"avg_{p}") for p in POLLUTANTS],
+    )
+
+
+DAILY_EXPOSURE_BY_POPULATION_SQL = f"""
+select r.province_id, pop.num_population as total_population, cast(r.date_time as date) as day,
+       avg(r.co) / nullif(pop.num_population, 0) as avg_co,
+       avg(r.no) / nullif(pop.num_population, 0) as avg_no,
+       avg(r.no2) / nullif(pop.num_population, 0) as avg_no2,
+       avg(r.o3) / nullif(pop.num_population, 0) as avg_o3,
+       avg(r.so2) / nullif(pop.num_population, 0) as avg_so2,
+       avg(r.pm2_5) / nullif(pop.num_population, 0) as avg_pm2_5,
+       avg(r.nh3) / nullif(pop.num_population, 0) as avg_nh3,
+       avg(r.pm10) / nullif(pop.num_population, 0) as avg_pm10
+from (select province_id, date_time,
+             case when isnan(co) then null else co end as co, case when isnan(no) then null else no end as no,
+             case when isnan(no2) then null else no2 end as no2, case when isnan(o3) then null else o3 end as o3,
+             case when isnan(so2) then null else so2 end as so2, case when isnan(pm2_5) then null else pm2_5 end as pm2_5,
+             case when isnan(nh3) then null else nh3 end as nh3, case when isnan(pm10) then null else pm10 end as pm10
+      from air_pollution) r
+join population pop on r.province_id = pop.province_id
+where pop.year = (select max(year) from population)
+group by r.province_id, pop.num_population, cast(r.date_time as date)
+"""

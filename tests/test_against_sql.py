@@ -75,6 +75,7 @@ CASES = {
     "quarantine_summary": readings.QUARANTINE_SUMMARY_SQL,
     "landing_reconciliation": readings.LANDING_RECONCILIATION_SQL,
     "payload_body_sizes": readings.PAYLOAD_BODY_SIZES_SQL,
+    "daily_exposure_by_population": reports.DAILY_EXPOSURE_BY_POPULATION_SQL,
 }
 
 
