@@ -51,3 +51,20 @@ def test_config_is_stored_without_secrets():
     # made-up key value for the test
     text = ledger.redact_config({"api_key": "abc123", "nested": {"password": "x", "chunk_size": 1500}, "ids": [1, 2]})
     assert "abc123" not in text and "password" not in text and "1500" in text
+
+
+def test_failed_run_records_fail_and_raises(spark, warehouse):
+    from airshed.schemas import API_RESPONSES, GAZETTEER
+
+    # made-up landed payload whose province id is missing, so the load must refuse it
+    body = '{"list":[{"dt":1675191600,"main":{"aqi":2},"components":{"co":3}}]}'
+    landed = spark.createDataFrame([(1, None, 1.0, 1.0, "current", None, None, T, 200, body)], API_RESPONSES)
+    gazetteer = spark.createDataFrame([(1, "T1", "D1", "Alpha", "1.0", "2.0", None)], GAZETTEER)
+    census = spark.createDataFrame([(1, "North", "Alpha Province", "Total", 5.0)],
+                                   "row_no bigint, region string, province string, age_group string, y2022 double")
+    with pytest.raises(KeyViolation):
+        pipeline.full_elt_run(warehouse, gazetteer, census, landed, pipeline_name="nightly", province_ids=None)
+    rows = sorted((r.run_id, r.status) for r in warehouse.read("run_logs").filter("pipeline_name = 'nightly'").collect())
+    assert rows == [(1, "fail"), (1, "start")]
+    fail = warehouse.read("run_logs").filter("status = 'fail'").first()
+    assert "KeyViolation" in fail.logs and fail.config is not None
