@@ -465,3 +465,8 @@ def payload_body_sizes(spark, data_dir):
 def daily_exposure_by_population(spark, data_dir):
     """Daily mean pollutants per head of the latest census population."""
     return reports.daily_exposure_by_population(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "population"))
+
+
+def weekly_regulation_by_province(spark, data_dir):
+    """Weekly mean, highest and lowest index per province."""
+    return reports.weekly_regulation_by_province(_t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"))

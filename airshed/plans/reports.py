@@ -570,3 +570,23 @@ join population pop on r.province_id = pop.province_id
 where pop.year = (select max(year) from population)
 group by r.province_id, pop.num_population, cast(r.date_time as date)
 """
+
+
+def weekly_regulation_by_province(air_pollution: DataFrame, province: DataFrame) -> DataFrame:
+    """Weekly (Monday-start) mean, highest and lowest index per province; no threshold is applied."""
+    per = air_pollution.groupBy("province_id", F.to_date(F.date_trunc("WEEK", "date_time")).alias("week")).agg(
+        F.avg(AQI).alias(f"avg_{AQI}"), F.max(AQI).alias(f"highest_{AQI}"), F.min(AQI).alias(f"lowest_{AQI}")
+    )
+    return with_province_name(per, province).select(
+        "province_id", "province_name", "week", f"avg_{AQI}", f"highest_{AQI}", f"lowest_{AQI}"
+    )
+
+
+WEEKLY_REGULATION_BY_PROVINCE_SQL = """
+select r.province_id, p.province_name, cast(date_trunc('week', r.date_time) as date) as week,
+       avg(r.air_quality_index) as avg_air_quality_index,
+       max(r.air_quality_index) as highest_air_quality_index,
+       min(r.air_quality_index) as lowest_air_quality_index
+from air_pollution r left join province p on r.province_id = p.province_id
+group by r.province_id, p.province_name, cast(date_trunc('week', r.date_time) as date)
+"""

@@ -76,6 +76,7 @@ CASES = {
     "landing_reconciliation": readings.LANDING_RECONCILIATION_SQL,
     "payload_body_sizes": readings.PAYLOAD_BODY_SIZES_SQL,
     "daily_exposure_by_population": reports.DAILY_EXPOSURE_BY_POPULATION_SQL,
+    "weekly_regulation_by_province": reports.WEEKLY_REGULATION_BY_PROVINCE_SQL,
 }
 
 
