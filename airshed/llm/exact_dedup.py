@@ -135,15 +135,10 @@ def find_copies(
         .select(F.unhex(F.sha2("plain", 256)).alias("digest"), "keep_id", "group_size"),
         "copies",
     )
-    first_rows = (
-        prints.join(
-            groups.select("digest", "keep_id"),
-            (prints["digest"] == groups["digest"]) & prints["id"].eqNullSafe(groups["keep_id"]),
-        )
-        .groupBy(prints["digest"])
-        .agg(F.min(row).alias("keep_row"))
-    )
-    kept = groups.join(first_rows, "digest")
+    # Keyed by text and id together, so that a text with very many copies is spread out.
+    rows = prints.groupBy("digest", "id").agg(F.min(row).alias("keep_row")).alias("rows")
+    same = (F.col("rows.digest") == F.col("groups.digest")) & F.col("rows.id").eqNullSafe(F.col("keep_id"))
+    kept = groups.alias("groups").join(rows, same).select("groups.*", "keep_row")
     return prints.join(kept, "digest", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -97,7 +97,8 @@ def balance(
             tilt[source] = new
         if not moved:
             break
-    return tilt
+    # Sums of fractions depend on their order in the last digits; the result must not.
+    return {s: round(t, 9) for s, t in tilt.items()}
 
 
 def mix_sources(

@@ -6,11 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+AT_ONCE = 256
+
+
 def no_matches() -> Column:
     """The result of :func:`find_matches` over a text without matches."""
     return F.array().cast("array<struct<first:int,last:int,match:string,before:string>>")
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def find_matches(text: Column, pattern: str, context: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, in order, as an array of structs.
 
@@ -38,7 +46,19 @@ def find_matches(text: Column, pattern: str, context: int = 0) -> Column:
             F.struct(last.alias("at"), F.concat(state["found"], F.array(hit)).alias("found"))
         )
 
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    def add(state: Column, some: Column) -> Column:
+        more = F.aggregate(some, F.struct(state["at"].alias("at"), no_matches().alias("found")), step)
+        return _once(more, lambda m: F.struct(m["at"].alias("at"), F.concat(state["found"], m["found"]).alias("found")))
+
+    # Appending copies an array, so a text with very many matches is done some at a time.
+    def all_matches(pairs: Column) -> Column:
+        parts = F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(pairs) / AT_ONCE).cast("int")),
+            lambda i: F.slice(pairs, i * AT_ONCE + 1, F.lit(AT_ONCE)),
+        )
+        return F.aggregate(parts, start, add, lambda state: state["found"])
+
+    return _once(pairs, all_matches)
 
 
 def listing(spans: Column) -> Column:

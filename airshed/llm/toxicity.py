@@ -39,7 +39,8 @@ def _count_signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             signs = {s for w in set(WORD.findall(text.lower())) for s in signs_of(w)}
             counts[label].update(signs)
     signs = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"sign": signs, "other": [counts[0][s] for s in signs], "toxic": [counts[1][s] for s in signs]})
+    if signs:
+        yield pd.DataFrame({"sign": signs, "other": [counts[0][s] for s in signs], "toxic": [counts[1][s] for s in signs]})
 
 
 def telling_signs(texts: DataFrame, most: int = 2048, certainty: float = 3.0) -> list[str]:
