@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from airshed.llm.common import free_name, staged
 from airshed.llm.exact_dedup import find_copies
@@ -22,10 +23,24 @@ from airshed.llm.simhash import near_duplicates
 from airshed.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a row number that stays the same in every later job, and its name."""
-    row = free_name(docs, "row_number")
-    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
+def _with_key(docs: DataFrame) -> tuple[DataFrame, tuple[str, str]]:
+    """The documents with two hashes of their whole rows, and the hashes' names.
+
+    They tell rows apart in every later job without a copy of the texts.  Only
+    rows that are the same in all columns share them.
+    """
+    names = free_name(docs, "row_hash"), free_name(docs, "row_check")
+    columns = docs.columns
+    return docs.withColumns({names[0]: F.xxhash64(*columns), names[1]: F.hash(*columns)}), names
+
+
+def _take(docs: DataFrame, key: tuple[str, str], copies: DataFrame) -> DataFrame:
+    """Each row as often as ``copies`` says for its key; equal rows share their copies."""
+    number, times = free_name(docs, "number"), free_name(docs, "times")
+    wanted = copies.groupBy(*key).agg(F.sum("copies").cast("int").alias(times)).where(F.col(times) > 0)
+    first = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    rows = docs.join(wanted, list(key)).withColumn(number, first).where(F.col(number) == 1)
+    return rows.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(number, times, *key)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,25 +52,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    rows, row = _numbered(docs)
-    kept = find_copies(rows, carry=(row,)).where("kept").select(row)
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    rows, key = _with_key(docs)
+    kept = find_copies(rows, carry=key).where("kept")
+    return _take(rows, key, kept.select(*key, F.lit(1).alias("copies"))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    rows, row = _numbered(docs)
-    kept = near_duplicates(rows, carry=(row,)).where("kept").select(row)
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    rows, key = _with_key(docs)
+    kept = near_duplicates(rows, carry=key).where("kept")
+    return _take(rows, key, kept.select(*key, F.lit(1).alias("copies"))).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source nears its target words."""
-    rows, row = _numbered(docs)
-    copies = free_name(rows, "copies")
-    taken = mix_sources(rows, carry=(row,)).where("copies > 0").select(row, F.col("copies").alias(copies))
-    repeated = rows.join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.select(*docs.columns)
+    rows, key = _with_key(docs)
+    return _take(rows, key, mix_sources(rows, carry=key)).select(*docs.columns)
 
 
 def make_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
