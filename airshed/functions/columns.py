@@ -35,8 +35,8 @@ def null_tokens(c: str | Column, tokens=MISSING_TOKENS) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Strip all leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Strip all leading and trailing white space, tabs, newlines and non-breaking spaces included."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
 def year_of(c: str | Column = "date_time") -> Column:

@@ -19,34 +19,46 @@ from airshed.schemas import PAYLOAD_READING
 
 _CORRUPT = "_corrupt_body"
 
-TYPED_BODY = T.StructType(
-    [
-        T.StructField("list", T.ArrayType(PAYLOAD_READING)),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
-# Same body with ``list`` kept as raw JSON text: tells "not JSON" from "no list".
-RAW_LIST_BODY = T.StructType(
-    [T.StructField("list", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-# ``list`` as an array of raw element texts: succeeds exactly when it is an array.
-ARRAY_LIST_BODY = T.StructType(
-    [
-        T.StructField("list", T.ArrayType(T.StringType())),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
-
-_OPTS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+# ``allow...``: Spark's reader takes single quotes and bare or quoted NaN unless told otherwise.
+_OPTS = {
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# Epoch seconds of the years 1 to 9999, the range of timestamps.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 # Quarantine reasons, in the order they are tested.
 HTTP_ERROR, NOT_JSON, NO_LIST, BAD_VALUE = "http_error", "not_json", "no_list", "bad_value"
 
 
+def _parse(body: Column, list_type: T.DataType) -> Column:
+    """``list`` of the body read as ``list_type``, and a marker when the body is not one JSON object of that form.
+
+    The reader stops after the first value, so the body is read as the only
+    element of an array: text after the object, or a second object, then shows.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("bodies", T.ArrayType(T.StructType([T.StructField("list", list_type)]))),
+            T.StructField(_CORRUPT, T.StringType()),
+        ]
+    )
+    read = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit("]}")), schema, _OPTS)
+
+    def single(r: Column) -> Column:
+        one = (F.size(r["bodies"]) == 1) & F.get(r["bodies"], F.lit(0)).isNotNull()
+        broken = r[_CORRUPT].isNotNull() | ~F.coalesce(one, F.lit(False))
+        return F.struct(F.get(r["bodies"], F.lit(0))["list"].alias("list"), F.when(broken, F.lit("x")).alias(_CORRUPT))
+
+    # Inside transform the parse has a name and runs once.
+    return F.get(F.transform(F.array(read), single), F.lit(0))
+
+
 def parse_body(body: str | Column = "body") -> Column:
     """Typed parse of a payload body (struct of ``list`` and a corrupt marker)."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, TYPED_BODY, _OPTS)
+    return _parse(F.col(body) if isinstance(body, str) else body, T.ArrayType(PAYLOAD_READING))
 
 
 def rejection_reason(parsed: str | Column = "parsed", body: str = "body", status: str = "http_status") -> Column:
@@ -58,8 +70,8 @@ def rejection_reason(parsed: str | Column = "parsed", body: str = "body", status
     """
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
     b = F.col(body)
-    raw = F.from_json(b, RAW_LIST_BODY, _OPTS)
-    as_array = F.from_json(b, ARRAY_LIST_BODY, _OPTS)
+    raw = _parse(b, T.StringType())
+    as_array = _parse(b, T.ArrayType(T.StringType()))
     corrupt = parsed[_CORRUPT].isNotNull()
     lst = parsed["list"]
     return (
@@ -69,5 +81,5 @@ def rejection_reason(parsed: str | Column = "parsed", body: str = "body", status
         .when(corrupt & (as_array[_CORRUPT].isNotNull() | as_array["list"].isNull()), F.lit(NO_LIST))
         .when(corrupt, F.lit(BAD_VALUE))
         .when(lst.isNull(), F.lit(NO_LIST))
-        .when(F.exists(lst, lambda e: e.isNull()), F.lit(BAD_VALUE))
+        .when(F.exists(lst, lambda e: e.isNull() | ~e["dt"].between(FIRST_SECOND, LAST_SECOND)), F.lit(BAD_VALUE))
     )

@@ -360,7 +360,7 @@ def run_outcomes(spark, data_dir):
 # Streams ---------------------------------------------------------------------
 
 def _landing(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/api_responses*.parquet"
+    return f"{data_dir.rstrip('/')}/api_responses[.]parquet"
 
 
 def incremental_ingest(spark, data_dir, max_files_per_trigger: int | None = None):

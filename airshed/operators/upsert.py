@@ -141,8 +141,8 @@ def upsert_facts(
     ``batch`` holds fact columns and, when known, the landing order
     (``fetched_at``, ``response_id``, ``pos``); it may repeat keys.  The batch
     and the stored rows of the touched months meet in one aggregation keyed
-    by (province, hour): the last landed value wins, a stored row wins an
-    exact tie.  A null key refuses the whole batch before anything is
+    by (province, hour): the last landed value wins; against a stored row of the
+    same landing, or when the batch has no landing order, the batch wins.  A null key refuses the whole batch before anything is
     written.  Returns the months touched.
     """
     batch = to_fact_storage(batch)
@@ -150,8 +150,10 @@ def upsert_facts(
     if not parts:
         return []
     target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(partition_key(partitions).isin(parts))
-    order = F.struct(*[F.col(c) for c in LANDING_COLUMNS], F.col("_stored"))
-    both = target.withColumn("_stored", F.lit(1)).unionByName(batch.withColumn("_stored", F.lit(0)))
+    # A batch without a landing order is the latest there is.
+    unordered = (F.col("_new") == 1) & F.col(LANDING_COLUMNS[0]).isNull()
+    order = F.struct(unordered, *[F.col(c) for c in LANDING_COLUMNS], F.col("_new"))
+    both = target.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
     values = [c for c in FACT_STORAGE.fieldNames() if c not in AIR_POLLUTION_KEY]
     merged = both.groupBy(*AIR_POLLUTION_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,13 @@ NEW_RUNS = T.StructType(
 )
 
 
+def redact_text(config: str) -> Column:
+    """JSON text in which every value of a secret-looking key is null, at any depth."""
+    name = r'"[^"]*(?:' + "|".join(SECRET_KEY_PARTS) + r')[^"]*"'
+    value = r'(?:"(?:[^"\\]|\\.)*+"|\[[^\]]*\]|\{[^}]*\}|[^,}\]\s]+)'
+    return F.regexp_replace(config, rf"(?i)({name}\s*:\s*){value}", "$1null")
+
+
 def redact_config(config: Mapping | None) -> str | None:
     """Config as JSON text with secret-looking keys removed (at any depth)."""
     if config is None:

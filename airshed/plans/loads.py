@@ -110,16 +110,24 @@ def write_quarantine(wh: Warehouse, rejects: DataFrame, load_id: str | None = No
     )
 
 
-def upsert_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime | None = None) -> list[int]:
+def upsert_readings(
+    wh: Warehouse,
+    responses: DataFrame,
+    load_time: _dt.datetime | None = None,
+    between: tuple[_dt.date, _dt.date] | None = None,
+) -> list[int]:
     """Merge landed payloads into the readings: new hours inserted, stored hours replaced.
 
     Per hour the last reading in landing order wins, carrying every non-key
     column (nulls included) and ``created_at`` = the load time.  Only months
-    the batch touches are rewritten.  Returns those months.
+    the batch touches are rewritten.  ``between`` limits the readings to those
+    from its first day through its last.  Returns the months touched.
     """
     staged = stage_landed_payloads(wh, responses)
     load_time = load_time or default_load_time(responses)
     batch = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(load_time))
+    if between is not None:
+        batch = batch.filter(F.col("date_time").cast("date").between(*map(F.lit, between)))
     return upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"), wh.fact_partitions)
 
 

@@ -10,6 +10,7 @@ which case the error is raised again.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import traceback
 import uuid
 from collections.abc import Mapping, Sequence
@@ -45,10 +46,11 @@ def record_run_events(wh: Warehouse, new_runs: DataFrame) -> DataFrame:
     """Append start and outcome rows for new runs; returns the appended rows.
 
     ``new_runs`` has ``pipeline_name, started_at, ended_at, outcome, logs``
-    and optionally ``config`` (JSON text, already free of secrets).
+    and optionally ``config`` (JSON text; values of secret-looking keys are removed).
     """
     if "config" not in new_runs.columns:
         new_runs = new_runs.withColumn("config", F.lit(None).cast("string"))
+    new_runs = new_runs.withColumn("config", ledger.redact_text("config"))
     events = ledger.run_events(wh.read(LEDGER), new_runs)
     return append_ledger_rows(wh, events)
 
@@ -89,18 +91,20 @@ def full_elt_run(
         }
     )
     config_text = ledger.redact_config(settings)
-    loads.create_missing_tables(wh)
+    if not wh.exists(LEDGER):
+        wh.spark.createDataFrame([], RUN_LOGS).write.parquet(wh.path(LEDGER))
     run_id = ledger.next_run_id(wh.read(LEDGER).filter(F.col("pipeline_name") == pipeline_name), [pipeline_name]) \
         .filter(F.col("pipeline_name") == pipeline_name).first().next_run_id
     appended = [append_ledger_rows(wh, _event(spark, pipeline_name, run_id, clock(), ledger.START, config_text, "Run started"))]
     try:
+        loads.create_missing_tables(wh)
         loads.seed_dimensions(wh, gazetteer, census)
         if province_ids is not None:
-            requests.request_windows(wh.read("province"), province_ids, start_date, end_date)
             landed = landed.filter(F.col("province_id").isin(list(province_ids)))
-        months = loads.upsert_readings(wh, landed, load_time)
+        months = loads.upsert_readings(wh, landed, load_time, between=(start_date, end_date))
         loads.refresh_rollup(wh, None if not wh.exists(loads.ROLLUP) else months)
-        database = database or f"airshed_{uuid.uuid4().hex[:12]}"
+        # One database for each warehouse, so that a later run finds the views.
+        database = database or f"airshed_{hashlib.sha256(wh.root.encode()).hexdigest()[:12]}"
         loads.register_tables(wh, database)
         loads.publish_views(spark, database)
         message = f"Loaded readings into {len(months)} months"

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from airshed.functions.columns import epoch_to_local, nan_to_null, ntz_literal
 from airshed.functions.payloads import parse_body, rejection_reason
 from airshed.operators.ordering import last_by
-from airshed.operators.partitioning import spread_small_scan
 from airshed.schemas import AIR_POLLUTION, AQI, PAYLOAD_READING, POLLUTANTS
 
 LANDING_ORDER = ("fetched_at", "response_id", "pos")
@@ -27,7 +26,7 @@ FACT_COLUMNS = [f.name for f in AIR_POLLUTION.fields]
 def _checked(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Payload rows with the typed parse (``parsed``) and the rejection ``reason``."""
     cols = ["response_id", "province_id", "fetched_at", "http_status", *extra]
-    return spread_small_scan(responses.select(*cols, "body")).select(
+    return responses.select(
         *cols, "body", parse_body("body").alias("parsed")
     ).withColumn("reason", rejection_reason("parsed"))
 

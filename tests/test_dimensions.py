@@ -157,3 +157,10 @@ def test_numbering_matches_a_plain_rank(spark):
     df = spark.createDataFrame([(k * k % 1009, f"r{k}") for k in range(1, 400)], "o long, v string").dropDuplicates(["o"])
     got = sorted((r.o, r.n) for r in number_by(df, "o", "n", buckets=7).collect())
     assert [n for _, n in got] == list(range(1, len(got) + 1))
+
+
+def test_names_lose_non_breaking_spaces(spark):
+    from airshed.functions.columns import strip_ws
+
+    rows = spark.createDataFrame([(" Alpha  ",), ("\tBeta Gamma\n",)], "name string")
+    assert [r[0] for r in rows.select(strip_ws("name")).collect()] == ["Alpha", "Beta Gamma"]

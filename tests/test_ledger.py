@@ -68,3 +68,14 @@ def test_failed_run_records_fail_and_raises(spark, warehouse):
     assert rows == [(1, "fail"), (1, "start")]
     fail = warehouse.read("run_logs").filter("status = 'fail'").first()
     assert "KeyViolation" in fail.logs and fail.config is not None
+
+
+def test_secret_values_leave_config_text(spark):
+    # Invented credentials.
+    texts = ['{"api_key": "ab\\"c", "city": "x"}', '{"db":{"Password":12,"host":"h"},"tokens":["a","b"]}', None, "{}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "config string")
+    from airshed.plans.ledger import redact_text
+
+    assert [r[0] for r in rows.select(redact_text("config")).collect()] == [
+        '{"api_key": null, "city": "x"}', '{"db":{"Password":null,"host":"h"},"tokens":null}', None, "{}",
+    ]

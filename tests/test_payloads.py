@@ -135,3 +135,34 @@ def test_reading_zone_moves_the_month(spark):
     df = _responses(spark, [BODIES[0][:4]])
     (row,) = readings.normalize_readings(df, dt.datetime(2024, 1, 1), zone="Asia/Bangkok").collect()
     assert row.date_time == dt.datetime(2023, 2, 1, 2, 0, 0)
+
+
+def test_only_single_valid_objects_load(spark):
+    # Bodies damaged on purpose for the test.
+    reading = '{"dt":1700000000,"main":{"aqi":2},"components":{"co":%s}}'
+    good = '{"list":[' + reading % "1.5" + "]}"
+    cases = {
+        good: None,
+        good + " ": None,
+        "": "not_json",
+        "  ": "not_json",
+        "null": "not_json",
+        good + " trailing": "not_json",
+        good + good: "not_json",
+        good + "," + good: "not_json",
+        good + ',"x":1': "not_json",
+        good.replace('"', "'"): "not_json",
+        '{"list":[' + reading % "NaN" + "]}": "not_json",
+        '{"list":[' + reading % '"NaN"' + "]}": "bad_value",
+        '{"list":[' + reading % '"Infinity"' + "]}": "bad_value",
+        good.replace("1700000000", "999999999999999"): "bad_value",
+        '{"list":5}': "no_list",
+        "{}": "no_list",
+    }
+    rows = [(i, 1, None, 200, body) for i, body in enumerate(cases)]
+    landed = spark.createDataFrame(rows, "response_id long, province_id long, fetched_at timestamp_ntz, http_status int, body string")
+    from airshed.plans.readings import stage_payloads, staged_readings, validate_payloads
+
+    found = {r.response_id: r.reason for r in validate_payloads(landed).collect()}
+    assert {body: found.get(i) for i, body in enumerate(cases)} == cases
+    assert staged_readings(stage_payloads(landed)).count() == 2

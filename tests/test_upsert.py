@@ -112,3 +112,10 @@ def test_dimension_upsert_keeps_column_order(spark, warehouse):
     upsert_dimension(spark, path, batch, ["year", "province_id"], POPULATION, f"{warehouse.root}/_staging/p", order=["row_no"])
     got = sorted(tuple(r) for r in warehouse.read("population").collect())
     assert got == [(1, 2021, 9.0), (2, 2022, None)]
+
+
+def test_a_batch_without_landing_order_replaces_stored_hours(spark, warehouse):
+    path = warehouse.path("air_pollution")
+    write_partitioned_facts(_batch(spark, [(1, T0, 1.0), (2, T0, 5.0)]), path)
+    upsert_facts(spark, path, _facts(spark, [(1, T0, 2.0)]), f"{warehouse.root}/_staging/plain")
+    assert {r.province_id: r.co for r in warehouse.read("air_pollution").collect()} == {1: 2.0, 2: 5.0}
