@@ -357,6 +357,29 @@ def run_outcomes(spark, data_dir):
     return ledger.run_outcomes(_t(spark, data_dir, "run_logs"))
 
 
+POOR_HOURS = """
+SELECT p.province_id, p.province_name, COUNT(a.date_time) AS poor_hours
+FROM province p LEFT JOIN air_pollution a ON a.province_id = p.province_id AND a.air_quality_index >= 4
+GROUP BY p.province_id, p.province_name
+"""
+
+
+def query_scan(spark, data_dir, statement: str = POOR_HOURS):
+    """Result of a SELECT over the stored tables, by default each province's hours of poor air."""
+    # A session of its own keeps the tables' names from hiding the caller's views.
+    session = spark.newSession()
+    for name in STORED:
+        _t(session, data_dir, name).createOrReplaceTempView(name)
+    return session.sql(statement)
+
+
+def province_exceedance_streaks(spark, data_dir, limit: float = 37.5):
+    """Runs of consecutive days whose mean pm2_5 exceeds a limit, per province."""
+    return quality.province_exceedance_streaks(
+        _t(spark, data_dir, "air_pollution"), _t(spark, data_dir, "province"), limit
+    )
+
+
 # Streams ---------------------------------------------------------------------
 
 def _landing(data_dir: str) -> str:

@@ -343,3 +343,26 @@ select province_id, prev + interval 1 hour as gap_start, date_time - interval 1
        cast(date_diff('hour', prev, date_time) - 1 as bigint) as missing_hours
 from l where prev is not null and date_diff('hour', prev, date_time) - 1 >= 24
 """
+
+
+def province_exceedance_streaks(readings: DataFrame, provinces: DataFrame, limit: float = 37.5) -> DataFrame:
+    """Runs of consecutive days on which a province's mean pm2_5 exceeds ``limit``.
+
+    Means are compared after rounding to 6 decimals; a day without a value ends
+    a run.  The window per province holds one row for each exceeding day.
+    """
+    value = F.when(~F.isnan("pm2_5"), F.col("pm2_5"))
+    daily = readings.groupBy("province_id", F.to_date("date_time").alias("day")).agg(F.avg(value).alias("mean"))
+    high = daily.filter(F.round("mean", 6) > limit)
+    # Consecutive days less their position fall on one date.
+    position = F.row_number().over(Window.partitionBy("province_id").orderBy("day"))
+    runs = high.withColumn("run", F.date_sub("day", position)).groupBy("province_id", "run").agg(
+        F.min("day").alias("start_day"),
+        F.max("day").alias("end_day"),
+        F.count("*").alias("days"),
+        F.max("mean").alias("peak_pm2_5"),
+    )
+    names = provinces.select("province_id", "province_name")
+    return runs.join(names, "province_id", "left").select(
+        "province_id", "province_name", "start_day", "end_day", "days", "peak_pm2_5"
+    )
