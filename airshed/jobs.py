@@ -208,9 +208,8 @@ def overwrite_dimension(spark, data_dir):
 def publish_views(spark, data_dir):
     """Publish the report views over a fresh warehouse copy of the stored tables."""
     wh = new_warehouse(spark, data_dir, tables=("air_pollution", "province", "population"))
-    database = "airshed_" + wh.root.rsplit("-", 1)[-1]
-    loads.register_tables(wh, database)
-    return loads.publish_views(spark, database)
+    loads.register_tables(wh)
+    return loads.publish_views(spark, wh.database)
 
 
 # Dimensions ----------------------------------------------------------------

@@ -73,11 +73,13 @@ def import_tables(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
         else:
             schema = DECLARED[name][0]
             conform(df, schema).write.mode("overwrite").parquet(wh.path(name))
+        refresh_published(wh, name)
 
 
 def partition_facts_by_month(wh: Warehouse, air_pollution: DataFrame) -> DataFrame:
     """Write the readings partitioned by month ``ym`` (and day, in a daily layout); returns rows per month."""
     write_partitioned_facts(air_pollution, wh.path(FACTS), partitions=wh.fact_partitions)
+    refresh_published(wh, FACTS)
     return wh.read_partitioned(FACTS).groupBy("ym").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -128,7 +130,9 @@ def upsert_readings(
     batch = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(load_time))
     if between is not None:
         batch = batch.filter(F.col("date_time").cast("date").between(*map(F.lit, between)))
-    return upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"), wh.fact_partitions)
+    months = upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"), wh.fact_partitions)
+    refresh_published(wh, FACTS)
+    return months
 
 
 def append_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime | None = None) -> None:
@@ -137,6 +141,7 @@ def append_readings(wh: Warehouse, responses: DataFrame, load_time: _dt.datetime
     staged = stage_landed_payloads(wh, responses)
     batch = readings.staged_readings(staged).withColumn("created_at", ntz_literal(load_time))
     append_facts(wh.spark, wh.path(FACTS), batch, wh.fact_partitions)
+    refresh_published(wh, FACTS)
 
 
 def repair_nan_measures(wh: Warehouse) -> list[int]:
@@ -159,6 +164,7 @@ def repair_nan_measures(wh: Warehouse) -> list[int]:
     path = _staging(wh, "repair")
     conform(fixed, FACT_STORAGE).write.mode("overwrite").partitionBy(*wh.fact_partitions).parquet(path)
     overwrite_partitions(spark, path, wh.path(FACTS), wh.fact_partitions)
+    refresh_published(wh, FACTS)
     return sorted({p // 100 for p in parts}) if wh.fact_partitions == DAILY else parts
 
 
@@ -181,6 +187,7 @@ def upsert_population(wh: Warehouse, census: DataFrame) -> DataFrame:
     upsert_dimension(
         wh.spark, wh.path("population"), good, POPULATION_KEY, POPULATION, _staging(wh, "population"), order=["row_no"]
     )
+    refresh_published(wh, "population")
     return wh.spark.read.parquet(wh.path(UNMATCHED_POPULATION))
 
 
@@ -195,6 +202,7 @@ def seed_dimensions(wh: Warehouse, gazetteer: DataFrame, census: DataFrame) -> D
     seeded = {}
     if wh.read("province").isEmpty():
         replace_table(spark, dimensions.province_dimension(gazetteer), wh.path("province"), PROVINCE, _staging(wh, "province"))
+        refresh_published(wh, "province")
         seeded["province"] = True
     else:
         seeded["province"] = False
@@ -202,6 +210,7 @@ def seed_dimensions(wh: Warehouse, gazetteer: DataFrame, census: DataFrame) -> D
         good, unmatched = population_batch(census, wh.read("province"))
         unmatched.write.mode("overwrite").parquet(wh.path(UNMATCHED_POPULATION))
         replace_table(spark, good, wh.path("population"), POPULATION, _staging(wh, "population"))
+        refresh_published(wh, "population")
         seeded["population"] = True
     else:
         seeded["population"] = False
@@ -215,6 +224,7 @@ def seed_dimensions(wh: Warehouse, gazetteer: DataFrame, census: DataFrame) -> D
 def overwrite_dimension(wh: Warehouse, gazetteer: DataFrame) -> DataFrame:
     """Drop and recreate the province table from a fresh gazetteer build."""
     replace_table(wh.spark, dimensions.province_dimension(gazetteer), wh.path("province"), PROVINCE, _staging(wh, "province"))
+    refresh_published(wh, "province")
     return wh.read("province")
 
 
@@ -247,18 +257,29 @@ def read_rollup(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(wh.path(ROLLUP)).drop("ym")
 
 
-def register_tables(wh: Warehouse, database: str) -> None:
-    """Register the stored tables as catalog tables in ``database``."""
-    spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog/{database}.db'")
+def register_tables(wh: Warehouse) -> None:
+    """Register the stored tables as catalog tables in the warehouse's database."""
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}` LOCATION '{wh.root}/_catalog/{wh.database}.db'")
     for name in DECLARED:
-        if not wh.exists(name):
-            continue
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{wh.path(name)}'"
-        )
-        if name == FACTS:
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
+        if wh.exists(name):
+            wh.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{wh.database}`.`{name}` USING parquet LOCATION '{wh.path(name)}'"
+            )
+            refresh_published(wh, name)
+
+
+def refresh_published(wh: Warehouse, name: str) -> None:
+    """Make the catalog table of a rewritten table, if there is one, list its present files and partitions.
+
+    Every write to a stored table ends with this, so published views never read
+    replaced files or miss a new month.
+    """
+    table = f"`{wh.database}`.`{name}`"
+    if not wh.spark.catalog.tableExists(table):
+        return
+    if name == FACTS:
+        wh.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    wh.spark.sql(f"REFRESH TABLE {table}")
 
 
 def qualify_tables(sql: str, database: str, tables=("air_pollution", "province", "population")) -> str:
@@ -295,6 +316,7 @@ __all__ = [
     "seed_dimensions",
     "overwrite_dimension",
     "register_tables",
+    "refresh_published",
     "publish_views",
     "default_load_time",
 ]

@@ -10,7 +10,6 @@ which case the error is raised again.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import traceback
 import uuid
 from collections.abc import Mapping, Sequence
@@ -71,7 +70,6 @@ def full_elt_run(
     start_date: _dt.date = requests.DEFAULT_START,
     end_date: _dt.date = requests.DEFAULT_END,
     config: Mapping | None = None,
-    database: str | None = None,
     clock=None,
 ) -> DataFrame:
     """Run the whole load once and return the ledger rows it appended.
@@ -103,10 +101,8 @@ def full_elt_run(
             landed = landed.filter(F.col("province_id").isin(list(province_ids)))
         months = loads.upsert_readings(wh, landed, load_time, between=(start_date, end_date))
         loads.refresh_rollup(wh, None if not wh.exists(loads.ROLLUP) else months)
-        # One database for each warehouse, so that a later run finds the views.
-        database = database or f"airshed_{hashlib.sha256(wh.root.encode()).hexdigest()[:12]}"
-        loads.register_tables(wh, database)
-        loads.publish_views(spark, database)
+        loads.register_tables(wh)
+        loads.publish_views(spark, wh.database)
         message = f"Loaded readings into {len(months)} months"
         appended.append(append_ledger_rows(wh, _event(spark, pipeline_name, run_id, clock(), ledger.SUCCESS, config_text, message)))
     except Exception:

@@ -324,35 +324,48 @@ _CLEAN_READINGS = """
     from air_pollution"""
 
 MONTHLY_AVG_POLLUTANTS_BY_PROVINCE_SQL = f"""
-select r.province_id, p.province_name, r.year, r.month,
-       avg(r.air_quality_index) as avg_air_quality_index,
-       avg(r.co) as avg_co, avg(r.no) as avg_no, avg(r.no2) as avg_no2, avg(r.o3) as avg_o3,
-       avg(r.so2) as avg_so2, avg(r.pm2_5) as avg_pm2_5, avg(r.nh3) as avg_nh3, avg(r.pm10) as avg_pm10
-from ({_CLEAN_READINGS}) r
-left join province p on r.province_id = p.province_id
-group by r.province_id, p.province_name, r.year, r.month
-order by r.year, r.month, r.province_id
+with m as (
+  select province_id, year, month,
+         avg(air_quality_index) as avg_air_quality_index,
+         avg(co) as avg_co, avg(no) as avg_no, avg(no2) as avg_no2, avg(o3) as avg_o3,
+         avg(so2) as avg_so2, avg(pm2_5) as avg_pm2_5, avg(nh3) as avg_nh3, avg(pm10) as avg_pm10
+  from ({_CLEAN_READINGS}) r
+  group by province_id, year, month
+)
+select m.province_id, p.province_name, m.year, m.month, avg_air_quality_index,
+       avg_co, avg_no, avg_no2, avg_o3, avg_so2, avg_pm2_5, avg_nh3, avg_pm10
+from m
+left join province p on m.province_id = p.province_id
+order by m.year, m.month, m.province_id
 """
 
 MONTHLY_REGULATION_BY_PROVINCE_SQL = f"""
-select r.province_id, p.province_name, r.year, r.month,
-       avg(r.air_quality_index) as avg_air_quality_index,
-       max(r.air_quality_index) as highest_air_quality_index,
-       min(r.air_quality_index) as lowest_air_quality_index
-from ({_CLEAN_READINGS}) r
-left join province p on r.province_id = p.province_id
-group by r.province_id, p.province_name, r.year, r.month
-order by r.province_id
+with m as (
+  select province_id, year, month,
+         avg(air_quality_index) as avg_air_quality_index,
+         max(air_quality_index) as highest_air_quality_index,
+         min(air_quality_index) as lowest_air_quality_index
+  from ({_CLEAN_READINGS}) r
+  group by province_id, year, month
+)
+select m.province_id, p.province_name, m.year, m.month,
+       avg_air_quality_index, highest_air_quality_index, lowest_air_quality_index
+from m
+left join province p on m.province_id = p.province_id
+order by m.province_id
 """
 
 MONTHLY_RANK_POLLUTANTS_BY_PROVINCES_SQL = f"""
-with t as (
-  select r.province_id, p.province_name, r.year, r.month,
-         sum(r.co) as total_co, sum(r.no) as total_no, sum(r.no2) as total_no2, sum(r.o3) as total_o3,
-         sum(r.so2) as total_so2, sum(r.pm2_5) as total_pm2_5, sum(r.nh3) as total_nh3, sum(r.pm10) as total_pm10
+with m as (
+  select province_id, year, month,
+         sum(co) as total_co, sum(no) as total_no, sum(no2) as total_no2, sum(o3) as total_o3,
+         sum(so2) as total_so2, sum(pm2_5) as total_pm2_5, sum(nh3) as total_nh3, sum(pm10) as total_pm10
   from ({_CLEAN_READINGS}) r
-  left join province p on r.province_id = p.province_id
-  group by r.province_id, p.province_name, r.year, r.month
+  group by province_id, year, month
+), t as (
+  select m.*, p.province_name
+  from m
+  left join province p on m.province_id = p.province_id
 )
 select province_id, province_name,
   cast(dense_rank() over (partition by year, month order by round(total_co, 4) desc nulls first) as bigint) as rank_co, total_co,
@@ -368,34 +381,41 @@ order by province_id
 """
 
 EXPOSURE_POLLUTANTS_BY_POPULATION_SQL = f"""
-select r.province_id, pop.num_population as total_population, r.year, r.month,
-       avg(r.co) / nullif(pop.num_population, 0) as avg_co,
-       avg(r.no) / nullif(pop.num_population, 0) as avg_no,
-       avg(r.no2) / nullif(pop.num_population, 0) as avg_no2,
-       avg(r.o3) / nullif(pop.num_population, 0) as avg_o3,
-       avg(r.so2) / nullif(pop.num_population, 0) as avg_so2,
-       avg(r.pm2_5) / nullif(pop.num_population, 0) as avg_pm2_5,
-       avg(r.nh3) / nullif(pop.num_population, 0) as avg_nh3,
-       avg(r.pm10) / nullif(pop.num_population, 0) as avg_pm10
-from ({_CLEAN_READINGS}) r
-join population pop on r.province_id = pop.province_id
+with m as (
+  select province_id, year, month,
+         avg(co) as co, avg(no) as no, avg(no2) as no2, avg(o3) as o3,
+         avg(so2) as so2, avg(pm2_5) as pm2_5, avg(nh3) as nh3, avg(pm10) as pm10
+  from ({_CLEAN_READINGS}) r
+  group by province_id, year, month
+)
+select m.province_id, pop.num_population as total_population, m.year, m.month,
+       m.co / nullif(pop.num_population, 0) as avg_co,
+       m.no / nullif(pop.num_population, 0) as avg_no,
+       m.no2 / nullif(pop.num_population, 0) as avg_no2,
+       m.o3 / nullif(pop.num_population, 0) as avg_o3,
+       m.so2 / nullif(pop.num_population, 0) as avg_so2,
+       m.pm2_5 / nullif(pop.num_population, 0) as avg_pm2_5,
+       m.nh3 / nullif(pop.num_population, 0) as avg_nh3,
+       m.pm10 / nullif(pop.num_population, 0) as avg_pm10
+from m
+join population pop on m.province_id = pop.province_id
 where pop.year = (select max(year) from population)
-group by r.province_id, pop.num_population, r.year, r.month
-order by r.year, r.month, r.province_id
+order by m.year, m.month, m.province_id
 """
 
 AIR_QUALITY_TREND_NEXT_MONTH_SQL = f"""
 with m as (
-  select r.province_id, p.province_name, r.year, r.month, avg(r.air_quality_index) as air_quality_index
+  select province_id, year, month, avg(air_quality_index) as air_quality_index
   from ({_CLEAN_READINGS}) r
-  left join province p on r.province_id = p.province_id
-  group by r.province_id, p.province_name, r.year, r.month
+  group by province_id, year, month
+), t as (
+  select *, lag(air_quality_index, 1) over (partition by province_id order by year, month) as air_quality_prev_month
+  from m
 )
-select air_quality_index, province_id, province_name,
-       lag(air_quality_index, 1) over (partition by province_id order by year, month) as air_quality_prev_month,
-       month, year
-from m
-order by year, month, province_id
+select t.air_quality_index, t.province_id, p.province_name, t.air_quality_prev_month, t.month, t.year
+from t
+left join province p on t.province_id = p.province_id
+order by t.year, t.month, t.province_id
 """
 
 # View name -> statement of the published reports.

@@ -9,6 +9,7 @@ prune by month.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,15 +69,17 @@ class Warehouse:
 
     ``fact_partitions`` is the readings' layout: ``MONTHLY`` (``ym``) or
     ``DAILY`` (``ym``, ``d``); daily suits large tables, where an upsert then
-    rewrites single days.
+    rewrites single days.  ``database`` is the catalog database that publishes
+    the tables, by default one that belongs to ``root``, so every process finds it.
     """
 
     PARTITIONED = {"air_pollution"}
 
-    def __init__(self, spark: SparkSession, root: str, fact_partitions=MONTHLY):
+    def __init__(self, spark: SparkSession, root: str, fact_partitions=MONTHLY, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fact_partitions = tuple(fact_partitions)
+        self.database = database or f"airshed_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

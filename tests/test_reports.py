@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.plans import reports
 from airshed.schemas import AIR_POLLUTION, POPULATION, PROVINCE
@@ -117,8 +118,8 @@ def test_published_views_read_the_stored_tables(spark, tables, warehouse):
 
     readings, province, population = tables
     loads.import_tables(warehouse, {"air_pollution": readings, "province": province, "population": population})
-    db = "views_" + warehouse.root.rsplit("-", 1)[-1]
-    loads.register_tables(warehouse, db)
+    db = warehouse.database
+    loads.register_tables(warehouse)
     # session views with the same names must not be picked up by the stored views
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("province")
     first = loads.publish_views(spark, db).collect()
@@ -131,6 +132,37 @@ def test_published_views_read_the_stored_tables(spark, tables, warehouse):
     spark.catalog.dropTempView("province")
 
 
+def test_published_views_follow_later_writes(spark, tables, warehouse):
+    from airshed.plans import loads
+
+    readings, province, population = tables
+    first_month = F.date_trunc("month", "date_time") == readings.select(F.min(F.date_trunc("month", "date_time"))).first()[0]
+    loads.import_tables(
+        warehouse, {"air_pollution": readings.where(first_month), "province": province, "population": population}
+    )
+    loads.register_tables(warehouse)
+    loads.publish_views(spark, warehouse.database)
+    views = {name: f"{warehouse.database}.{name}" for name in reports.REPORT_VIEWS}
+    before = {name: spark.table(view).count() for name, view in views.items()}
+
+    renamed = province.withColumn("province_name", F.concat("province_name", F.lit(" (new)")))
+    doubled = population.withColumn("num_population", F.col("num_population") * 2)
+    loads.import_tables(warehouse, {"air_pollution": readings, "province": renamed, "population": doubled})
+    rollup = reports.monthly_province_rollup(readings)
+    want = {
+        "monthly_avg_pollutants_by_province": reports.monthly_avg_pollutants_by_province(rollup, renamed),
+        "monthly_regulation_by_province": reports.monthly_regulation_by_province(rollup, renamed),
+        "monthly_rank_pollutants_by_provinces": reports.monthly_rank_pollutants_by_provinces(rollup, renamed),
+        "exposure_pollutants_by_population": reports.exposure_pollutants_by_population(rollup, doubled),
+        "air_quality_trend_next_month": reports.air_quality_trend_next_month(rollup, renamed),
+    }
+    assert set(want) == set(views)
+    for name, view in views.items():
+        got = spark.table(view)
+        assert got.count() > before[name], name
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want[name].collect())), name
+
+
 def test_rollup_refresh_replaces_only_touched_months(spark, tables, warehouse):
     from airshed.plans import loads
 
