@@ -8,7 +8,7 @@ tokens are resolved later by :func:`airshed.plans.dimensions.gazetteer_scan`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Header names of the gazetteer export and the column each becomes.
@@ -22,13 +22,12 @@ GAZETTEER_HEADERS = {
 
 
 def read_gazetteer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Gazetteer lines of one or more CSV files, with a ``line_no`` in file order.
+    """Gazetteer lines of one or more CSV files, numbered from 1 by file path and position in the file.
 
     With ``multi_line`` (needed for quoted newlines) each file is read by one
-    task, so ``line_no`` increases with the line's position in its file;
-    lines of different files are told apart by the file they come from.
-    Turn it off for exports known to have no quoted newlines, to split large
-    files across tasks.
+    task.  Turn it off for exports known to have no quoted newlines, to split
+    large files across tasks.  The numbers do not depend on how Spark spreads
+    files over tasks.
     """
     raw = (
         spark.read.option("header", True)
@@ -43,8 +42,19 @@ def read_gazetteer_csv(spark: SparkSession, path: str, multi_line: bool = True)
     missing = [h for h in GAZETTEER_HEADERS if h not in present]
     if missing:
         raise ValueError(f"gazetteer export lacks columns {missing}")
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_no"),
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
         *[F.col(f"`{present[h]}`").alias(name) for h, name in GAZETTEER_HEADERS.items()],
+    )
+    # The running total has one row per block of a file.
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("lines"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("read_order"))
+    return lines.withColumn("in_block", in_block).join(blocks, ["file", "block"]).select(
+        (F.col("before") + F.col("in_block")).alias("line_no"),
+        *GAZETTEER_HEADERS.values(),
         F.lit(None).cast("string").alias("geo_code"),
     )
