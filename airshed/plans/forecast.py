@@ -3,7 +3,7 @@
 Candidate models over a province's observed monthly means:
 
 * ``mean_reverting``: an AR(1) around the province's mean,
-  ``x_next = mu + phi * (x_last - mu)``, with ``phi`` fitted once over all
+  ``x_next = mu + phi * (x_last - mu)``, with ``mu`` the mean up to ``x_last`` and ``phi`` fitted once over all
   provinces (least squares on month-to-month deviations, kept in [0, 1]);
 * ``smoothing_<a>``: simple exponential smoothing with weight ``a``;
 * ``previous_month``: repeat the last observed month.
@@ -51,8 +51,8 @@ def _smoothed(a: float) -> Column:
 
 def _with_levels(months: DataFrame, phi: float) -> DataFrame:
     """Adds, per month, each candidate's forecast for the following month."""
-    by_province = Window.partitionBy("province_id")
-    out = months.withColumn("mu", F.avg("x").over(by_province))
+    so_far = Window.partitionBy("province_id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    out = months.withColumn("mu", F.avg("x").over(so_far))
     out = out.withColumn(MEAN_REVERTING, F.col("mu") + F.lit(phi) * (F.col("x") - F.col("mu")))
     out = out.withColumn(PREVIOUS_MONTH, F.col("x"))
     for a in ALPHAS:

@@ -72,11 +72,10 @@ def run_events(run_logs: DataFrame, new_runs: DataFrame) -> DataFrame:
     Runs of one pipeline get consecutive ids after its last recorded id, in
     ``started_at`` order.
     """
-    names = [r.pipeline_name for r in new_runs.select("pipeline_name").distinct().collect()]
-    nxt = next_run_id(run_logs.filter(F.col("pipeline_name").isin(names)), names)
     w = Window.partitionBy("pipeline_name").orderBy("started_at", "ended_at", "outcome")
-    runs = new_runs.join(nxt, "pipeline_name", "left").withColumn(
-        "run_id", (F.col("next_run_id") + F.row_number().over(w) - 1).cast("bigint")
+    # A pipeline without recorded runs starts at 1.
+    runs = new_runs.join(next_run_id(run_logs), "pipeline_name", "left").withColumn(
+        "run_id", (F.coalesce("next_run_id", F.lit(1)) + F.row_number().over(w) - 1).cast("bigint")
     )
     start = runs.select(
         "pipeline_name", "run_id", F.col("started_at").alias("timestamp"), F.lit(START).alias("status"),

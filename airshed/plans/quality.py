@@ -96,28 +96,23 @@ def pm25_exceedance_hours(air_pollution: DataFrame, limit: float = 37.5) -> Data
 def rolling_24h_pm25(air_pollution: DataFrame) -> DataFrame:
     """Trailing 24-hour mean pm2_5 (window ``(t - 24h, t]``) at every stored reading.
 
-    Each reading is placed in its own (province, day) window partition and,
-    as context only, in the next day's.  A partition then holds at most two
-    days of one province, so a province with many readings spreads over many
-    tasks.
+    Each reading is placed in its own (province, month) window partition; those
+    of a month's last day also go, as context only, to the next month's.  A
+    province with many readings thus spreads over many tasks.
     """
     r = air_pollution.select(
         "province_id", "date_time", nan_to_null("pm2_5").alias("pm"), _micros("date_time").alias("t")
-    ).withColumn("day", F.floor(F.col("t") / F.lit(_DAY_US)))
-    # one scan: each reading becomes its own row and a context row for the next day
+    ).withColumns({"ym": ym_of("date_time"), "next_ym": ym_of(F.col("date_time") + F.expr("INTERVAL 1 DAY"))})
+    own = F.struct(F.col("ym").alias("ym"), F.lit(False).alias("context"))
+    context = F.struct(F.col("next_ym").alias("ym"), F.lit(True).alias("context"))
     placed = r.select(
         "province_id",
         "date_time",
         "pm",
         "t",
-        F.explode(
-            F.array(
-                F.struct(F.col("day").alias("day"), F.lit(False).alias("context")),
-                F.struct((F.col("day") + 1).alias("day"), F.lit(True).alias("context")),
-            )
-        ).alias("slot"),
-    ).select("province_id", "date_time", "pm", "t", "slot.day", "slot.context")
-    w = Window.partitionBy("province_id", "day").orderBy("t").rangeBetween(-(_DAY_US - 1), 0)
+        F.explode(F.when(F.col("ym") != F.col("next_ym"), F.array(own, context)).otherwise(F.array(own))).alias("slot"),
+    ).select("province_id", "date_time", "pm", "t", "slot.ym", "slot.context")
+    w = Window.partitionBy("province_id", "ym").orderBy("t").rangeBetween(-(_DAY_US - 1), 0)
     both = placed.select(
         "province_id",
         "date_time",
