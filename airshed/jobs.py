@@ -409,8 +409,19 @@ def streaming_monthly_rollup(spark, data_dir, max_files_per_trigger: int | None
 
 # Scheduled run -----------------------------------------------------------------
 
-def full_elt_run(spark, data_dir, pipeline_name: str = "air_quality_elt", load_time: _dt.datetime | None = None):
-    """One scheduled run over a warehouse copy of the stored tables; returns its ledger rows."""
+def full_elt_run(
+    spark,
+    data_dir,
+    pipeline_name: str = "air_quality_elt",
+    load_time: _dt.datetime | None = None,
+    province_ids=requests.DEFAULT_PROVINCE_IDS,
+    start_date: _dt.date = requests.DEFAULT_START,
+    end_date: _dt.date = requests.DEFAULT_END,
+):
+    """One scheduled run over a warehouse copy of the stored tables; returns its ledger rows.
+
+    It loads the given provinces (None: all) and days.
+    """
     from airshed.plans import pipeline
 
     wh = new_warehouse(spark, data_dir)
@@ -421,6 +432,9 @@ def full_elt_run(spark, data_dir, pipeline_name: str = "air_quality_elt", load_t
         _responses(spark, data_dir),
         pipeline_name=pipeline_name,
         load_time=load_time,
+        province_ids=province_ids,
+        start_date=start_date,
+        end_date=end_date,
     )
 
 
@@ -428,7 +442,7 @@ def next_month_aqi_forecast(spark, data_dir):
     """Forecast of each province's mean index for the month after its last observed month."""
     from airshed.plans import forecast
 
-    return forecast.next_month_aqi_forecast(_rollup(spark, data_dir))
+    return forecast.next_month_aqi_forecast(monthly_province_rollup(spark, data_dir))
 
 
 # External database ---------------------------------------------------------------

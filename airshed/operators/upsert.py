@@ -17,12 +17,16 @@ themselves:
   landings are split into batches or replayed.
 * Small unpartitioned dimensions are merged into a staged copy and then
   replace the table.
+* While staged rows replace stored ones, a note beside the table names them.  A
+  writer lost midway leaves the note, and the next writer finishes the
+  replacement from the staged rows before it does anything else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +92,46 @@ def partition_key(partitions=MONTHLY):
     raise ValueError(f"unknown partition layout {partitions!r}")
 
 
+def _note_path(target_path: str) -> str:
+    root, name = target_path.rstrip("/").rsplit("/", 1)
+    return f"{root}/_replacing/{name}"
+
+
+def _overwrite(spark: SparkSession, staged_path: str, target_path: str, partitions: Sequence[str]) -> None:
+    writer = spark.read.parquet(staged_path).write.mode("overwrite")
+    if partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+    writer.parquet(target_path)
+
+
+def replace_from_staged(
+    spark: SparkSession, staged_path: str, target_path: str, partitions: Sequence[str] = ()
+) -> None:
+    """Replace a table by staged rows; with ``partitions`` only the partitions that these rows hold.
+
+    Losing the writer at any point loses no row: :func:`finish_replacement`
+    repeats the replacement as long as its note stands.
+    """
+    note = spark.range(0, 1, 1, 1).select(
+        F.lit(staged_path).alias("staged_path"), F.lit(",".join(partitions)).alias("partitions")
+    )
+    note.write.mode("overwrite").parquet(_note_path(target_path))
+    _overwrite(spark, staged_path, target_path, partitions)
+    note.limit(0).write.mode("overwrite").parquet(_note_path(target_path))
+
+
+def finish_replacement(spark: SparkSession, target_path: str) -> None:
+    """Finish the table's replacement by a writer that was lost midway, if there is one."""
+    try:
+        notes = spark.read.schema("staged_path string, partitions string").parquet(_note_path(target_path)).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    for note in notes:
+        replace_from_staged(spark, note.staged_path, target_path, [p for p in note.partitions.split(",") if p])
+
+
 def _clustered(stored: DataFrame) -> DataFrame:
     """Rows range-partitioned by (month, province, hour) before a month-partitioned write.
 
@@ -101,20 +145,10 @@ def _clustered(stored: DataFrame) -> DataFrame:
 
 def write_partitioned_facts(readings: DataFrame, path: str, mode: str = "overwrite", partitions=MONTHLY) -> None:
     """Write readings partitioned by ``partitions``, clustered by month, day, province and hour."""
+    finish_replacement(readings.sparkSession, path)
     _clustered(to_fact_storage(readings)).write.mode(mode).partitionBy(*partitions).parquet(path)
 
 
-def overwrite_partitions(spark: SparkSession, staged_path: str, target_path: str, partitions=MONTHLY) -> None:
-    """Replace the target's partitions that the staged rows hold, and only those."""
-    staged = spark.read.schema(FACT_STORAGE).parquet(staged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(target_path)
-    )
-
-
 def touched_partitions(batch: DataFrame, partitions=MONTHLY) -> list[int]:
     """Partition keys a batch touches; refuses the batch (raises) when any reading key is null.
 
@@ -125,7 +159,7 @@ def touched_partitions(batch: DataFrame, partitions=MONTHLY) -> list[int]:
         F.count(F.when(null_key_condition(AIR_POLLUTION_KEY), 1)).alias("nulls")
     ).collect()
     if any(r.nulls for r in per) or any(r.part is None for r in per):
-        raise KeyViolation("readings upsert: null key in (province_id, date_time); nothing was written")
+        raise KeyViolation("readings: null key in (province_id, date_time); nothing was written")
     return sorted(r.part for r in per)
 
 
@@ -145,6 +179,7 @@ def upsert_facts(
     same landing, or when the batch has no landing order, the batch wins.  A null key refuses the whole batch before anything is
     written.  Returns the months touched.
     """
+    finish_replacement(spark, target_path)
     batch = to_fact_storage(batch)
     parts = touched_partitions(batch, partitions)
     if not parts:
@@ -161,21 +196,28 @@ def upsert_facts(
     merged = merged.select(*AIR_POLLUTION_KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
     merged_path = f"{staging_path}/merged"
     _clustered(conform(merged, FACT_STORAGE)).write.mode("overwrite").partitionBy(*partitions).parquet(merged_path)
-    overwrite_partitions(spark, merged_path, target_path, partitions)
+    replace_from_staged(spark, merged_path, target_path, partitions)
     return _months(parts, partitions)
 
 
 def append_facts(spark: SparkSession, target_path: str, batch: DataFrame, partitions=MONTHLY) -> None:
-    """Append readings only when no key is null, repeated in the batch or already stored."""
+    """Append readings only when no key is null, repeated in the batch or already stored.
+
+    Only the stored partitions that the batch touches are searched for its keys.
+    """
+    finish_replacement(spark, target_path)
     batch = to_fact_storage(batch)
-    check_no_null_keys(batch, AIR_POLLUTION_KEY, "readings append")
+    parts = touched_partitions(batch, partitions)
+    if not parts:
+        return
     if not repeated_keys(batch, AIR_POLLUTION_KEY).isEmpty():
         raise KeyViolation("readings append: a key repeats within the batch; nothing was written")
-    stored = spark.read.schema(FACT_STORAGE).parquet(target_path).select(*AIR_POLLUTION_KEY, *partitions)
+    stored = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(partition_key(partitions).isin(parts))
+    stored = stored.select(*AIR_POLLUTION_KEY, *partitions)
     clash = batch.select(*AIR_POLLUTION_KEY, *partitions).join(stored, [*AIR_POLLUTION_KEY, *partitions], "left_semi")
     if not clash.isEmpty():
         raise KeyViolation("readings append: a key is already stored; nothing was written")
-    batch.write.mode("append").partitionBy(*partitions).parquet(target_path)
+    _clustered(batch).write.mode("append").partitionBy(*partitions).parquet(target_path)
 
 
 def upsert_dimension(
@@ -193,6 +235,7 @@ def upsert_dimension(
     Every non-key column is replaced, nulls included.  The result is staged
     and then replaces the table, columns in declared order.
     """
+    finish_replacement(spark, target_path)
     check_no_null_keys(batch, keys, "dimension upsert")
     if order:
         values = [c for c in batch.columns if c not in keys]
@@ -204,10 +247,10 @@ def upsert_dimension(
     kept = stored.join(batch.select(*keys), list(keys), "left_anti")
     merged = conform(kept.unionByName(batch), schema)
     merged.write.mode("overwrite").parquet(staging_path)
-    conform(spark.read.parquet(staging_path), schema).write.mode("overwrite").parquet(target_path)
+    replace_from_staged(spark, staging_path, target_path)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, target_path: str, schema: T.StructType, staging_path: str) -> None:
     """Drop and recreate a table with exactly the rows of ``df`` (staged first)."""
     conform(df, schema).write.mode("overwrite").parquet(staging_path)
-    conform(spark.read.parquet(staging_path), schema).write.mode("overwrite").parquet(target_path)
+    replace_from_staged(spark, staging_path, target_path)

@@ -20,10 +20,11 @@ from airshed.operators.upsert import (
     FACT_STORAGE,
     KeyViolation,
     append_facts,
+    finish_replacement,
+    partition_key,
+    replace_from_staged,
     replace_table,
     upsert_dimension,
-    overwrite_partitions,
-    partition_key,
     upsert_facts,
     write_partitioned_facts,
 )
@@ -54,6 +55,7 @@ def create_missing_tables(wh: Warehouse) -> list[str]:
     """Create each declared table that does not exist, empty, with its declared schema."""
     created = []
     for name, (schema, _key) in DECLARED.items():
+        finish_replacement(wh.spark, wh.path(name))
         if wh.exists(name):
             continue
         empty = wh.spark.createDataFrame([], schema)
@@ -71,6 +73,7 @@ def import_tables(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
         if name == FACTS:
             write_partitioned_facts(df, wh.path(name), partitions=wh.fact_partitions)
         else:
+            finish_replacement(wh.spark, wh.path(name))
             schema = DECLARED[name][0]
             conform(df, schema).write.mode("overwrite").parquet(wh.path(name))
         refresh_published(wh, name)
@@ -83,16 +86,16 @@ def partition_facts_by_month(wh: Warehouse, air_pollution: DataFrame) -> DataFra
     return wh.read_partitioned(FACTS).groupBy("ym").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stage_landed_payloads(wh: Warehouse, responses: DataFrame) -> DataFrame:
-    """Parse landed payloads once into a staging folder and append rejects to the quarantine.
+def stage_landed_payloads(wh: Warehouse, responses: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Parse landed payloads once into a staging folder and store rejects in the quarantine.
 
-    The quarantine is partitioned by ``load_id`` and overwritten per load, so a
-    rerun of the same load replaces its rows rather than adding copies.
+    A load repeated under the same ``load_id`` replaces its rejects; without
+    one, every call is a load of its own.
     """
     path = _staging(wh, "payloads")
     readings.stage_payloads(responses).write.mode("overwrite").parquet(path)
     staged = wh.spark.read.parquet(path)
-    write_quarantine(wh, readings.quarantine_from_staged(staged), path.rsplit("-", 1)[-1])
+    write_quarantine(wh, readings.quarantine_from_staged(staged), load_id)
     return staged
 
 
@@ -150,6 +153,7 @@ def repair_nan_measures(wh: Warehouse) -> list[int]:
     Returns the months touched.
     """
     spark = wh.spark
+    finish_replacement(spark, wh.path(FACTS))
     stored = wh.read_partitioned(FACTS)
     any_nan = None
     for p in POLLUTANTS:
@@ -163,7 +167,7 @@ def repair_nan_measures(wh: Warehouse) -> list[int]:
     fixed = touched.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in POLLUTANTS else F.col(c) for c in touched.columns])
     path = _staging(wh, "repair")
     conform(fixed, FACT_STORAGE).write.mode("overwrite").partitionBy(*wh.fact_partitions).parquet(path)
-    overwrite_partitions(spark, path, wh.path(FACTS), wh.fact_partitions)
+    replace_from_staged(spark, path, wh.path(FACTS), wh.fact_partitions)
     refresh_published(wh, FACTS)
     return sorted({p // 100 for p in parts}) if wh.fact_partitions == DAILY else parts
 

@@ -15,6 +15,7 @@ landings into micro-batches ends in the same tables.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.columns import ntz_literal
 from airshed.operators.ordering import last_by
-from airshed.operators.upsert import upsert_facts
+from airshed.operators.upsert import finish_replacement, replace_from_staged, upsert_facts
 from airshed.plans import loads, readings
 from airshed.schemas import API_RESPONSES, AQI
 from airshed.sources.tables import Warehouse
@@ -44,14 +45,23 @@ def _batch_load_time(batch: DataFrame, fixed: _dt.datetime | None) -> _dt.dateti
     return fixed or loads.default_load_time(batch)
 
 
-def apply_payload_batch(wh: Warehouse, batch: DataFrame, load_time: _dt.datetime | None = None) -> list[int]:
+def _load_id(checkpoint_path: str, batch_id: int) -> str:
+    """Name of a micro-batch, the same when the stream replays it."""
+    return f"{hashlib.sha256(checkpoint_path.encode()).hexdigest()[:12]}-{batch_id}"
+
+
+def apply_payload_batch(
+    wh: Warehouse, batch: DataFrame, load_time: _dt.datetime | None = None, load_id: str | None = None
+) -> list[int]:
     """Upsert one micro-batch of landed payloads into the readings; returns the months touched."""
     if batch.isEmpty():
         return []
-    staged = loads.stage_landed_payloads(wh, batch)
+    staged = loads.stage_landed_payloads(wh, batch, load_id)
     lt = _batch_load_time(batch, load_time)
     readings_ = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(lt))
-    return upsert_facts(wh.spark, wh.path(loads.FACTS), readings_, loads._staging(wh, "stream"), wh.fact_partitions)
+    months = upsert_facts(wh.spark, wh.path(loads.FACTS), readings_, loads._staging(wh, "stream"), wh.fact_partitions)
+    loads.refresh_published(wh, loads.FACTS)
+    return months
 
 
 def _start(stream: DataFrame, handler: Callable, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:
@@ -75,12 +85,11 @@ def incremental_ingest(
     defaults to ``availableNow``; a scheduled refresh passes
     ``{"processingTime": "30 minutes"}``.
     """
-    if not wh.exists(loads.FACTS):
-        loads.create_missing_tables(wh)
+    loads.create_missing_tables(wh)
     stream = landed_payload_stream(wh.spark, landing_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_payload_batch(wh, batch, load_time)
+        apply_payload_batch(wh, batch, load_time, _load_id(checkpoint_path, batch_id))
 
     return _start(stream, handle, checkpoint_path, trigger)
 
@@ -125,7 +134,7 @@ def streaming_monthly_rollup(
     stream = landed_payload_stream(wh.spark, landing_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = apply_payload_batch(wh, batch)
+        months = apply_payload_batch(wh, batch, load_id=_load_id(checkpoint_path, batch_id))
         refresh_monthly_rollup(wh, months)
 
     return _start(stream, handle, checkpoint_path, trigger)
@@ -148,12 +157,13 @@ def merge_latest_readings(wh: Warehouse, batch: DataFrame) -> None:
     cols = ["province_id", "date_time", AQI, "pm2_5", "pm10", "fetched_at", "response_id", "pos"]
     candidates = staged.select(*cols)
     path = wh.path(LATEST_READING)
+    finish_replacement(wh.spark, path)
     if wh.exists(LATEST_READING):
         candidates = candidates.unionByName(wh.spark.read.parquet(path).select(*cols))
     latest = last_by(candidates, ["province_id"], ["date_time", "fetched_at", "response_id", "pos"])
     tmp = loads._staging(wh, "latest")
     latest.write.mode("overwrite").parquet(tmp)
-    wh.spark.read.parquet(tmp).write.mode("overwrite").parquet(path)
+    replace_from_staged(wh.spark, tmp, path)
 
 
 def latest_reading_stream(

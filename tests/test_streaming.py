@@ -66,3 +66,14 @@ def test_latest_reading_stream_equals_batch(spark, landing):
     streamed = sorted(map(tuple, ingest.read_latest_readings(wh).collect()))
     batch = readings.latest_reading_per_province(readings.staged_readings(readings.stage_payloads(responses)))
     assert streamed == sorted(map(tuple, batch.collect()))
+
+
+def test_a_replayed_batch_adds_no_rejects(spark, landing):
+    path, responses = landing
+    wh = Warehouse(spark, new_run_dir(spark, "q"))
+    loads.create_missing_tables(wh)
+    counts = []
+    for _ in range(2):
+        ingest.apply_payload_batch(wh, responses, load_id="stream-0")
+        counts.append(spark.read.parquet(wh.path(loads.QUARANTINE)).count())
+    assert counts[0] == counts[1] > 0

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import types as T
 
+from airshed.operators import upsert
 from airshed.operators.upsert import KeyViolation, append_facts, upsert_dimension, upsert_facts, write_partitioned_facts
 from airshed.schemas import AIR_POLLUTION, DAILY, MONTHLY, POPULATION
 from airshed.sources.tables import Warehouse, new_run_dir
@@ -119,3 +121,21 @@ def test_a_batch_without_landing_order_replaces_stored_hours(spark, warehouse):
     write_partitioned_facts(_batch(spark, [(1, T0, 1.0), (2, T0, 5.0)]), path)
     upsert_facts(spark, path, _facts(spark, [(1, T0, 2.0)]), f"{warehouse.root}/_staging/plain")
     assert {r.province_id: r.co for r in warehouse.read("air_pollution").collect()} == {1: 2.0, 2: 5.0}
+
+
+def test_a_writer_lost_midway_loses_no_row(spark, stored, monkeypatch):
+    wh = stored
+    path = wh.path("air_pollution")
+
+    def lost(*_):
+        # What a writer leaves that is lost after it removed the files of the partition it replaces.
+        shutil.rmtree(f"{path.removeprefix('file:')}/ym=202301" + ("/d=5" if wh.fact_partitions == DAILY else ""))
+        raise OSError("made-up loss of the writer")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(upsert, "_overwrite", lost)
+        with pytest.raises(OSError):
+            upsert_facts(spark, path, _batch(spark, [(1, T0, 7.0)]), f"{wh.root}/_staging/f", wh.fact_partitions)
+    assert (1, T0) not in [row[:2] for row in _state(wh)]
+    upsert_facts(spark, path, _batch(spark, [(2, T2, 8.0)]), f"{wh.root}/_staging/g", wh.fact_partitions)
+    assert _state(wh) == [(1, T0, 7.0), (1, T1, 2.0), (1, T2, 3.0), (2, T2, 8.0)]
