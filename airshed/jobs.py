@@ -111,13 +111,13 @@ def _responses(spark, data_dir):
 def normalize_readings(spark, data_dir, load_time: _dt.datetime | None = None):
     """Landed payloads flattened to reading rows (created_at = the run's load time).
 
-    Every payload that cannot be loaded goes to the quarantine with its
-    reason first; that pass keeps only rejected rows, so it writes little.
+    The payloads are parsed once, into a staging folder; those that cannot be
+    loaded go to the quarantine with their reason.
     """
     responses = _responses(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "normalize"))
-    loads.write_quarantine(wh, readings.validate_payloads(responses))
-    return readings.normalize_readings(responses, load_time or loads.default_load_time(responses))
+    staged = loads.stage_landed_payloads(wh, responses)
+    return readings.normalized(staged, load_time or loads.default_load_time(responses))
 
 
 def validate_payloads(spark, data_dir):
@@ -474,9 +474,11 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
     jdbc.load_to_database(
         batch.select(*cols, "fetched_at", "response_id", "pos"), url, table, jdbc.UPSERT,
         keys=("province_id", "date_time"), order=("fetched_at", "response_id", "pos"),
-        batch_size=1500, properties=props, staging_path=f"{run}/merged",
+        batch_size=1500, properties=props, staging_path=f"{run}/merged", read_by="date_time",
+    )
+    back = jdbc.read_table(
+        spark, url, table, {**props, "preferTimestampNTZ": "true"}, "date_time", *jdbc.bounds(stored, "date_time")
     )
-    back = jdbc.read_table(spark, url, table, {**props, "preferTimestampNTZ": "true"})
     from airshed.schemas import AIR_POLLUTION
     from airshed.sources.tables import conform
 

@@ -124,8 +124,12 @@ def normalize_readings(responses: DataFrame, created_at: _dt.datetime, zone: str
     session zone); ``created_at`` is the run's load time.  Repeated readings
     within or across payloads are kept; copies of one landed payload are not.
     """
-    readings = staged_readings(stage_payloads(responses, zone))
-    return readings.withColumn("created_at", ntz_literal(created_at)).select(*FACT_COLUMNS)
+    return normalized(stage_payloads(responses, zone), created_at)
+
+
+def normalized(staged: DataFrame, created_at: _dt.datetime) -> DataFrame:
+    """The reading rows of payloads parsed by :func:`stage_payloads`."""
+    return staged_readings(staged).withColumn("created_at", ntz_literal(created_at)).select(*FACT_COLUMNS)
 
 
 def dedupe_landed_payloads(responses: DataFrame) -> DataFrame:

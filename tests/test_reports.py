@@ -174,3 +174,27 @@ def test_rollup_refresh_replaces_only_touched_months(spark, tables, warehouse):
     loads.refresh_rollup(warehouse, [202301])
     again = sorted(map(repr, loads.read_rollup(warehouse).select(*reports.monthly_province_rollup(readings).columns).collect()))
     assert again == full
+
+
+def test_exposure_takes_the_census_known_at_the_time(spark, tables):
+    _, _, population = tables
+    days = [dt.datetime(2020, 5, 1), dt.datetime(2021, 5, 1), dt.datetime(2024, 5, 1)]
+    readings = spark.createDataFrame([(1, 1, 90.0, *[None] * 7, day, LOAD) for day in days], AIR_POLLUTION)
+    rows = _by(reports.exposure_asof_census(reports.monthly_province_rollup(readings), population).collect(), "year")
+    assert {year: (r.census_year, r.avg_co) for (year,), r in rows.items()} == {2021: (2021, 0.1), 2024: (2022, 0.09)}
+
+
+def test_national_means_weigh_provinces_by_people(tables):
+    readings, _, population = tables
+    rows = _by(reports.population_weighted_exposure(reports.monthly_stats(readings), population).collect(), "month")
+    assert rows[(1,)].provinces == 2
+    assert rows[(1,)].weighted_co == pytest.approx((20.0 * 1000 + 40.0 * 500) / 1500)
+    assert rows[(3,)].weighted_co == 60.0 and rows[(1,)].weighted_pm10 is None
+
+
+def test_national_summary_names_the_worst_province(tables):
+    readings, province, _ = tables
+    rows = _by(reports.national_monthly_summary(reports.monthly_stats(readings), province).collect(), "month")
+    january = rows[(1,)]
+    assert (january.provinces, january.readings, january.avg_air_quality_index) == (4, 5, 1.8)
+    assert (january.worst_province_name, january.worst_avg_air_quality_index) == ("Beta", 3.0)
