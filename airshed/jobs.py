@@ -477,7 +477,7 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
         batch_size=1500, properties=props, staging_path=f"{run}/merged", read_by="date_time",
     )
     back = jdbc.read_table(
-        spark, url, table, {**props, "preferTimestampNTZ": "true"}, "date_time", *jdbc.bounds(stored, "date_time")
+        spark, url, table, {**props, "preferTimestampNTZ": "true"}, "province_id", *jdbc.bounds(stored, "province_id")
     )
     from airshed.schemas import AIR_POLLUTION
     from airshed.sources.tables import conform
