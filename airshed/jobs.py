@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.columns import ntz_literal
 from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests
+from airshed.sources import files
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
 STORED = ("air_pollution", "province", "population", "run_logs")
@@ -214,6 +215,19 @@ def publish_views(spark, data_dir):
 
 # Dimensions ----------------------------------------------------------------
 
+def import_gazetteer_csv(spark, data_dir):
+    """Records of all gazetteer exports by file and position.
+
+    The files are parsed once, into a staging folder; those that cannot be used
+    go to ``unusable_files`` beside it, with their reason.
+    """
+    wh = Warehouse(spark, new_run_dir(spark, "gazetteer-csv"))
+    files.parse_gazetteer_files(_t(spark, data_dir, "gazetteer_files")).write.parquet(wh.path("parsed"))
+    parsed = wh.read("parsed")
+    parsed.filter("reason is not null").select("file_id", "reason").write.parquet(wh.path("unusable_files"))
+    return dimensions.gazetteer_scan(parsed.filter("reason is null"), key=("file_id", "record_no"))
+
+
 def province_dimension(spark, data_dir):
     """One row per province name with an id in order of first appearance and the first line's point."""
     return dimensions.province_dimension(_t(spark, data_dir, "gazetteer"))

@@ -27,14 +27,14 @@ TOTAL_AGE_GROUP = "Total"
 YEAR_COLUMN = re.compile(r"\d")
 
 
-def gazetteer_scan(gazetteer: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+def gazetteer_scan(gazetteer: DataFrame, tokens=MISSING_TOKENS, key=("line_no",)) -> DataFrame:
     """Gazetteer lines with missing-value tokens as null and coordinates as numbers.
 
     Tokens are matched exactly (case-sensitive, no trimming); other text is
-    kept verbatim.
+    kept verbatim.  ``key`` names the columns that number the lines.
     """
     return gazetteer.select(
-        "line_no",
+        *key,
         *[null_tokens(c, tokens).alias(c) for c in ("tambon_e", "amphoe_e", "changwat_e")],
         *[null_tokens(c, tokens).try_cast("double").alias(c) for c in ("lat", "long")],
     )
