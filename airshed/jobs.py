@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.functions.columns import ntz_literal
 from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests
-from airshed.sources import files
+from airshed.sources import files, workbook
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
 STORED = ("air_pollution", "province", "population", "run_logs")
@@ -228,6 +229,21 @@ def import_gazetteer_csv(spark, data_dir):
     return dimensions.gazetteer_scan(parsed.filter("reason is null"), key=("file_id", "record_no"))
 
 
+def read_census_workbook(spark, data_dir):
+    """Census rows of all workbooks by file and sheet row.
+
+    The workbooks are decoded once, into a staging folder; those that cannot be
+    used go to ``unusable_files`` beside it, with their reason.
+    """
+    wh = Warehouse(spark, new_run_dir(spark, "workbooks"))
+    books = _t(spark, data_dir, "census_workbooks").withColumnRenamed("file_id", "path")
+    workbook.decode_workbooks(books).write.parquet(wh.path("decoded"))
+    decoded, file_id = wh.read("decoded"), F.col("path").cast("bigint").alias("file_id")
+    workbook.unusable_workbooks(decoded).select(file_id, "reason").write.parquet(wh.path("unusable_files"))
+    rows = workbook.census_sheet_rows(decoded)
+    return rows.select(file_id, *rows.columns[1:])
+
+
 def province_dimension(spark, data_dir):
     """One row per province name with an id in order of first appearance and the first line's point."""
     return dimensions.province_dimension(_t(spark, data_dir, "gazetteer"))

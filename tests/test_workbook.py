@@ -6,6 +6,7 @@ import io
 import os
 import zipfile
 
+from airshed import jobs
 from airshed.sources import workbook
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -54,3 +55,24 @@ def test_census_rows_from_a_folder(spark, tmp_path):
     assert out.columns == ["row_no", "region", "province", "age_group", "y2021", "y2022"]
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(5, "North", "Alpha Province", "Total", 900.0, 1000.5), (6, None, "Beta Province", "Total", None, 7.0)]
+
+
+def test_workbooks_are_read_by_their_own_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, prefix: f"{tmp_path}/run")
+    whole = _xlsx(ROWS, SHARED)
+    # Other made-up years in other places, and a copy cut off on purpose.
+    other = _xlsx(ROWS, ["Region", "Age group", "Province", "2019 ", "North", "Total"])
+    rows = [(1, whole), (2, other), (3, whole[:200]), (4, None), (5, _xlsx(ROWS[: ROWS.index('<row r="4">')], SHARED))]
+    spark.createDataFrame(rows, "file_id bigint, content binary").write.parquet(f"{tmp_path}/census_workbooks.parquet")
+    out = jobs.read_census_workbook(spark, str(tmp_path))
+    columns = ["file_id", "row_no", "region", "province", "age_group", "y2019", "y2021", "y2022"]
+    assert sorted(out.columns) == sorted(columns)
+    out = out.select(columns)
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[:2]) == [
+        (1, 5, "North", "Alpha Province", "Total", None, 900.0, 1000.5),
+        (1, 6, None, "Beta Province", "Total", None, None, 7.0),
+        (2, 5, "North", "Total", "Alpha Province", 1000.5, 900.0, None),
+        (2, 6, None, "Total", "Beta Province", 7.0, None, None),
+    ]
+    unusable = {r.file_id: r.reason for r in spark.read.parquet(f"{tmp_path}/run/unusable_files").collect()}
+    assert sorted(unusable) == [3, 4, 5] and "BadZipFile" in unusable[3]
