@@ -444,13 +444,13 @@ def full_elt_run(
     data_dir,
     pipeline_name: str = "air_quality_elt",
     load_time: _dt.datetime | None = None,
-    province_ids=requests.DEFAULT_PROVINCE_IDS,
+    province_ids=None,
     start_date: _dt.date = requests.DEFAULT_START,
     end_date: _dt.date = requests.DEFAULT_END,
 ):
     """One scheduled run over a warehouse copy of the stored tables; returns its ledger rows.
 
-    It loads the given provinces (None: all) and days.
+    It loads all provinces, or only the given ones, and the given days.
     """
     from airshed.plans import pipeline
 

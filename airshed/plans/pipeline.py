@@ -66,7 +66,7 @@ def full_elt_run(
     landed: DataFrame,
     pipeline_name: str = "air_quality_elt",
     load_time: _dt.datetime | None = None,
-    province_ids: Sequence[int] | None = requests.DEFAULT_PROVINCE_IDS,
+    province_ids: Sequence[int] | None = None,
     start_date: _dt.date = requests.DEFAULT_START,
     end_date: _dt.date = requests.DEFAULT_END,
     config: Mapping | None = None,
@@ -74,8 +74,8 @@ def full_elt_run(
 ) -> DataFrame:
     """Run the whole load once and return the ledger rows it appended.
 
-    ``landed`` are the payloads landed by the fetch for this run; only those
-    of the configured provinces are loaded.  ``config`` is stored without
+    ``landed`` are the payloads landed by the fetch for this run; with
+    ``province_ids`` only those of these provinces are loaded.  ``config`` is stored without
     secret-looking keys.  ``clock`` gives event times (default: now, UTC).
     """
     spark = wh.spark

@@ -70,6 +70,21 @@ def test_failed_run_records_fail_and_raises(spark, warehouse):
     assert "KeyViolation" in fail.logs and fail.config is not None
 
 
+def test_run_loads_every_province(spark, warehouse):
+    from airshed.schemas import API_RESPONSES, GAZETTEER
+
+    # made-up landed payloads
+    body = '{"list":[{"dt":1675191600,"main":{"aqi":2},"components":{"co":3}}]}'
+    landed = spark.createDataFrame(
+        [(i, i, 1.0, 1.0, "current", None, None, T, 200, body) for i in (1, 6, 70)], API_RESPONSES
+    )
+    gazetteer = spark.createDataFrame([(1, "T1", "D1", "Alpha", "1.0", "2.0", None)], GAZETTEER)
+    census = spark.createDataFrame([(1, "North", "Alpha Province", "Total", 5.0)],
+                                   "row_no bigint, region string, province string, age_group string, y2022 double")
+    pipeline.full_elt_run(warehouse, gazetteer, census, landed)
+    assert sorted(r.province_id for r in warehouse.read("air_pollution").collect()) == [1, 6, 70]
+
+
 def test_secret_values_leave_config_text(spark):
     # Invented credentials.
     texts = ['{"api_key": "ab\\"c", "city": "x"}', '{"db":{"Password":12,"host":"h"},"tokens":["a","b"]}', None, "{}"]
