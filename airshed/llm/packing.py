@@ -1,6 +1,6 @@
 """Packing texts into training batches with little padding.
 
-Texts are cut into sequences of at most ``longest`` words.  A global histogram
+Texts are cut into sequences of at most ``longest`` tokens.  A global histogram
 of sequence lengths decides the length buckets: dynamic programming finds the
 boundaries with the least padding.  Inside a bucket all sequences are padded to
 its boundary, and batches take as many as a budget of tokens allows.
@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airshed.llm.common import SPACE, free_name, staged, text_of, word_count
+from airshed.llm.common import SPACE, free_name, staged, text_of
+from airshed.llm.token_counts import cut_by_tokens, default_model
 
 # Batches are numbered inside shares of a bucket of at least this many batches.
 SHARE = 64
@@ -30,7 +31,7 @@ def length_buckets(histogram: np.ndarray, buckets: int) -> list[int]:
     if not lengths.size:
         return []
     count = np.concatenate([[0], np.cumsum(histogram[lengths], dtype=float)])
-    # Padded size of the best division of the first i lengths; what the words
+    # Padded size of the best division of the first i lengths; what the tokens
     # themselves take is the same for every division.
     best = np.concatenate([[0.0], np.full(lengths.size, np.inf)])
     cuts = []
@@ -49,22 +50,30 @@ def length_buckets(histogram: np.ndarray, buckets: int) -> list[int]:
     return ends[::-1]
 
 
-def sequences(docs: DataFrame, text_col: str = "text", longest: int = 2048) -> DataFrame:
-    """Replace each row by its text's sequences of at most ``longest`` words.
+def sequences(docs: DataFrame, text_col: str = "text", longest: int = 2048, model_path: str | None = None) -> DataFrame:
+    """Replace each row by its text's sequences of at most ``longest`` tokens.
 
-    Adds ``piece`` (from 0) and ``length`` (words).  The pieces of a text, one
-    after another, are the text.  A null text, an empty one and one of white
-    space alone give one sequence of length 0.
+    Adds ``piece`` (from 0) and ``length`` (tokens under the vocabulary file
+    ``model_path``, by default :func:`default_model`).  The pieces of a text, one
+    after another, are the text.  Sequences of white space alone have length 0; a
+    null text, an empty one and one of white space alone give one of them.
     """
-    words, found = free_name(docs, "words"), free_name(docs, "found")
-    text, word = text_of(text_col), rf"[{SPACE}]*+[^{SPACE}]++"
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?:{word}){{1,{longest}}}+(?:[{SPACE}]++\z)?"), F.lit(0))
-    cut = F.when(
-        F.col(words) <= longest, F.array(F.struct(text.alias("text"), F.col(words).cast("int").alias("length")))
-    ).otherwise(F.transform(pieces, lambda p: F.struct(p.alias("text"), word_count(p).cast("int").alias("length"))))
+    cut, found = free_name(docs, "cut"), free_name(docs, "found")
+    # Texts of white space alone stay whole.
+    text = text_of(text_col)
+    blank = ~F.regexp_like(text, F.lit(f"[^{SPACE}]"))
+    rows = docs.withColumn(cut, cut_by_tokens(F.when(blank, "").otherwise(text), model_path or default_model(), longest))
+
+    def piece(p: Column) -> Column:
+        part = F.when(F.size(f"{cut}.sizes") == 1, text).otherwise(F.substring(text, p["starts"] + 1, p["sizes"]))
+        return F.struct(part.alias("text"), p["tokens"].alias("length"))
+
+    pieces = F.transform(F.arrays_zip(f"{cut}.starts", f"{cut}.sizes", f"{cut}.tokens"), piece)
     kept = [c for c in docs.columns if c != text_col]
-    rows = docs.withColumn(words, word_count(text)).select(*kept, F.posexplode(cut).alias("piece", found))
-    return rows.select(*kept, F.col(found)["text"].alias(text_col), "piece", F.col(found)["length"].alias("length"))
+    rows = rows.select(*kept, F.posexplode(pieces).alias("piece", found))
+    part = F.col(found)["text"]
+    length = F.when(F.regexp_like(part, F.lit(f"[^{SPACE}]")), F.col(found)["length"]).otherwise(0)
+    return rows.select(*kept, part.alias(text_col), "piece", length.alias("length"))
 
 
 def pack(
@@ -74,6 +83,7 @@ def pack(
     buckets: int = 16,
     batch_tokens: int = 65536,
     keep_text: bool = True,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Sequences of all texts with the batch each belongs to.
 
@@ -89,7 +99,7 @@ def pack(
     """
     if batch_tokens < longest:
         raise ValueError("a batch must hold at least one sequence of the longest length")
-    rows = sequences(docs.drop("piece", "length", "bucket", "batch"), text_col, longest)
+    rows = sequences(docs.drop("piece", "length", "bucket", "batch"), text_col, longest, model_path)
     rows = staged(rows if keep_text else rows.drop(text_col), "sequences")
     histogram = np.zeros(longest + 1, np.int64)
     for r in rows.groupBy("length").agg(F.count("*").alias("n")).collect():

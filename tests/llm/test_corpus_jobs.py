@@ -74,11 +74,12 @@ def test_buckets_have_the_least_padding():
         assert len(ends) <= most and padded(ends) == min(padded((*c, lengths[-1])) for c in choices)
 
 
-def test_batches_hold_every_word_within_the_budget(docs):
+def test_batches_hold_every_token_within_the_budget(docs):
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=default_model())
     rows = pack(docs, longest=32, buckets=4, batch_tokens=256).collect()
     texts, batches = defaultdict(list), defaultdict(list)
     for r in rows:
-        assert r.length == len(r.text.split()) <= 32
+        assert r.length == (len(tokenizer.encode(r.text)) if r.text.split() else 0) <= 32
         texts[r.doc_id].append((r.piece, r.text))
         if r.length:
             batches[r.batch].append(r)
@@ -91,6 +92,25 @@ def test_batches_hold_every_word_within_the_budget(docs):
     assert {i: "".join(t for _, t in sorted(texts[i])) for i in whole} == whole
 
 
+def test_texts_are_cut_by_tokens():
+    path = default_model()
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        counts = WordCounts(file.read())
+    rng = random.Random(6)
+    bits = [" ", "  ", "a", "the ", "\n", "internationally ", "é", "▁", "日本", "😀", ". ", "x9" * 40, " " * 30, "word "]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(600)]
+    texts += ["", "日本語" * 3000, "qz7" * 5000, " " * 500, "a\n" * 2000, "word " * 3000]
+    for separable in (True, False):
+        counts.separable = separable
+        for text, pieces in zip(texts, counts.cut(texts, 24), strict=True):
+            ends = list(itertools.accumulate((size for size, _ in pieces), initial=0))
+            assert ends[-1] == len(text)
+            parts = [text[a:b] for a, b in itertools.pairwise(ends)]
+            assert [n for _, n in pieces] == [len(ids) for ids in tokenizer.encode(parts)] and max(n for _, n in pieces) <= 24
+            assert len(pieces) <= 1 + len(tokenizer.encode(text)) / 8
+
+
 @pytest.mark.parametrize("block", [4096, 16])
 def test_search_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK", block)
