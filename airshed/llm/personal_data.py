@@ -36,6 +36,17 @@ class Kind:
 # matches as the plain patterns, in time linear in the text.
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _PART = r"[0-9]++"
+# Countries by the length of their account numbers.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items()
+)
 KINDS = (
     Kind("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9,
          "e-?mail|contact|write|mailto", "example|noreply"),
@@ -45,7 +56,7 @@ KINDS = (
          "card|visa|credit|debit|payment", "order|serial|isbn|tracking"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7,
          "phone|tel|call|mobile|fax|whatsapp", "order|serial|version"),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9])++", 0.8,
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Z0-9])", 0.8,
          "iban|account|bank|transfer", "serial|order"),
 )
 CONTEXT = 40
