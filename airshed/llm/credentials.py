@@ -68,10 +68,10 @@ def find_secrets(
     A span has ``first`` and ``last`` (code points, end exclusive), ``kind``,
     ``digest`` (SHA-256 of the value, which itself is not kept), ``owners`` and
     ``repositories`` (how many hold the same value anywhere in the corpus; a
-    repository belongs to its owner) and ``verdict``: ``example`` for a value
-    that at least ``example_owners`` owners hold or that uses fewer than eight
-    different characters, ``live`` for any other value of a single owner, else
-    ``shared``.  No span is dropped for its verdict.
+    repository belongs to its owner), ``verdict``: ``example`` for a value that
+    at least ``example_owners`` owners hold, ``live`` for any other value of a
+    single owner, else ``shared``, and ``varied``: whether the value has at least
+    eight different characters.  No span is dropped for its verdict.
 
     Null and empty texts have no spans; null owners count as one owner, null
     repositories as one repository of their owner.  Repeated rows each give a
@@ -106,7 +106,7 @@ def find_secrets(
         F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
     )
     verdict = (
-        F.when((F.col("owners") >= example_owners) | ~F.col("span.varied"), "example")
+        F.when(F.col("owners") >= example_owners, "example")
         .when(F.col("owners") == 1, "live")
         .otherwise("shared")
     )
@@ -114,7 +114,7 @@ def find_secrets(
         row,
         F.struct(
             "span.first", "span.order", "span.last", "span.kind", "digest", "owners", "repositories",
-            verdict.alias("verdict"),
+            verdict.alias("verdict"), "span.varied",
         ).alias("span"),
     )
     # One array per document, as long as the document's own list of spans.

@@ -57,6 +57,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.size(F.filter(secrets, lambda s: s["verdict"] == verdict)).cast("long").alias(f"n_{verdict}")
             for verdict in ("live", "shared", "example")
         ],
+        F.size(F.filter(secrets, lambda s: ~s["varied"])).cast("long").alias("n_unvaried"),
     )
 
 
