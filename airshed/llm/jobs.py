@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.bpe import decode, encode
 from airshed.llm.common import is_held_out, text_of
 from airshed.llm.credentials import find_secrets
 from airshed.llm.exact_dedup import find_copies
@@ -122,3 +123,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each text stays, white space aside."""
     return find_copies(read_table(spark, data_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they give back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = decode(encode(docs))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
