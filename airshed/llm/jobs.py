@@ -23,6 +23,7 @@ from airshed.llm.spans import count_kind, listing
 from airshed.llm.token_counts import count_tokens, default_model
 from airshed.llm.toxicity import score_toxicity, train_toxicity
 from airshed.llm.vector_search import top_matches
+from airshed.llm.whitening import usable, whiten
 from airshed.sources.tables import read_table
 
 # A text scoring less is rejected.  Low, since losing good text costs more than keeping some bad.
@@ -135,3 +136,17 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to four whitened coordinates of each vector, its entries taken as 256ths rounded down."""
+    vectors = read_table(spark, data_dir, "embeddings").where(usable("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long"))
+    found = whiten(vectors.select("vec_id", steps.alias("steps")), "steps", components=4)
+    # Null where the sum does not fit a long.
+    off = F.zip_with("steps", "sums", lambda x, s: F.try_subtract(F.try_multiply(F.col("fitted").cast("long"), x), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    parts = F.arrays_zip("whitened", "explained")
+    rows = found.select("vec_id", F.col("fitted").cast("long").alias("n"), deviation.alias("deviation"), "identity_error",
+                        F.posexplode(parts).alias("place", "part"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
