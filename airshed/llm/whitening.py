@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRow, IndexedRowMatrix
@@ -51,7 +52,9 @@ def _blocks(vectors: DataFrame, mean: list[float], rows: int) -> BlockMatrix:
     """The ``row, x`` vectors less their mean as blocks; rows that are absent are zero."""
     centred = F.zip_with("x", F.lit(mean), lambda a, b: a - b)
     indexed = MLUtils.convertVectorColumnsFromML(vectors.select("row", array_to_vector(centred).alias("vector")), "vector")
-    return IndexedRowMatrix(indexed, rows, len(mean)).toBlockMatrix(BLOCK_ROWS, max(len(mean), 1))
+    blocks = IndexedRowMatrix(indexed, rows, len(mean)).toBlockMatrix(BLOCK_ROWS, max(len(mean), 1))
+    # A product reads its blocks several times; lost ones are made again.
+    return blocks.persist(StorageLevel.DISK_ONLY)
 
 
 def _scatter(blocks: BlockMatrix) -> np.ndarray:
