@@ -15,9 +15,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,12 @@ PART = 1 << 16
 # Neighbours joined by one task before the joined tokens are dealt out again.
 JOINED = 16
 # Words up to this length are remembered, so many of them at a time.
-SHORT, REMEMBERED = 64, 1 << 19
+SHORT, REMEMBERED = 64, 1 << 18
+# Characters, or tokens, that a task works on at once.
+AT_ONCE = 1 << 19
 
+# Most words: letters, and marks behind them.
+_SIMPLE = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
 _WORD = re.compile(rf"[^{SPACE}]+")
 _GAP = re.compile(rf"[{SPACE}]")
 _PARTS = "row long, word int, part int, kind string, text string"
@@ -53,29 +57,55 @@ class Encoder:
         # White space only parts words here; vocabularies that keep it in their tokens encode whole texts.
         probe = "a b\n c \t1"
         self.separable = plain and self._plain([probe])[0] == sum(self._plain(["a", "b", "c", "1"]), [])
-        self.known: dict[str, list[int]] = {}
-        # Inside a word no symbol carries the mark of its end.
-        model = parts["model"]
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
-        self.inner = models.BPE(vocab=model["vocab"], merges=merges) if model["type"] == "BPE" else None
-        self.separable = self.separable and self.inner is not None and not model.get("continuing_subword_prefix")
+        self.separable &= parts["model"]["type"] == "BPE" and not parts["model"].get("continuing_subword_prefix")
+        self.spelling = self._spelling()
+        # Ids as the bytes of 32-bit integers.
+        self.known: dict[str, bytes] = {}
+
+    def _spelling(self) -> dict[int, str] | None:
+        """How the tokenizer spells letters and marks, if it leaves a simple word's letters and its marks together."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters, marks = string.ascii_letters, ".,;:!?"
+        spelt = normal.normalize_str(letters + marks) if normal else letters + marks
+        pieces = [piece for piece, _ in split.pre_tokenize_str(spelt)] if split else []
+        if [len(piece) for piece in pieces] != [len(letters), len(marks)] or not self.separable:
+            return None
+        return str.maketrans(letters + marks, "".join(pieces))
+
+    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word, simple ones without all that other text needs."""
+        other = []
+        for word in words:
+            if self.spelling and (parts := _SIMPLE.fullmatch(word)):
+                pieces = [piece.translate(self.spelling) for piece in parts.groups() if piece]
+                yield word, np.array([t.id for p in pieces for t in self.tokenizer.model.tokenize(p)], np.int32).tobytes()
+            else:
+                other.append(word)
+        for word, ids in zip(other, self._plain(other), strict=True):
+            yield word, np.array(ids, np.int32).tobytes()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @cached_property
+    def inner(self) -> models.BPE:
+        """The same merges where no symbol carries the mark of a word's end."""
+        model = json.loads(self.tokenizer.to_str())["model"]
+        return models.BPE(vocab=model["vocab"], merges=[tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each whole text."""
         if not self.separable:
-            yield from (np.array(ids, np.int32) for part in in_parts(texts) for ids in self._plain(part))
+            yield from (np.array(ids, np.int32) for part in in_parts(texts, AT_ONCE) for ids in self._plain(part))
             return
-        for part in in_parts(texts):
+        for part in in_parts(texts, AT_ONCE):
             split = [_WORD.findall(text) for text in part]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             new = [word for word in set().union(*split) if word not in self.known]
-            self.known.update(zip(new, self._plain(new), strict=True))
+            self.known.update(self._word_ids(new))
             for words in split:
-                yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
             for word in new:
                 if len(word) > SHORT:
                     del self.known[word]
@@ -152,6 +182,11 @@ def _encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(spec: str) -> Tokenizer:
+    return Tokenizer.from_str(spec)
+
+
 def default_vocabulary(name: str = "word_bpe_49k.json") -> str:
     """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -266,8 +301,8 @@ def decode(tokens: DataFrame, vocabulary: str | None = None, ids_col: str = "ids
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found = []
-            for part in in_parts(list(batch)):
-                found += _encoder(spec).tokenizer.decode_batch(list(map(np.ndarray.tolist, part)), skip_special_tokens=False)
+            for part in in_parts(list(batch), AT_ONCE):
+                found += _tokenizer(spec).decode_batch(list(map(np.ndarray.tolist, part)), skip_special_tokens=False)
             yield pd.Series(found, dtype=object)
 
     return tokens.withColumn(into, text(F.coalesce(F.array_compact(ids_col), F.array().cast("array<int>"))))
