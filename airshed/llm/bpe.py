@@ -44,11 +44,18 @@ _PARTS = "row long, word int, part int, kind string, text string"
 _TOKENS = "row long, word int, part int, joins boolean, ids array<int>"
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(spec: str) -> Tokenizer:
+    # A task has one core; threads of the library's own would take those of other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(spec)
+
+
 class Encoder:
     """One vocabulary file's tokenizer, with what it gave for the words seen last."""
 
     def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer = _tokenizer(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
@@ -93,22 +100,20 @@ class Encoder:
         model = json.loads(self.tokenizer.to_str())["model"]
         return models.BPE(vocab=model["vocab"], merges=[tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text."""
         if not self.separable:
-            yield from (np.array(ids, np.int32) for part in in_parts(texts, AT_ONCE) for ids in self._plain(part))
-            return
-        for part in in_parts(texts, AT_ONCE):
-            split = [_WORD.findall(text) for text in part]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [word for word in set().union(*split) if word not in self.known]
-            self.known.update(self._word_ids(new))
-            for words in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-            for word in new:
-                if len(word) > SHORT:
-                    del self.known[word]
+            return [np.array(ids, np.int32) for ids in self._plain(texts)]
+        split = [_WORD.findall(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [word for word in set().union(*split) if word not in self.known]
+        self.known.update(self._word_ids(new))
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word in new:
+            if len(word) > SHORT:
+                del self.known[word]
+        return found
 
     def tokens(self, symbols: str, last: bool) -> list[int]:
         """Ids for symbols of one unsplit word, ``last`` if they end it."""
@@ -182,11 +187,6 @@ def _encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(spec: str) -> Tokenizer:
-    return Tokenizer.from_str(spec)
-
-
 def default_vocabulary(name: str = "word_bpe_49k.json") -> str:
     """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -214,7 +214,7 @@ def _encode_parts(spec: str):
             ids = []
             for kind, text in zip(batch["kind"], batch["text"], strict=True):
                 if kind == "text":
-                    ids.append(next(encoder.encode([text])))
+                    ids += encoder.encode([text])
                 elif kind == "words":
                     ids.append([i for word in text.split(" ") for i in encoder.tokens(word, True)])
                 else:
@@ -259,35 +259,55 @@ def _encode_long(texts: DataFrame, spec: str, size: int) -> DataFrame:
     return whole.groupBy("row").agg(F.flatten(F.transform(in_order, lambda p: p["ids"])).alias("ids"))
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text", into: str = "ids", part: int = PART) -> DataFrame:
+def _texts_of(spec: str, tokens: list[np.ndarray]) -> list[str]:
+    return _tokenizer(spec).decode_batch(list(map(np.ndarray.tolist, tokens)), skip_special_tokens=False)
+
+
+def encode(
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    text_col: str = "text",
+    into: str = "ids",
+    decoded_into: str | None = None,
+    part: int = PART,
+) -> DataFrame:
     """Add the token ids of each whole text, as the tokenizers library gives them for a ``.json`` vocabulary.
 
-    No begin or end tokens are added; special tokens written out in a text are
-    recognised, as is the library's default.  Truncation and padding of the
-    vocabulary file are not applied.  Null and empty texts, and texts of white
-    space alone, get an empty array.  Texts longer than ``part`` characters are
-    encoded in parts by all tasks; the result does not depend on ``part``.  Every row stays, repeated ones too, and an
-    empty table stays empty.  A column already named ``into`` is replaced.
+    With ``decoded_into`` the text that :func:`decode` gives for these ids is
+    added too, in the same pass.  No begin or end tokens are added; special
+    tokens written out in a text are recognised, as is the library's default.
+    Truncation and padding of the vocabulary file are not applied.  Null and
+    empty texts, and texts of white space alone, get an empty array.  Texts
+    longer than ``part`` characters are encoded in parts by all tasks; the
+    result does not depend on ``part``.  Every row stays, repeated ones too,
+    and an empty table stays empty.  Columns already named ``into`` or
+    ``decoded_into`` are replaced.
     """
     spec = _read(vocabulary or default_vocabulary())
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(_encoder(spec).encode(list(texts))), dtype=object)
-
-    docs = docs.drop(into)
+    @F.pandas_udf("ids array<int>, decoded string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for texts in in_parts(list(batch), AT_ONCE):
+                ids = _encoder(spec).encode(texts)
+                yield pd.DataFrame({"ids": ids, "decoded": _texts_of(spec, ids) if decoded_into else None})
+
+    docs = docs.drop(into, *([decoded_into] if decoded_into else []))
+    found = free_name(docs, f"{into}_and_{decoded_into}")
+    added = {into: F.col(found)["ids"]} | ({decoded_into: F.col(found)["decoded"]} if decoded_into else {})
+    # Texts of vocabularies that keep white space are not cut.
+    is_long = (F.length(text_of(text_col)) > part) & F.lit(_encoder(spec).separable)
+    short = docs.where(~is_long).withColumn(found, coded(text_of(text_col))).withColumns(added).drop(found)
     if not _encoder(spec).separable:
-        return docs.withColumn(into, ids(text_of(text_col)))
-    is_long = F.length(text_of(text_col)) > part
-    row, found = free_name(docs, "row"), free_name(docs, "found")
-    short = docs.where(~is_long).withColumn(into, ids(text_of(text_col)))
+        return short
     # The number of a row must stay the same in both uses of the long texts.
+    row = free_name(short, "row")
     long = staged(docs.where(is_long).withColumn(row, F.monotonically_increasing_id()), "long_texts")
     tokens = _encode_long(long.select(F.col(row).alias("row"), text_of(text_col).alias("text")), spec, part)
-    tokens = tokens.select(F.col("row").alias(row), F.col("ids").alias(found))
-    long = long.join(tokens, row, "left").withColumn(into, F.coalesce(found, F.array().cast("array<int>")))
-    return short.unionByName(long.select(*short.columns))
+    long = long.join(tokens.select(F.col("row").alias(row), F.col("ids").alias(into)), row)
+    if decoded_into:
+        long = decode(long, vocabulary, into, decoded_into)
+    return short.unionByName(long.drop(row))
 
 
 def decode(tokens: DataFrame, vocabulary: str | None = None, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
@@ -300,9 +320,7 @@ def decode(tokens: DataFrame, vocabulary: str | None = None, ids_col: str = "ids
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = []
             for part in in_parts(list(batch), AT_ONCE):
-                found += _tokenizer(spec).decode_batch(list(map(np.ndarray.tolist, part)), skip_special_tokens=False)
-            yield pd.Series(found, dtype=object)
+                yield pd.Series(_texts_of(spec, part), dtype=object)
 
     return tokens.withColumn(into, text(F.coalesce(F.array_compact(ids_col), F.array().cast("array<int>"))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.bpe import decode, encode
+from airshed.llm.bpe import encode
 from airshed.llm.common import is_held_out, text_of
 from airshed.llm.credentials import find_secrets
 from airshed.llm.exact_dedup import find_copies
@@ -129,7 +129,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they give back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs))
+    coded = encode(docs, decoded_into="decoded")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

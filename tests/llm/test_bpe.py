@@ -47,12 +47,12 @@ def test_joined_pieces_are_the_whole_words_tokens(library):
 def test_ids_and_texts_are_the_librarys(spark, texts, library, part):
     rows = [(i, t, "x", None) for i, t in enumerate(texts)] + [(-1, None, "x", None), (0, texts[0], "x", None), (None, "a b", None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, row long")
-    found = decode(encode(docs, part=part)).collect()
+    found = decode(encode(docs, part=part, decoded_into="row"), into="decoded").collect()
     assert len(found) == len(rows)
     for r in found:
         expected = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == expected, r.text
-        assert r.decoded == library.decode(expected, skip_special_tokens=False)
+        assert r.decoded == r.row == library.decode(expected, skip_special_tokens=False)
 
 
 def test_vocabulary_that_keeps_white_space(spark, texts):
