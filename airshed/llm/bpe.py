@@ -16,6 +16,7 @@ import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -36,8 +37,9 @@ SHORT, REMEMBERED = 64, 1 << 18
 # Characters, or tokens, that a task works on at once.
 AT_ONCE = 1 << 19
 
-# Most words: letters, and marks behind them.
-_SIMPLE = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+# Most words: letters that no neighbour changes, and marks behind them.
+_LETTERS, _MARKS = string.ascii_letters + "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)])), ".,;:!?"
+_SIMPLE = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 _WORD = re.compile(rf"[^{SPACE}]+")
 _GAP = re.compile(rf"[{SPACE}]")
 _PARTS = "row long, word int, part int, kind string, text string"
@@ -72,24 +74,29 @@ class Encoder:
     def _spelling(self) -> dict[int, str] | None:
         """How the tokenizer spells letters and marks, if it leaves a simple word's letters and its marks together."""
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        letters, marks = string.ascii_letters, ".,;:!?"
-        spelt = normal.normalize_str(letters + marks) if normal else letters + marks
-        pieces = [piece for piece, _ in split.pre_tokenize_str(spelt)] if split else []
-        if [len(piece) for piece in pieces] != [len(letters), len(marks)] or not self.separable:
+
+        def spell(text: str) -> list[str]:
+            return [piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
+
+        if not self.separable or split is None:
             return None
-        return str.maketrans(letters + marks, "".join(pieces))
+        spelt = {ord(c): "".join(spell(c)) for c in _LETTERS + _MARKS}
+        return spelt if spell(_LETTERS + _MARKS) == [_LETTERS.translate(spelt), _MARKS.translate(spelt)] else None
 
     def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """The ids of each word, simple ones without all that other text needs."""
-        other = []
+        other, tokenize = [], self.tokenizer.model.tokenize
         for word in words:
             if self.spelling and (parts := _SIMPLE.fullmatch(word)):
-                pieces = [piece.translate(self.spelling) for piece in parts.groups() if piece]
-                yield word, np.array([t.id for p in pieces for t in self.tokenizer.model.tokenize(p)], np.int32).tobytes()
+                letters, marks = parts.groups()
+                ids = [t.id for t in tokenize(letters.translate(self.spelling))]
+                if marks:
+                    ids += [t.id for t in tokenize(marks.translate(self.spelling))]
+                yield word, array("i", ids).tobytes()
             else:
                 other.append(word)
         for word, ids in zip(other, self._plain(other), strict=True):
-            yield word, np.array(ids, np.int32).tobytes()
+            yield word, array("i", ids).tobytes()
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
