@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ntz_literal
-from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests
+from airshed.plans import completion, dimensions, history, ledger, loads, quality, readings, renumber, reports, requests
 from airshed.sources import files, workbook
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
@@ -82,6 +82,12 @@ def regulation_priority(spark, data_dir):
     return reports.regulation_priority(_rollup(spark, data_dir), _t(spark, data_dir, "province"))
 
 
+def people_exposed_by_age_group(spark, data_dir, limit: float = 37.5):
+    """People of each age group, and those in provinces whose monthly mean pm2_5 exceeds a limit."""
+    tables = (_t(spark, data_dir, name) for name in ("air_pollution", "census_sheet", "province"))
+    return reports.people_exposed_by_age_group(*tables, limit)
+
+
 def exposure_asof_census(spark, data_dir):
     """Monthly mean pollutants per head of the latest census count not after the reading year."""
     return reports.exposure_asof_census(_rollup(spark, data_dir), _t(spark, data_dir, "population"))
@@ -146,6 +152,24 @@ def latest_reading_per_province(spark, data_dir):
     return ingest.read_latest_readings(wh)
 
 
+def air_quality_alert_stream(spark, data_dir, level: int = 4, max_files_per_trigger: int | None = None):
+    """Alerts raised and cleared per province by a stream over the landed payloads."""
+    from airshed.streaming import alerts
+
+    wh = Warehouse(spark, new_run_dir(spark, "alerts"))
+    query = alerts.air_quality_alert_stream(wh, _landing(data_dir), f"{wh.root}/_checkpoints/alerts", level,
+                                            max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return alerts.read_alerts(wh)
+
+
+def readings_history(spark, data_dir):
+    """Every landed version of each hourly reading, with the time it held, from a stored history."""
+    wh = Warehouse(spark, new_run_dir(spark, "history"))
+    history.extend_history(wh, _responses(spark, data_dir))
+    return history.read_history(wh)
+
+
 def late_arrivals(spark, data_dir):
     """How late readings land after their hour, per province and month."""
     return readings.late_arrivals(_responses(spark, data_dir))
@@ -207,6 +231,13 @@ def overwrite_dimension(spark, data_dir):
     return loads.overwrite_dimension(wh, _t(spark, data_dir, "gazetteer"))
 
 
+def renumber_provinces(spark, data_dir):
+    """Stored readings after the province table is rebuilt and every table takes its new ids."""
+    wh = new_warehouse(spark, data_dir, tables=("air_pollution", "province", "population"))
+    renumber.renumber_provinces(wh, _t(spark, data_dir, "gazetteer"))
+    return wh.read("air_pollution")
+
+
 def publish_views(spark, data_dir):
     """Publish the report views over a fresh warehouse copy of the stored tables."""
     wh = new_warehouse(spark, data_dir, tables=("air_pollution", "province", "population"))
@@ -220,13 +251,17 @@ def import_gazetteer_csv(spark, data_dir):
     """Records of all gazetteer exports by file and position.
 
     The files are parsed once, into a staging folder; those that cannot be used
-    go to ``unusable_files`` beside it, with their reason.
+    go to ``unusable_files`` beside it, with their reason, and records whose
+    fields don't fit their header to ``irregular_records``.
     """
     wh = Warehouse(spark, new_run_dir(spark, "gazetteer-csv"))
     files.parse_gazetteer_files(_t(spark, data_dir, "gazetteer_files")).write.parquet(wh.path("parsed"))
     parsed = wh.read("parsed")
-    parsed.filter("reason is not null").select("file_id", "reason").write.parquet(wh.path("unusable_files"))
-    return dimensions.gazetteer_scan(parsed.filter("reason is null"), key=("file_id", "record_no"))
+    unusable = parsed.filter("record_no is null").select("file_id", "reason")
+    unusable.write.parquet(wh.path("unusable_files"))
+    irregular = parsed.filter("record_no is not null and reason is not null").select("file_id", "record_no", "reason")
+    irregular.write.parquet(wh.path("irregular_records"))
+    return dimensions.gazetteer_scan(parsed.filter("record_no is not null"), key=("file_id", "record_no"))
 
 
 def read_census_workbook(spark, data_dir):
@@ -354,6 +389,11 @@ def pm25_percentiles_monthly(spark, data_dir):
     return quality.pm25_percentiles_monthly(_t(spark, data_dir, "air_pollution"))
 
 
+def complete_monthly_pm25(spark, data_dir):
+    """Observed and estimated mean pm2_5 for every province and month of the configured span."""
+    return completion.complete_monthly_pm25(_t(spark, data_dir, "air_pollution"))
+
+
 def hourly_coverage(spark, data_dir):
     """Share of hours with a stored reading per province and month of the configured span."""
     return quality.hourly_coverage(_t(spark, data_dir, "air_pollution"))
@@ -445,12 +485,12 @@ def full_elt_run(
     pipeline_name: str = "air_quality_elt",
     load_time: _dt.datetime | None = None,
     province_ids=None,
-    start_date: _dt.date = requests.DEFAULT_START,
-    end_date: _dt.date = requests.DEFAULT_END,
+    start_date: _dt.date | None = None,
+    end_date: _dt.date | None = None,
 ):
     """One scheduled run over a warehouse copy of the stored tables; returns its ledger rows.
 
-    It loads all provinces, or only the given ones, and the given days.
+    It loads all provinces and days, or only the given ones.
     """
     from airshed.plans import pipeline
 

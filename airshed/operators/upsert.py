@@ -24,6 +24,7 @@ themselves:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -120,15 +121,50 @@ def replace_from_staged(
     note.limit(0).write.mode("overwrite").parquet(_note_path(target_path))
 
 
-def finish_replacement(spark: SparkSession, target_path: str) -> None:
-    """Finish the table's replacement by a writer that was lost midway, if there is one."""
+def _notes(spark: SparkSession, path: str, schema: str) -> list:
     try:
-        notes = spark.read.schema("staged_path string, partitions string").parquet(_note_path(target_path)).collect()
+        return spark.read.schema(schema).parquet(path).collect()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return
+        return []
+
+
+_TOGETHER = "target_path string, staged_path string, columns string, partitions string"
+
+
+def replace_together(spark: SparkSession, staged: dict[str, tuple[str, T.StructType, Sequence[str]]]) -> None:
+    """Replace several whole tables of one warehouse by staged ones, ``{target: (staged, schema, partitions)}``.
+
+    Either none of them is replaced or all are: one note names them all before
+    the first is touched, and should the writer be lost, the next writer of any
+    table in the warehouse finishes the rest first.
+    """
+    note = spark.createDataFrame([(t, s, schema.json(), ",".join(p)) for t, (s, schema, p) in staged.items()], _TOGETHER).coalesce(1)
+    path = _note_path(f"{next(iter(staged)).rsplit('/', 1)[0]}/_together")
+    note.write.mode("overwrite").parquet(path)
+    _finish_together(spark, path)
+
+
+def _finish_together(spark: SparkSession, note_path: str) -> None:
+    notes = _notes(spark, note_path, _TOGETHER)
     for note in notes:
+        # A staged table without rows may have no file that tells its columns.
+        rows = spark.read.schema(T.StructType.fromJson(json.loads(note.columns))).parquet(note.staged_path)
+        _overwrite_whole(rows, note.target_path, [p for p in note.partitions.split(",") if p])
+    if notes:
+        spark.createDataFrame([], _TOGETHER).write.mode("overwrite").parquet(note_path)
+
+
+def _overwrite_whole(rows: DataFrame, target_path: str, partitions: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partitions).parquet(target_path)
+
+
+def finish_replacement(spark: SparkSession, target_path: str) -> None:
+    """Finish the table's replacement by a writer that was lost midway, if there is one."""
+    _finish_together(spark, _note_path(f"{target_path.rstrip('/').rsplit('/', 1)[0]}/_together"))
+    for note in _notes(spark, _note_path(target_path), "staged_path string, partitions string"):
         replace_from_staged(spark, note.staged_path, target_path, [p for p in note.partitions.split(",") if p])
 
 

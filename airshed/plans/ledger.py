@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +30,44 @@ NEW_RUNS = T.StructType(
 )
 
 
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*"')
+_COLON = re.compile(r"\s*:\s*")
+
+
+def _is_secret(key: str) -> bool:
+    return any(part in key.lower() for part in SECRET_KEY_PARTS)
+
+
+def without_secrets(config: str | None) -> str | None:
+    """JSON text with null for every value of a secret-looking key, at any depth; otherwise as written.
+
+    Of text that is no JSON nothing is kept, since nobody can tell what it holds.
+    """
+    if config is None:
+        return None
+    try:
+        json.loads(config)
+    except ValueError:
+        return None
+    kept, at, done = [], 0, 0
+    while string := _STRING.search(config, at):
+        at = string.end()
+        # In JSON only keys have a colon behind them.
+        if (colon := _COLON.match(config, at)) and _is_secret(json.loads(string[0], strict=False)):
+            _, at = json.JSONDecoder().raw_decode(config, colon.end())
+            kept += [config[done : colon.end()], "null"]
+            done = at
+    return "".join([*kept, config[done:]])
+
+
 def redact_text(config: str) -> Column:
-    """JSON text in which every value of a secret-looking key is null, at any depth."""
-    name = r'"[^"]*(?:' + "|".join(SECRET_KEY_PARTS) + r')[^"]*"'
-    value = r'(?:"(?:[^"\\]|\\.)*+"|\[[^\]]*\]|\{[^}]*\}|[^,}\]\s]+)'
-    return F.regexp_replace(config, rf"(?i)({name}\s*:\s*){value}", "$1null")
+    """The column's JSON text, see :func:`without_secrets`."""
+
+    @F.pandas_udf("string")
+    def redacted(texts: pd.Series) -> pd.Series:
+        return texts.map(without_secrets).astype(object)
+
+    return redacted(config)
 
 
 def redact_config(config: Mapping | None) -> str | None:
@@ -42,7 +77,7 @@ def redact_config(config: Mapping | None) -> str | None:
 
     def clean(v):
         if isinstance(v, Mapping):
-            return {k: clean(x) for k, x in v.items() if not any(s in str(k).lower() for s in SECRET_KEY_PARTS)}
+            return {k: clean(x) for k, x in v.items() if not _is_secret(str(k))}
         if isinstance(v, (list, tuple)):
             return [clean(x) for x in v]
         return v

@@ -119,20 +119,23 @@ def upsert_readings(
     wh: Warehouse,
     responses: DataFrame,
     load_time: _dt.datetime | None = None,
-    between: tuple[_dt.date, _dt.date] | None = None,
+    between: tuple[_dt.date | None, _dt.date | None] = (None, None),
 ) -> list[int]:
     """Merge landed payloads into the readings: new hours inserted, stored hours replaced.
 
     Per hour the last reading in landing order wins, carrying every non-key
     column (nulls included) and ``created_at`` = the load time.  Only months
     the batch touches are rewritten.  ``between`` limits the readings to those
-    from its first day through its last.  Returns the months touched.
+    from its first day through its last, where given.  Returns the months touched.
     """
     staged = stage_landed_payloads(wh, responses)
     load_time = load_time or default_load_time(responses)
     batch = staged.filter(F.col("reason").isNull()).withColumn("created_at", ntz_literal(load_time))
-    if between is not None:
-        batch = batch.filter(F.col("date_time").cast("date").between(*map(F.lit, between)))
+    first, last = between
+    if first is not None:
+        batch = batch.filter(F.col("date_time").cast("date") >= F.lit(first))
+    if last is not None:
+        batch = batch.filter(F.col("date_time").cast("date") <= F.lit(last))
     months = upsert_facts(wh.spark, wh.path(FACTS), batch, _staging(wh, "upsert"), wh.fact_partitions)
     refresh_published(wh, FACTS)
     return months
@@ -266,8 +269,14 @@ def register_tables(wh: Warehouse) -> None:
     wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}` LOCATION '{wh.root}/_catalog/{wh.database}.db'")
     for name in DECLARED:
         if wh.exists(name):
+            # Declared columns, since a table without rows may have no file that tells them.
+            parts = wh.fact_partitions if name == FACTS else ()
+            schema = FACT_STORAGE if name == FACTS else DECLARED[name][0]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            layout = f"PARTITIONED BY ({', '.join(parts)})" if parts else ""
             wh.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{wh.database}`.`{name}` USING parquet LOCATION '{wh.path(name)}'"
+                f"CREATE TABLE IF NOT EXISTS `{wh.database}`.`{name}` ({columns}) USING parquet {layout} "
+                f"LOCATION '{wh.path(name)}'"
             )
             refresh_published(wh, name)
 

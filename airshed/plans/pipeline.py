@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.upsert import KeyViolation, check_no_null_keys
-from airshed.plans import ledger, loads, requests
+from airshed.plans import ledger, loads
 from airshed.schemas import RUN_LOGS, RUN_LOGS_KEY
 from airshed.sources.tables import Warehouse, conform
 
@@ -67,15 +67,16 @@ def full_elt_run(
     pipeline_name: str = "air_quality_elt",
     load_time: _dt.datetime | None = None,
     province_ids: Sequence[int] | None = None,
-    start_date: _dt.date = requests.DEFAULT_START,
-    end_date: _dt.date = requests.DEFAULT_END,
+    start_date: _dt.date | None = None,
+    end_date: _dt.date | None = None,
     config: Mapping | None = None,
     clock=None,
 ) -> DataFrame:
     """Run the whole load once and return the ledger rows it appended.
 
     ``landed`` are the payloads landed by the fetch for this run; with
-    ``province_ids`` only those of these provinces are loaded.  ``config`` is stored without
+    ``province_ids`` only those of these provinces are loaded, and with
+    ``start_date`` or ``end_date`` only readings from or through that day.  ``config`` is stored without
     secret-looking keys.  ``clock`` gives event times (default: now, UTC).
     """
     spark = wh.spark
@@ -84,8 +85,8 @@ def full_elt_run(
     settings.update(
         {
             "province_ids": list(province_ids) if province_ids is not None else None,
-            "start_date": str(start_date),
-            "end_date": str(end_date),
+            "start_date": start_date and str(start_date),
+            "end_date": end_date and str(end_date),
         }
     )
     config_text = ledger.redact_config(settings)

@@ -31,6 +31,13 @@ def _checked(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ).withColumn("reason", rejection_reason("parsed"))
 
 
+def loadable_payloads(responses: DataFrame) -> DataFrame:
+    """Payloads that can be loaded, with their readings as the array ``list``."""
+    # Leaving a generator, the readings are parsed once, whatever later filters ask.
+    kept = F.when(F.col("reason").isNull(), F.array("parsed.list"))
+    return _checked(responses).select("response_id", "province_id", "fetched_at", F.explode(kept).alias("list"))
+
+
 def stage_payloads(responses: DataFrame, zone: str = "UTC") -> DataFrame:
     """Parse every payload once: one row per reading of a loadable body, one row per rejected payload.
 

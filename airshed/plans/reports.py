@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import month_of, nan_to_null, year_of
+from airshed.plans import dimensions
 from airshed.schemas import AQI, POLLUTANTS
 
 MONTH_KEY = ("province_id", "year", "month")
@@ -153,6 +154,28 @@ def exposure_pollutants_by_population(rollup: DataFrame, population: DataFrame)
     return out.orderBy("year", "month", "province_id")
 
 
+def people_exposed_by_age_group(
+    air_pollution: DataFrame, census: DataFrame, province: DataFrame, limit: float = 37.5
+) -> DataFrame:
+    """Each month, people by age group, and how many live in provinces whose mean pm2_5 exceeds ``limit``.
+
+    People are those of the sheet's latest year.  A province counts in the
+    months that have a mean for it, compared after rounding to 6 decimals.
+    """
+    year = max(int("".join(filter(str.isdigit, c))) for c in dimensions.year_columns(census))
+    known = F.col("province_id").isNotNull() & nan_to_null("num_population").isNotNull()
+    people = dimensions.population_by_age_group(census, province).where((F.col("year") == year) & known)
+    people = people.groupBy("province_id", "age_group").agg(F.sum("num_population").alias("people"))
+    means = air_pollution.groupBy("province_id", year_of().alias("year"), month_of().alias("month")).agg(
+        F.avg(nan_to_null("pm2_5")).alias("mean")
+    )
+    exposed = F.when(F.round("mean", 6) > limit, F.col("people")).otherwise(0.0)
+    sums = means.where("mean is not null").join(people, "province_id").groupBy("year", "month", "age_group").agg(
+        F.sum("people").alias("people"), F.sum(exposed).alias("exposed_people")
+    )
+    return sums.withColumn("exposed_share", F.try_divide("exposed_people", "people"))
+
+
 def air_quality_trend_next_month(rollup: DataFrame, province: DataFrame) -> DataFrame:
     """Monthly mean index beside the province's mean in its previous observed month.
 
@@ -610,3 +633,18 @@ select r.province_id, p.province_name, cast(date_trunc('week', r.date_time) as d
 from air_pollution r left join province p on r.province_id = p.province_id
 group by r.province_id, p.province_name, cast(date_trunc('week', r.date_time) as date)
 """
+
+PEOPLE_EXPOSED_BY_AGE_GROUP_SQL = f"""
+with g as (
+  select province_id, age_group, num_population as n from ({dimensions.POPULATION_BY_AGE_GROUP_SQL}) x
+  where year = (select max(year) from ({dimensions.UNPIVOT_CENSUS_YEARS_SQL}) y)
+    and province_id is not null and num_population is not null and not isnan(num_population)
+), m as (
+  select province_id, cast(extract(year from date_time) as int) as year, cast(extract(month from date_time) as int) as month,
+         avg(pm2_5) as mean
+  from air_pollution where pm2_5 is not null and not isnan(pm2_5) group by 1, 2, 3
+)
+select year, month, age_group, sum(n) as people, sum(case when round(mean, 6) > 37.5 then n else 0 end) as exposed_people,
+       case when sum(n) <> 0 then sum(case when round(mean, 6) > 37.5 then n else 0 end) / sum(n) end as exposed_share
+from m join g using (province_id) group by 1, 2, 3
+"""

@@ -75,7 +75,8 @@ def refetch_plan(
     e = ntz_literal(_dt.datetime(end_date.year, end_date.month, end_date.day))
     stored = (
         air_pollution.filter(F.col("province_id").isin(ids) & (F.col("date_time") >= s) & (F.col("date_time") < e))
-        .select("province_id", F.date_trunc("DAY", "date_time").alias("day"), F.date_trunc("HOUR", "date_time").alias("h"))
+        # Truncating would go through the session's zone, where a day may lack an hour.
+        .select("province_id", F.col("date_time").cast("date").cast("timestamp_ntz").alias("day"), F.hour("date_time").alias("h"))
         .groupBy("province_id", "day")
         .agg(F.count_distinct("h").alias("stored_hours"))
     )

@@ -88,8 +88,8 @@ def _records(text: str) -> Iterator[list[str]]:
             record = []
 
 
-def _gazetteer_records(content: bytes | None) -> list[list[str]]:
-    """The gazetteer columns of every record after the header."""
+def _gazetteer_records(content: bytes | None) -> list[tuple[list[str | None], str | None]]:
+    """The gazetteer columns of every record after the header, and a remark if it has too few or many fields."""
     if not content:
         raise ValueError("no content")
     records = _records(bytes(content).decode("utf-8-sig"))
@@ -99,9 +99,8 @@ def _gazetteer_records(content: bytes | None) -> list[list[str]]:
         raise ValueError(f"lacks columns {', '.join(missing)}")
     places, found = [header.index(h) for h in GAZETTEER_HEADERS], []
     for record in records:
-        if len(record) != len(header):
-            raise ValueError(f"record {len(found) + 1} has {len(record)} fields, the header {len(header)}")
-        found.append([record[i] for i in places])
+        remark = None if len(record) == len(header) else f"has {len(record)} fields, the header {len(header)}"
+        found.append(([record[i] if i < len(record) else None for i in places], remark))
     return found
 
 
@@ -110,7 +109,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for file_id, content in zip(batch["file_id"], batch["content"]):
             try:
-                rows = [(file_id, n, *record, None) for n, record in enumerate(_gazetteer_records(content), start=1)]
+                rows = [(file_id, n, *r, remark) for n, (r, remark) in enumerate(_gazetteer_records(content), start=1)]
             except ValueError as error:
                 rows = [(file_id, None, *[None] * len(GAZETTEER_HEADERS), str(error))]
             for i in range(0, len(rows), AT_ONCE):
@@ -122,7 +121,8 @@ def parse_gazetteer_files(files: DataFrame) -> DataFrame:
 
     Gives ``file_id``, ``record_no`` (from 1 in file order) and the gazetteer
     columns as text.  A file that cannot be used gives one row with only its
-    ``file_id`` and the ``reason``: no content, no UTF-8, a missing column, or
-    records that do not fit the header.
+    ``file_id`` and the ``reason``: no content, no UTF-8 or a missing column.
+    A record with fewer or more fields than the header stays, missing values as
+    null and further ones left out, and has a ``reason`` that says so.
     """
     return files.select("file_id", "content").mapInPandas(_parse_batches, PARSED)

@@ -32,6 +32,12 @@ from airshed.sources.tables import Warehouse
 MONTHLY_ROLLUP = "streaming_monthly_rollup"
 LATEST_READING = "latest_reading_per_province"
 
+ROLLUP_STORAGE = f"province_id bigint, year int, month int, readings bigint, avg_{AQI} double, avg_pm2_5 double, ym int"
+LATEST_STORAGE = (
+    f"province_id bigint, date_time timestamp_ntz, {AQI} int, pm2_5 double, pm10 double, "
+    "fetched_at timestamp_ntz, response_id bigint, pos int"
+)
+
 
 def landed_payload_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of payload rows (declared schema, no inference)."""
@@ -64,6 +70,13 @@ def apply_payload_batch(
     return months
 
 
+def _create_if_missing(wh: Warehouse, name: str, schema: str, partitions: tuple[str, ...] = ()) -> None:
+    """An empty table, so that readers find one before the first payload has landed."""
+    finish_replacement(wh.spark, wh.path(name))
+    if not wh.exists(name):
+        wh.spark.createDataFrame([], schema).write.partitionBy(*partitions).parquet(wh.path(name))
+
+
 def _start(stream: DataFrame, handler: Callable, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -131,6 +144,7 @@ def streaming_monthly_rollup(
     only the months it touched, replacing those rollup partitions.
     """
     loads.create_missing_tables(wh)
+    _create_if_missing(wh, MONTHLY_ROLLUP, ROLLUP_STORAGE, ("ym",))
     stream = landed_payload_stream(wh.spark, landing_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -141,9 +155,7 @@ def streaming_monthly_rollup(
 
 
 def read_monthly_rollup(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(MONTHLY_ROLLUP)).select(
-        "province_id", "year", "month", "readings", f"avg_{AQI}", "avg_pm2_5"
-    )
+    return wh.spark.read.schema(ROLLUP_STORAGE).parquet(wh.path(MONTHLY_ROLLUP)).drop("ym")
 
 
 def merge_latest_readings(wh: Warehouse, batch: DataFrame) -> None:
@@ -157,9 +169,8 @@ def merge_latest_readings(wh: Warehouse, batch: DataFrame) -> None:
     cols = ["province_id", "date_time", AQI, "pm2_5", "pm10", "fetched_at", "response_id", "pos"]
     candidates = staged.select(*cols)
     path = wh.path(LATEST_READING)
-    finish_replacement(wh.spark, path)
-    if wh.exists(LATEST_READING):
-        candidates = candidates.unionByName(wh.spark.read.parquet(path).select(*cols))
+    _create_if_missing(wh, LATEST_READING, LATEST_STORAGE)
+    candidates = candidates.unionByName(wh.spark.read.schema(LATEST_STORAGE).parquet(path).select(*cols))
     latest = last_by(candidates, ["province_id"], ["date_time", "fetched_at", "response_id", "pos"])
     tmp = loads._staging(wh, "latest")
     latest.write.mode("overwrite").parquet(tmp)
@@ -174,6 +185,7 @@ def latest_reading_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain each province's latest reading as payloads land."""
+    _create_if_missing(wh, LATEST_READING, LATEST_STORAGE)
     stream = landed_payload_stream(wh.spark, landing_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +196,7 @@ def latest_reading_stream(
 
 
 def read_latest_readings(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(LATEST_READING)).select(
+    return wh.spark.read.schema(LATEST_STORAGE).parquet(wh.path(LATEST_READING)).select(
         "province_id", "date_time", AQI, "pm2_5", "pm10", "fetched_at"
     )
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 import pytest
 
 from airshed import jobs
-from airshed.plans import dimensions, ledger, loads, quality, readings, reports, requests
+from airshed.plans import dimensions, history, ledger, loads, quality, readings, renumber, reports, requests
 from airshed.plans import pipeline
-from airshed.streaming import ingest
+from airshed.streaming import alerts, ingest
 from compare import assert_same_rows
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "key_violations": readings.KEY_VIOLATIONS_SQL,
     "late_arrivals": readings.LATE_ARRIVALS_SQL,
     "reading_corrections": readings.READING_CORRECTIONS_SQL,
+    "renumber_provinces": renumber.RENUMBER_PROVINCES_SQL,
+    "people_exposed_by_age_group": reports.PEOPLE_EXPOSED_BY_AGE_GROUP_SQL,
+    "air_quality_alert_stream": alerts.AIR_QUALITY_ALERTS_SQL,
+    "readings_history": history.READINGS_HISTORY_SQL,
     "latest_reading_per_province": readings.LATEST_READING_PER_PROVINCE_SQL,
     "upsert_readings": loads.UPSERT_READINGS_SQL,
     "append_readings": loads.APPEND_READINGS_SQL,

@@ -15,6 +15,7 @@ FILES = [
     (3, b"TAMBON_E,AMPHOE_E,CHANGWAT_E,LAT\nT4,D4,Delta,1\n"),
     (4, None),
     (5, b""),
+    (7, b"CHANGWAT_E,LAT,LONG,AMPHOE_E,TAMBON_E\nEta,7\nZeta,8,9,D8,T8,more\n"),
     (6, b'TAMBON_E,AMPHOE_E,CHANGWAT_E,LAT,LONG\n"T5,D5,Cut off'),
 ]
 
@@ -28,9 +29,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, monkeypatch):
         (1, 2, None, None, None, None, None),
         (1, 3, "T2", None, "Beta", None, 3.0),
         (2, 1, "T3", "D\r\n3", 'Gam"ma, x', 5.0, 4.0),
+        (7, 1, None, None, "Eta", 7.0, None),
+        (7, 2, "T8", "D8", "Zeta", 8.0, 9.0),
     ]
     unusable = {r.file_id: r.reason for r in spark.read.parquet(f"{tmp_path}/run/unusable_files").collect()}
     assert sorted(unusable) == [3, 4, 5, 6] and "LONG" in unusable[3]
+    irregular = spark.read.parquet(f"{tmp_path}/run/irregular_records").collect()
+    assert sorted((r.file_id, r.record_no) for r in irregular) == [(7, 1), (7, 2)]
 
 
 def test_a_folder_with_different_headers_is_refused(spark, tmp_path):

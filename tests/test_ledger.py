@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -94,3 +95,11 @@ def test_secret_values_leave_config_text(spark):
     assert [r[0] for r in rows.select(redact_text("config")).collect()] == [
         '{"api_key": null, "city": "x"}', '{"db":{"Password":null,"host":"h"},"tokens":null}', None, "{}",
     ]
+
+
+def test_nested_secrets_are_removed():
+    # made-up credentials for the test
+    text = '{"credentials": {"a": {"b": [1, "}"]}, "pw": "hunter2"}, "note": "say \\"password\\": x", "P\\u0061ssword" : "é", "n": 1}'
+    kept = ledger.without_secrets(text)
+    assert json.loads(kept) == {"credentials": None, "note": 'say "password": x', "Password": None, "n": 1}
+    assert ledger.without_secrets("password=hunter2") is None

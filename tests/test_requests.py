@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from airshed.plans import requests
-from airshed.schemas import PROVINCE
+from airshed.schemas import AIR_POLLUTION, PROVINCE
 
 
 @pytest.fixture()
@@ -40,3 +40,17 @@ def test_refused_ranges(province):
     with pytest.raises(ValueError):
         requests.request_windows(province, [1], start_date=dt.date(2024, 1, 2), end_date=dt.date(2024, 1, 1),
                                  today=dt.date(2025, 1, 1))
+
+
+def test_stored_hours_do_not_depend_on_the_session_zone(spark):
+    # The zone's clocks skip an hour on this day.
+    day = dt.datetime(2023, 3, 12)
+    rows = [(1, None, *[None] * 8, day + dt.timedelta(hours=h), day) for h in range(20)]
+    readings = spark.createDataFrame(rows, AIR_POLLUTION)
+    province = spark.createDataFrame([(1, "Alpha", 1.0, 2.0)], PROVINCE)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert requests.refetch_plan(readings, province, [1], day.date(), day.date() + dt.timedelta(days=1)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
