@@ -531,7 +531,6 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
 
     from airshed.sources import jdbc
 
-    run = new_run_dir(spark, "jdbc")
     url = url or f"jdbc:derby:memory:airshed_{uuid.uuid4().hex[:12]};create=true"
     props = dict(properties or EMBEDDED_DRIVER)
     table = "AIR_POLLUTION"
@@ -544,7 +543,7 @@ def load_to_database(spark, data_dir, url: str | None = None, properties: dict |
     jdbc.load_to_database(
         batch.select(*cols, "fetched_at", "response_id", "pos"), url, table, jdbc.UPSERT,
         keys=("province_id", "date_time"), order=("fetched_at", "response_id", "pos"),
-        batch_size=1500, properties=props, staging_path=f"{run}/merged", read_by="date_time",
+        batch_size=1500, properties=props,
     )
     back = jdbc.read_table(
         spark, url, table, {**props, "preferTimestampNTZ": "true"}, "province_id", *jdbc.bounds(stored, "province_id")
