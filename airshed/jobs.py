@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ntz_literal
-from airshed.plans import completion, dimensions, history, ledger, loads, quality, readings, renumber, reports, requests
+from airshed.plans import completion, dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests, summaries
 from airshed.sources import files, workbook
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
@@ -189,6 +189,14 @@ def upsert_readings(spark, data_dir, load_time: _dt.datetime | None = None):
     return wh.read("air_pollution")
 
 
+def refresh_monthly_reports(spark, data_dir, load_time: _dt.datetime | None = None):
+    """Monthly report figures after merging all landed payloads, kept current from the changed hours alone."""
+    wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
+    increments.count_figures(wh)
+    increments.load_readings(wh, _responses(spark, data_dir), load_time)
+    return increments.read_monthly_reports(wh)
+
+
 def append_readings(spark, data_dir, load_time: _dt.datetime | None = None):
     """Readings after a checked append; on a key violation the table is returned unchanged."""
     wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
@@ -264,6 +272,11 @@ def import_gazetteer_csv(spark, data_dir):
     return dimensions.gazetteer_scan(parsed.filter("record_no is not null"), key=("file_id", "record_no"))
 
 
+def locate_gazetteer_records(spark, data_dir):
+    """Each exported sub-district's province by its nearest gazetteer line, to fill missing names and spot misplaced records."""
+    return dimensions.locate_gazetteer_records(import_gazetteer_csv(spark, data_dir), _t(spark, data_dir, "gazetteer"))
+
+
 def read_census_workbook(spark, data_dir):
     """Census rows of all workbooks by file and sheet row.
 
@@ -389,6 +402,19 @@ def pm25_percentiles_monthly(spark, data_dir):
     return quality.pm25_percentiles_monthly(_t(spark, data_dir, "air_pollution"))
 
 
+PERIODS = (
+    ("year 2023", _dt.date(2023, 1, 1), _dt.date(2023, 12, 31)),
+    ("cool season", _dt.date(2023, 11, 15), _dt.date(2024, 2, 14)),
+)
+
+
+def pollutant_percentiles_by_period(spark, data_dir, periods=PERIODS):
+    """Percentiles of every pollutant per province for given ranges of days, from daily summaries."""
+    wh = new_warehouse(spark, data_dir, tables=("air_pollution",))
+    summaries.summarize_days(wh)
+    return summaries.pollutant_percentiles_by_period(summaries.read_summaries(wh), periods)
+
+
 def complete_monthly_pm25(spark, data_dir):
     """Observed and estimated mean pm2_5 for every province and month of the configured span."""
     return completion.complete_monthly_pm25(_t(spark, data_dir, "air_pollution"))

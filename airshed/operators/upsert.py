@@ -121,7 +121,8 @@ def replace_from_staged(
     note.limit(0).write.mode("overwrite").parquet(_note_path(target_path))
 
 
-def _notes(spark: SparkSession, path: str, schema: str) -> list:
+def read_notes(spark: SparkSession, path: str, schema: str) -> list:
+    """Notes of writes begun and not finished; none where no note was ever left."""
     try:
         return spark.read.schema(schema).parquet(path).collect()
     except AnalysisException as err:
@@ -147,7 +148,7 @@ def replace_together(spark: SparkSession, staged: dict[str, tuple[str, T.StructT
 
 
 def _finish_together(spark: SparkSession, note_path: str) -> None:
-    notes = _notes(spark, note_path, _TOGETHER)
+    notes = read_notes(spark, note_path, _TOGETHER)
     for note in notes:
         # A staged table without rows may have no file that tells its columns.
         rows = spark.read.schema(T.StructType.fromJson(json.loads(note.columns))).parquet(note.staged_path)
@@ -164,7 +165,7 @@ def _overwrite_whole(rows: DataFrame, target_path: str, partitions: Sequence[str
 def finish_replacement(spark: SparkSession, target_path: str) -> None:
     """Finish the table's replacement by a writer that was lost midway, if there is one."""
     _finish_together(spark, _note_path(f"{target_path.rstrip('/').rsplit('/', 1)[0]}/_together"))
-    for note in _notes(spark, _note_path(target_path), "staged_path string, partitions string"):
+    for note in read_notes(spark, _note_path(target_path), "staged_path string, partitions string"):
         replace_from_staged(spark, note.staged_path, target_path, [p for p in note.partitions.split(",") if p])
 
 
@@ -203,6 +204,13 @@ def _months(parts: list[int], partitions) -> list[int]:
     return sorted({p // 100 for p in parts}) if tuple(partitions) == DAILY else list(parts)
 
 
+def landing_order():
+    """What decides between a stored reading and those of a batch (``_new`` = 1) for the same hour; the greatest stays."""
+    # A batch without a landing order is the latest there is.
+    unordered = (F.col("_new") == 1) & F.col(LANDING_COLUMNS[0]).isNull()
+    return F.struct(unordered, *[F.col(c) for c in LANDING_COLUMNS], F.col("_new"))
+
+
 def upsert_facts(
     spark: SparkSession, target_path: str, batch: DataFrame, staging_path: str, partitions=MONTHLY
 ) -> list[int]:
@@ -221,13 +229,10 @@ def upsert_facts(
     if not parts:
         return []
     target = spark.read.schema(FACT_STORAGE).parquet(target_path).filter(partition_key(partitions).isin(parts))
-    # A batch without a landing order is the latest there is.
-    unordered = (F.col("_new") == 1) & F.col(LANDING_COLUMNS[0]).isNull()
-    order = F.struct(unordered, *[F.col(c) for c in LANDING_COLUMNS], F.col("_new"))
     both = target.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
     values = [c for c in FACT_STORAGE.fieldNames() if c not in AIR_POLLUTION_KEY]
     merged = both.groupBy(*AIR_POLLUTION_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in values]), landing_order()).alias("_row")
     )
     merged = merged.select(*AIR_POLLUTION_KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
     merged_path = f"{staging_path}/merged"

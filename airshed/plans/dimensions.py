@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import MISSING_TOKENS, null_tokens, strip_ws
+from airshed.operators.nearest import nearest_point
 from airshed.operators.numbering import number_by
 from airshed.operators.ordering import first_by
 
@@ -82,6 +83,30 @@ def province_centroids(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def _located(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("lat").between(-90, 90) & F.col("long").between(-180, 180))
+
+
+def locate_gazetteer_records(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The province of each exported record by its nearest gazetteer line, beside the one it states.
+
+    ``records`` are those of the CSV import.  Records and lines without a point
+    on the globe are left out, as are lines that name no province.  With no line
+    left, the nearest one is null.
+    """
+    name = strip_ws("changwat_e")
+    name = F.when(name != "", name)
+    lines = _located(gazetteer_scan(gazetteer)).select("line_no", "lat", "long", name.alias("nearest_province"))
+    lines = lines.where("nearest_province is not null")
+    records = _located(records).select("file_id", "record_no", "lat", "long", name.alias("stated_province"))
+    key = ("file_id", "record_no")
+    nearest = nearest_point(records.drop("stated_province"), lines, key, "line_no")
+    nearest = nearest.join(lines.select("line_no", "nearest_province"), "line_no")
+    return records.join(nearest, list(key), "left").select(
+        *key, "stated_province", F.col("line_no").alias("nearest_line_no"), "nearest_province", "distance_km"
+    )
+
+
 def year_columns(census: DataFrame, pattern: re.Pattern = YEAR_COLUMN) -> list[str]:
     """Census columns taken as years: every column whose name matches ``pattern``."""
     return [c for c in census.columns if c not in CENSUS_ID_COLUMNS and pattern.search(c)]

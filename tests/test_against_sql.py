@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from airshed import jobs
-from airshed.plans import dimensions, history, ledger, loads, quality, readings, renumber, reports, requests
+from airshed.plans import dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests
 from airshed.plans import pipeline
 from airshed.streaming import alerts, ingest
 from compare import assert_same_rows
@@ -66,6 +66,7 @@ CASES = {
     "readings_history": history.READINGS_HISTORY_SQL,
     "latest_reading_per_province": readings.LATEST_READING_PER_PROVINCE_SQL,
     "upsert_readings": loads.UPSERT_READINGS_SQL,
+    "refresh_monthly_reports": increments.REFRESH_MONTHLY_REPORTS_SQL,
     "append_readings": loads.APPEND_READINGS_SQL,
     "repair_nan_measures": loads.REPAIR_NAN_MEASURES_SQL,
     "partition_facts_by_month": loads.PARTITION_FACTS_BY_MONTH_SQL,

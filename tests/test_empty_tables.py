@@ -26,6 +26,7 @@ def empty_dir(spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", [
     "latest_reading_per_province", "streaming_monthly_rollup", "air_quality_alert_stream", "readings_history",
     "renumber_provinces", "complete_monthly_pm25", "people_exposed_by_age_group", "upsert_readings", "import_gazetteer_csv",
+    "refresh_monthly_reports", "pollutant_percentiles_by_period", "locate_gazetteer_records",
 ])
 def test_no_rows_give_no_rows(spark, empty_dir, name):
     assert getattr(jobs, name)(spark, empty_dir).count() == 0
