@@ -19,6 +19,8 @@ from airshed.llm.token_counts import cut_by_tokens, default_model
 
 # Batches are numbered inside shares of a bucket of at least this many batches.
 SHARE = 64
+# Lengths whose buckets are tried together.
+STEP = 256
 
 
 def length_buckets(histogram: np.ndarray, buckets: int) -> list[int]:
@@ -36,11 +38,16 @@ def length_buckets(histogram: np.ndarray, buckets: int) -> list[int]:
     best = np.concatenate([[0.0], np.full(lengths.size, np.inf)])
     cuts = []
     for _ in range(min(buckets, lengths.size)):
-        # A last bucket over lengths j..i-1 pads each of them to length i-1.
-        cost = best[None, :-1] + (count[1:, None] - count[None, :-1]) * lengths[:, None]
-        cost[np.triu_indices(lengths.size, 1)] = np.inf
-        cuts.append(cost.argmin(axis=1))
-        best = np.concatenate([[0.0], cost.min(axis=1)])
+        # A last bucket over lengths j..i-1 pads each of them to length i-1.  Some
+        # lengths at a time, so that memory grows with their number, not its square.
+        cut, least = np.zeros(lengths.size, dtype=int), np.empty(lengths.size)
+        for at in range(0, lengths.size, STEP):
+            end = min(at + STEP, lengths.size)
+            cost = best[None, :end] + (count[at + 1 : end + 1, None] - count[None, :end]) * lengths[at:end, None]
+            cost[np.triu_indices(end - at, at + 1, end)] = np.inf
+            cut[at:end], least[at:end] = cost.argmin(axis=1), cost.min(axis=1)
+        cuts.append(cut)
+        best = np.concatenate([[0.0], least])
     ends, i = [], lengths.size
     for cut in reversed(cuts):
         ends.append(int(lengths[i - 1]))

@@ -23,6 +23,7 @@ from airshed.llm.common import in_parts, text_of
 
 MARK = "▁"  # how the vocabulary writes a space
 REMEMBERED = 1 << 20
+LONGEST_REMEMBERED = 64
 # Lengths tried for a piece of a long word, and the share of its room that is enough.
 TRIES = 6
 FULL = 0.95
@@ -32,7 +33,8 @@ class WordCounts(dict):
     """Tokens of a word that follows one space, by word.
 
     It starts with the words that are one token.  Counts of further words are
-    remembered, up to a limit at which they are forgotten and begun again.
+    remembered unless they are long, up to a limit at which they are forgotten and
+    begun again.
     """
 
     def __init__(self, model: bytes):
@@ -70,6 +72,10 @@ class WordCounts(dict):
             self.update(zip(rest, map(len, self.tokenizer.encode(rest, num_threads=1)), strict=True))
             for words in split:
                 yield words, list(map(self.__getitem__, words))
+            # Texts without spaces are words too; kept, they would fill the memory.
+            for word in rest:
+                if len(word) > LONGEST_REMEMBERED:
+                    del self[word]
 
     def cut(self, texts: list[str], longest: int) -> Iterator[list[tuple[int, int]]]:
         """Consecutive pieces of each text with at most ``longest`` tokens, as (characters, tokens).

@@ -1,9 +1,10 @@
 """Exact search for the vectors with the highest inner products, by a Voronoi join.
 
-Every vector belongs to the cell of its nearest pivot.  A summary of each cell
-(how many vectors, how far from the pivot) bounds the scores that a query can
-reach there, so a query visits only cells that may hold one of its best
-matches.  Each cell is then solved on its own, in blocks of bounded size.
+Vectors and queries belong to the cell of their nearest pivot.  Summaries of
+the cells (how far the nearest vectors and the farthest query are from their
+pivots) give each group of queries a score that all of them reach often enough.
+A vector is copied only to groups where it may exceed that score, and each
+group is then solved on its own, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -32,6 +33,15 @@ def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
     return rows
 
 
+def _spread(vectors: np.ndarray, n: int) -> np.ndarray:
+    """``n`` of the vectors, each the farthest from those before it, so that the first ones already lie everywhere."""
+    chosen, far = [0], np.full(len(vectors), np.inf)
+    while len(chosen) < n:
+        far = np.minimum(far, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
+        chosen.append(int(far.argmax()))
+    return vectors[chosen]
+
+
 def _cell_of(pivots: np.ndarray):
     """The cell of each vector, and how far the vector is from its pivot."""
 
@@ -48,37 +58,42 @@ def _cell_of(pivots: np.ndarray):
 
 def _nearest_distances(k: int):
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each cell of a partition its size, its largest distance and its ``k`` smallest."""
-        kept: dict[int, tuple[int, float, np.ndarray]] = {}
+        """For each cell of a partition its ``k`` smallest distances."""
+        kept: dict[int, np.ndarray] = {}
         for batch in batches:
             for cell, far in batch.groupby("cell")["distance"]:
-                n, most, least = kept.get(cell, (0, 0.0, np.empty(0)))
-                least = np.sort(np.concatenate([least, far.to_numpy()]))[:k]
-                kept[cell] = (n + len(far), max(most, far.max()), least)
-        yield pd.DataFrame([(c, *v) for c, v in kept.items()], columns=["cell", "n", "most", "least"])
+                kept[cell] = np.sort(np.concatenate([kept.get(cell, np.empty(0)), far.to_numpy()]))[:k]
+        yield pd.DataFrame(kept.items(), columns=["cell", "least"])
 
     return partial
 
 
-def _visits(pivots: np.ndarray, cells: pd.DataFrame, k: int):
-    """Cells in which a query may have one of its ``k`` best matches."""
-    at, radius = cells["cell"].to_numpy(), cells["most"].to_numpy()
-    where = np.repeat(np.arange(len(cells)), [len(v) for v in cells["least"]])
-    near = np.concatenate(list(cells["least"]))
+def _floors(pivots: np.ndarray, cells: pd.DataFrame, groups: pd.DataFrame, k: int) -> np.ndarray:
+    """For each group of queries a score that every one of its queries reaches ``k`` times among other vectors."""
+    at = pivots[np.repeat(cells["cell"].to_numpy(), [len(v) for v in cells["least"]])]
+    far, length = np.concatenate(list(cells["least"])), np.linalg.norm(at, axis=1)
+    floors = np.full(len(groups), -np.inf)
+    # One of the vectors may be the query itself.
+    if len(far) > k:
+        for i, (group, radius) in enumerate(zip(groups["group"], groups["radius"], strict=True)):
+            # Both vectors may lie off their pivots, the one by ``far``, the other by ``radius``.
+            least = at @ pivots[group] - np.linalg.norm(pivots[group]) * far - radius * (length + far)
+            floors[i] = np.partition(least, -(k + 1))[-(k + 1)]
+    return floors
+
+
+def _needed_by(pivots: np.ndarray, groups: pd.DataFrame, floors: np.ndarray):
+    """The groups in which some query may have a vector among its best."""
+    at, radius = groups["group"].to_numpy(), groups["radius"].to_numpy()
+    floors = floors - 1e-6 * (1 + np.where(np.isfinite(floors), np.abs(floors), 0))
 
     @F.pandas_udf("array<int>")
-    def visits(vectors: pd.Series) -> pd.Series:
+    def needed(vectors: pd.Series) -> pd.Series:
         rows = _matrix(vectors, pivots.shape[1])
-        score = rows[:, : pivots.shape[1]] @ pivots[at].T
-        length = np.linalg.norm(rows, axis=1)[:, None]
-        # A vector at distance d from its pivot scores the pivot's score, give or take length * d.
-        floor = np.sort(score[:, where] - length * near, axis=1)
-        # One of the vectors may be the query itself.
-        least = floor[:, -(k + 1)] if floor.shape[1] > k else np.full(len(rows), -np.inf)
-        most = score + length * radius
-        return pd.Series([at[m >= f - 1e-6 * (1 + abs(f))] for m, f in zip(most, least, strict=True)])
+        most = rows[:, : pivots.shape[1]] @ pivots[at].T + np.linalg.norm(rows, axis=1)[:, None] * radius
+        return pd.Series([at[m >= floors] for m in most])
 
-    return visits
+    return needed
 
 
 def _best(k: int):
@@ -138,51 +153,62 @@ def top_matches(
         .agg(F.min(whole).alias("vector"), F.max(is_query).alias("is_query")),
         "vectors",
     )
-    count = rows.count()
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(MOST_PIVOTS, 1 + count // BLOCK))
-    pivots = _matrix(chosen.select("vector").toPandas()["vector"])
-    cells = rows.withColumn("near", _cell_of(pivots)("vector")).select(
-        "vec_id", "vector", "is_query", "near.cell", "near.distance"
-    )
-    cells = staged(cells, "cells")
-    summary = (
-        cells.select("cell", "distance")
-        .mapInPandas(_nearest_distances(k + 1), "cell int, n long, most double, least array<double>")
+    dealt = deal(rows, k)
+    if dealt is None:
+        return rows.limit(0).select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
+    data, asked = (side.groupBy("group", "block", "part") for side in dealt)
+    found = data.cogroup(asked).applyInPandas(_best(k), MATCHES)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def deal(rows: DataFrame, k: int) -> tuple[DataFrame, DataFrame] | None:
+    """Vectors and queries by ``group``, ``block`` and ``part``, such that each query meets all vectors it needs.
+
+    A group with many vectors has several blocks and one with many queries
+    several parts, each of about 4,096 rows.  Without queries there is nothing
+    to deal.
+    """
+    total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
+    if not asked:
+        return None
+    wanted = min(MOST_PIVOTS, 1 + total // BLOCK)
+    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * wanted)
+    pivots = _spread(_matrix(drawn.select("vector").toPandas()["vector"]), wanted)
+    cells = (
+        rows.select(_cell_of(pivots)("vector").alias("near"))
+        .select("near.cell", "near.distance")
+        .mapInPandas(_nearest_distances(k + 1), "cell int, least array<double>")
         .groupBy("cell")
-        .agg(
-            F.sum("n").alias("n"),
-            F.max("most").alias("most"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("least"))), 1, k + 1).alias("least"),
-        )
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("least"))), 1, k + 1).alias("least"))
         .toPandas()
     )
-    queries = cells.where("is_query").select("vec_id", "vector")
-    if summary.empty:
-        return queries.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
-    # A cell with many vectors, or a large set of queries, is solved in blocks.
-    blocks = F.element_at(F.lit(_blocks(summary)), F.col("cell") + 1)
-    groups = -(-queries.count() // BLOCK) or 1
-    data = cells.select(
-        "vec_id",
-        "vector",
-        "cell",
-        F.pmod(F.xxhash64("vec_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),
+    # As many groups as there are blocks of queries: each costs copies of the vectors it needs.
+    centres = pivots[: 1 + asked // BLOCK]
+    queries = rows.where("is_query").withColumn("near", _cell_of(centres)("vector"))
+    queries = staged(queries.select("vec_id", "vector", F.col("near.cell").alias("group"), "near.distance"), "queries")
+    groups = queries.groupBy("group").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toPandas()
+    needed = _needed_by(pivots, groups, _floors(pivots, cells, groups, k))
+    copied = staged(rows.select("vec_id", "vector", needed("vector").alias("groups")), "needed")
+    sizes = copied.select(F.explode("groups").alias("group")).groupBy("group").agg(F.count("*").alias("n")).toPandas()
+    blocks, parts = _number_of_blocks(sizes), _number_of_blocks(groups)
+    at = F.xxhash64("vec_id")
+    data = (
+        copied.select("vec_id", "vector", F.explode("groups").alias("group"))
+        .withColumn("block", F.pmod(at, blocks))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     )
     asked = (
-        queries.withColumn("cell", F.explode(_visits(pivots, summary, k)("vector")))
+        queries.drop("distance")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+        .withColumn("part", F.pmod(at, parts))
     )
-    key = ("cell", "block", "part")
-    found = data.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(_best(k), MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return data, asked
 
 
-def _blocks(summary: pd.DataFrame) -> list[int]:
-    """Number of blocks of each cell, by its number."""
-    blocks = [1] * (int(summary["cell"].max()) + 1)
-    for cell, n in zip(summary["cell"], summary["n"], strict=True):
-        blocks[cell] = -(-int(n) // BLOCK)
-    return blocks
+def _number_of_blocks(groups: pd.DataFrame) -> Column:
+    """Number of blocks for the ``n`` rows of each group, by its number."""
+    blocks = [1] * (int(groups["group"].max()) + 1)
+    for group, n in zip(groups["group"], groups["n"], strict=True):
+        blocks[group] = -(-int(n) // BLOCK)
+    return F.element_at(F.lit(blocks), F.col("group") + 1).cast("long")
