@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.columns import ntz_literal
-from airshed.plans import completion, dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests, summaries
+from airshed.plans import completion, dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests, spelling, summaries
 from airshed.sources import files, workbook
 from airshed.sources.tables import Warehouse, new_run_dir, read_table
 
@@ -330,6 +330,11 @@ def unmatched_census_names(spark, data_dir):
     return dimensions.unmatched_census_names(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
 
 
+def census_name_suggestions(spark, data_dir):
+    """Stored names that census names without an id most likely misspell."""
+    return spelling.census_name_suggestions(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))
+
+
 def population_by_age_group(spark, data_dir):
     """Census population per province, age group and year, subtotals removed."""
     return dimensions.population_by_age_group(_t(spark, data_dir, "census_sheet"), _t(spark, data_dir, "province"))

@@ -336,7 +336,7 @@ UNPIVOT_CENSUS_YEARS_SQL = _CENSUS_NON_BLANK
 
 DISTINCT_REGION_LABELS_SQL = "select distinct region from census_sheet"
 
-_CENSUS_KEPT = f"""
+CENSUS_KEPT_SQL = f"""
   select c.*, regexp_replace(replace(c.province, ' Province', ''), '^\\s+|\\s+$', '', 'g') as clean_name
   from ({_CENSUS_NON_BLANK}) c
   where c.province is not null
@@ -344,18 +344,18 @@ _CENSUS_KEPT = f"""
 
 POPULATION_TABLE_SQL = f"""
 select p.province_id, k.year, k.num_population
-from ({_CENSUS_KEPT}) k left join province p on p.province_name = k.clean_name
+from ({CENSUS_KEPT_SQL}) k left join province p on p.province_name = k.clean_name
 where k.age_group = 'Total'
 """
 
 POPULATION_BY_AGE_GROUP_SQL = f"""
 select p.province_id, regexp_replace(k.age_group, '^\\s+|\\s+$', '', 'g') as age_group, k.year, k.num_population
-from ({_CENSUS_KEPT}) k left join province p on p.province_name = k.clean_name
+from ({CENSUS_KEPT_SQL}) k left join province p on p.province_name = k.clean_name
 """
 
 UNMATCHED_CENSUS_NAMES_SQL = f"""
 select clean_name as province_name, count(distinct row_no) as census_rows
-from ({_CENSUS_KEPT}) k
+from ({CENSUS_KEPT_SQL}) k
 where age_group = 'Total' and not exists (select 1 from province p where p.province_name = k.clean_name)
 group by clean_name
 """

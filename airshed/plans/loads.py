@@ -377,7 +377,7 @@ union all select 'population', count(*), false from population
 UPSERT_POPULATION_SQL = f"""
 with b as (
   select p.province_id, k.year, k.num_population, k.row_no
-  from ({dimensions._CENSUS_KEPT}) k join province p on p.province_name = k.clean_name
+  from ({dimensions.CENSUS_KEPT_SQL}) k join province p on p.province_name = k.clean_name
   where k.age_group = 'Total'
 ), w as (
   select *, row_number() over (partition by province_id, year order by row_no desc) as rn from b

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from airshed import jobs
-from airshed.plans import dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests
+from airshed.plans import dimensions, history, increments, ledger, loads, quality, readings, renumber, reports, requests, spelling
 from airshed.plans import pipeline
 from airshed.streaming import alerts, ingest
 from compare import assert_same_rows
@@ -36,6 +36,7 @@ CASES = {
     "population_table": dimensions.POPULATION_TABLE_SQL,
     "population_by_age_group": dimensions.POPULATION_BY_AGE_GROUP_SQL,
     "unmatched_census_names": dimensions.UNMATCHED_CENSUS_NAMES_SQL,
+    "census_name_suggestions": spelling.CENSUS_NAME_SUGGESTIONS_SQL,
     "province_dimension_diff": dimensions.PROVINCE_DIMENSION_DIFF_SQL,
     "province_key_integrity": dimensions.PROVINCE_KEY_INTEGRITY_SQL,
     "population_checks": dimensions.POPULATION_CHECKS_SQL,
