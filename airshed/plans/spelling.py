@@ -1,9 +1,8 @@
 """Stored province names that an unknown census name most likely misspells.
 
-Pairs of letters point from a name to a few similar candidates, whose edit
-distances bound how far the best ones can be.  Names whose lengths differ by
-more than that bound need no comparison, so the result is exact without
-comparing every name with every other.
+The candidates lie in a fixed number of groups.  A name is compared with a whole
+group at once and keeps only the group's best, so the rows that are sorted and
+moved grow with the names, not with the pairs of names and candidates.
 """
 
 from __future__ import annotations
@@ -14,17 +13,15 @@ from pyspark.sql import functions as F
 from airshed.functions.columns import strip_ws
 from airshed.plans import dimensions
 
+# Groups of candidates; each gives every name at most as many rows as suggestions are wanted.
+GROUPS = 64
+
 
 def _plain(name: str) -> Column:
     """Lower case, stripped, with single spaces inside."""
     return F.regexp_replace(strip_ws(F.lower(name)), r"(?U)\s+", " ")
 
 
-def _letter_pairs(text: str) -> Column:
-    framed = F.concat(F.lit("^"), F.col(text), F.lit("$"))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda i: F.substring(framed, i, 2)))
-
-
 def closest_names(names: DataFrame, candidates: DataFrame, most: int = 3) -> DataFrame:
     """``name, suggestion, candidate, edits``: the ``most`` candidates with the fewest edits for each name.
 
@@ -32,29 +29,20 @@ def closest_names(names: DataFrame, candidates: DataFrame, most: int = 3) -> Dat
     white space don't count.  Ties go to the candidate that sorts first.  Nulls
     take no part and repeated names count once.
     """
-    names = names.select("name").distinct().where("name is not null").withColumn("plain", _plain("name"))
+    # Few names take long to compare: a given number of partitions spreads them over all cores.
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    names = names.select("name").distinct().where("name is not null").repartition(tasks, "name").withColumn("plain", _plain("name"))
     candidates = candidates.select("candidate").distinct().where("candidate is not null").withColumn("stored", _plain("candidate"))
-    longest = candidates.agg(F.max(F.length("stored"))).first()[0] or 0
-    in_common = (
-        names.withColumn("pair", F.explode(_letter_pairs("plain")))
-        .join(candidates.withColumn("pair", F.explode(_letter_pairs("stored"))), "pair")
-        .groupBy("name", "plain", "candidate", "stored").count()
+    groups = (
+        candidates.withColumn("group", F.pmod(F.xxhash64("candidate"), F.lit(GROUPS))).repartition(tasks, "group")
+        .groupBy("group").agg(F.collect_list(F.struct("candidate", "stored")).alias("members"))
     )
-    similar = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "candidate"))
-    bound = (
-        in_common.withColumn("place", similar).where(F.col("place") <= most)
-        .groupBy("name").agg(F.max(F.levenshtein("plain", "stored")).alias("bound"), F.count("*").alias("found"))
-        .where(F.col("found") == most)
+    compared = F.transform(
+        "members", lambda m: F.struct(F.levenshtein("plain", m["stored"]).alias("edits"), m["candidate"].alias("candidate"))
     )
-    # With fewer similar candidates any may be among the best; no distance exceeds the longer length.
-    size = F.length("plain")
-    reach = names.join(bound, "name", "left").withColumn("bound", F.coalesce("bound", F.greatest(size, F.lit(longest))))
-    lengths = F.sequence(F.greatest(size - F.col("bound"), F.lit(0)), F.least(size + F.col("bound"), F.lit(longest)))
-    # A name longer than all candidates by more than the bound cannot occur: the bound is a distance to one of them.
-    pairs = reach.withColumn("size", F.explode(lengths)).join(candidates.withColumn("size", F.length("stored")), "size")
-    near = pairs.withColumn("edits", F.levenshtein("plain", "stored")).where("edits <= bound")
+    best = names.crossJoin(groups).select("name", F.inline(F.slice(F.sort_array(compared), 1, most)))
     order = F.row_number().over(Window.partitionBy("name").orderBy("edits", "candidate"))
-    return near.withColumn("suggestion", order).where(F.col("suggestion") <= most).select("name", "suggestion", "candidate", "edits")
+    return best.withColumn("suggestion", order).where(F.col("suggestion") <= most).select("name", "suggestion", "candidate", "edits")
 
 
 def census_name_suggestions(census: DataFrame, province: DataFrame) -> DataFrame:

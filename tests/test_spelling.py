@@ -36,3 +36,25 @@ def test_suggestions_equal_all_pairs(spark):
 def test_few_candidates_are_all_given(spark):
     assert closest(spark, ["abc"], ["xyzxyz", "b"]) == [("abc", 1, "b", 2), ("abc", 2, "xyzxyz", 6)]
     assert closest(spark, ["abc"], []) == closest(spark, [], ["abc"]) == []
+
+
+def most_rows_made(plan) -> int:
+    """The most rows that one step of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows_made(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows_made(plan.plan())
+    given = plan.metrics().get("numOutputRows")
+    inputs = plan.children()
+    return max([given.get().value() if given.isDefined() else 0, *(most_rows_made(inputs.apply(i)) for i in range(inputs.size()))])
+
+
+def test_pairs_of_names_are_no_rows(spark):
+    rng = random.Random(7)
+    made = sorted({"".join(rng.choice(["ba", "de", "ni", "ko", "lu"]) for _ in range(7)) for _ in range(2100)})
+    rng.shuffle(made)
+    names, candidates = made[:100], made[100:2100]
+    close = closest_names(*(spark.createDataFrame([(n,) for n in x], f"{c} string") for x, c in ((names, "name"), (candidates, "candidate"))))
+    assert len(close.collect()) == 3 * len(names)
+    assert len(candidates) <= most_rows_made(close._jdf.queryExecution().executedPlan()) <= len(names) * len(candidates) // 10
