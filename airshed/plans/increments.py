@@ -173,6 +173,15 @@ def _total_and_mean(pollutant: str) -> tuple[Column, Column]:
     return F.when(n > 0, total).alias(f"total_{pollutant}"), F.when(n > 0, total / n).alias(f"avg_{pollutant}")
 
 
+def _summed_exactly(statement: str) -> str:
+    """The statement with sums and means of pollutants over decimals, which don't depend on the order of the readings."""
+    for p in POLLUTANTS:
+        exact = f"try_cast({p} as {VALUE})"
+        total = f"(case when count({exact}) = count({p}) then cast(sum({exact}) as double) else sum({p}) end)"
+        statement = statement.replace(f"avg({p})", f"sum({p}) / nullif(count({p}), 0)").replace(f"sum({p})", total)
+    return statement
+
+
 # Statement stating the figures after the load (DuckDB dialect).
 REFRESH_MONTHLY_REPORTS_SQL = f"""
 with loaded as ({loads.UPSERT_READINGS_SQL}),
@@ -188,6 +197,6 @@ changes as (
   from pairs group by all
 )
 select r.*, c.inserted_hours, c.corrected_hours
-from ({reports.MONTHLY_PROVINCE_ROLLUP_SQL.replace("air_pollution", "loaded")}) r
+from ({_summed_exactly(reports.MONTHLY_PROVINCE_ROLLUP_SQL.replace("air_pollution", "loaded"))}) r
 join changes c using (province_id, year, month)
 """
